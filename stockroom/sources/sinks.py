@@ -6,6 +6,7 @@ storage), unless a job is given its own output folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -33,6 +34,12 @@ def output_dir(spark: SparkSession, name: str, out_dir: str | None = None) -> st
     return f"{base}/{name}"
 
 
+def source_output_dir(spark: SparkSession, name: str, source: str, out_dir: str | None = None) -> str:
+    """Folder for a result that accumulates over runs (stream state), one per source folder."""
+    digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return output_dir(spark, f"{name}/source={digest}", out_dir)
+
+
 def scratch_dir(spark: SparkSession, out_dir: str | None = None) -> str:
     """A new, unique folder for intermediate results of one run."""
     return output_dir(spark, f"_scratch/{uuid.uuid4().hex}", out_dir)
