@@ -3,20 +3,25 @@
 from stockroom.functions.numbers import (
     NUMBER_PATTERN,
     as_number,
+    clamp_and_fill,
     clamp_at_zero,
     fill_zero,
     guarded_ratio,
     is_number,
+    parse_number,
+    parsed_columns,
     percent,
     to_quantity,
 )
 from stockroom.functions.text import (
     TRIM_PATTERN,
     WHITESPACE,
+    WHITESPACE_CHARS,
     clean_code,
     clean_label,
     clean_unit,
     join_values,
+    standard_unit,
     period_ordinal,
     trim_ws,
 )
@@ -25,14 +30,19 @@ __all__ = [
     "NUMBER_PATTERN",
     "TRIM_PATTERN",
     "WHITESPACE",
+    "WHITESPACE_CHARS",
     "as_number",
+    "clamp_and_fill",
     "clamp_at_zero",
     "clean_code",
     "clean_label",
     "clean_unit",
+    "standard_unit",
     "fill_zero",
     "guarded_ratio",
     "is_number",
+    "parse_number",
+    "parsed_columns",
     "join_values",
     "percent",
     "period_ordinal",

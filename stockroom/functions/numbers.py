@@ -9,25 +9,29 @@ from pyspark.sql.types import NumericType
 from stockroom.functions.text import _col, trim_ws
 
 # A decimal number: optional sign, digits with optional point and fraction or a point and
-# fraction, optional exponent. Infinity is spelled inf or infinity in any case.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INFINITY_PATTERN = r"(?i)^[+-]?(inf|infinity)$"
+# fraction, optional exponent; or infinity, spelled inf or infinity in any case.
+NUMBER_PATTERN = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|[iI][nN][fF]([iI][nN][iI][tT][yY])?)$"
+
+
+def parse_number(trimmed: Column | str) -> Column:
+    """Number of an already trimmed text under the strict rule, else null.
+
+    The pattern check comes first because Spark's cast also accepts ``1d``, ``0x1p3`` and
+    ``NaN``; decimal commas, units and placeholders such as ``n/d`` are rejected. Casting
+    only matching text also keeps the cast off its slow failure path.
+    """
+    t = _col(trimmed)
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
 def is_number(c: Column | str) -> Column:
     """True when the text, outer white space removed, is a number under the strict rule."""
-    t = trim_ws(_col(c))
-    return t.rlike(NUMBER_PATTERN) | t.rlike(INFINITY_PATTERN)
+    return trim_ws(_col(c)).rlike(NUMBER_PATTERN)
 
 
 def to_quantity(c: Column | str) -> Column:
-    """Parse quantity text to double; anything that is not a number gives null.
-
-    The pattern check comes first because Spark's cast also accepts ``1d``, ``0x1p3`` and
-    ``NaN``; decimal commas, units and placeholders such as ``n/d`` are rejected.
-    """
-    t = trim_ws(_col(c))
-    return F.when(t.rlike(NUMBER_PATTERN) | t.rlike(INFINITY_PATTERN), t.try_cast("double"))
+    """Parse quantity text to double; anything that is not a number gives null."""
+    return parse_number(trim_ws(_col(c)))
 
 
 def as_number(df: DataFrame, name: str) -> Column:
@@ -39,11 +43,30 @@ def as_number(df: DataFrame, name: str) -> Column:
     return to_quantity(F.col(name))
 
 
+def parsed_columns(df: DataFrame, names: list[str], prefix: str = "_num_") -> DataFrame:
+    """Add ``prefix + name`` holding each column as a number, trimming text in its own step.
+
+    Trimming in a separate projection means the trimmed text is computed once and then read
+    by both the pattern check and the cast.
+    """
+    texts = [n for n in names if not isinstance(df.schema[n].dataType, NumericType)]
+    staged = df.withColumns({f"_trim_{n}": trim_ws(F.col(n)) for n in texts})
+    parsed = {
+        f"{prefix}{n}": parse_number(F.col(f"_trim_{n}")) if n in texts else as_number(df, n) for n in names
+    }
+    return staged.withColumns(parsed).drop(*[f"_trim_{n}" for n in texts])
+
+
 def clamp_at_zero(c: Column) -> Column:
     """Negative values become 0; null stays null (``greatest`` would turn null into 0)."""
     return F.when(c < 0, F.lit(0.0)).otherwise(c)
 
 
+def clamp_and_fill(c: Column) -> Column:
+    """Negatives and nulls become 0 in one step (``greatest`` skips nulls)."""
+    return F.greatest(c, F.lit(0.0))
+
+
 def fill_zero(c: Column) -> Column:
     """Missing numbers become 0."""
     return F.coalesce(c, F.lit(0.0))

@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from stockroom import config
 
-# Characters that count as white space when trimming: ASCII controls tab to carriage return,
-# the file/group/record/unit separators, space, NEL, no-break space and the Unicode spaces.
-# The class is valid in both Java and RE2 regular expressions.
+# Characters that count as white space when trimming: tab to carriage return, the file, group,
+# record and unit separators, space, NEL, no-break space and the Unicode space characters.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+# The same set as a regular-expression class, valid in Java and RE2.
 WHITESPACE = (
     r"\t\n\x0b\x0c\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
@@ -21,9 +26,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_WHITESPACE_CODES = sorted({ord(ch) for ch in WHITESPACE_CHARS})
+
+
 def trim_ws(c: Column | str) -> Column:
-    """Remove outer white space, tabs and no-break spaces included (``trim`` keeps those)."""
-    return F.regexp_replace(_col(c), TRIM_PATTERN, "")
+    """Remove outer white space, tabs and no-break spaces included (plain ``trim`` keeps those).
+
+    A character-set trim, run only when the first or last character is white space, so most
+    values cost two code-point lookups and no regular expression. Pass a column reference:
+    the argument is read several times.
+    """
+    c = _col(c)
+    edge = F.ascii(c).isin(_WHITESPACE_CODES) | F.ascii(F.right(c, F.lit(1))).isin(_WHITESPACE_CODES)
+    return F.when(edge, F.btrim(c, F.lit(WHITESPACE_CHARS))).otherwise(c)
 
 
 def clean_label(c: Column | str) -> Column:
@@ -41,10 +56,15 @@ def clean_code(c: Column | str) -> Column:
     return F.nullif(stripped, F.lit(config.MISSING_CODE))
 
 
+def standard_unit(label: Column | str) -> Column:
+    """Standard unit from an upper-cased, trimmed unit label: unknown spellings and null become KG."""
+    u = _col(label)
+    return F.when(u.isNull() | u.isin(config.UNKNOWN_UNITS), F.lit(config.DEFAULT_UNIT)).otherwise(u)
+
+
 def clean_unit(c: Column | str) -> Column:
     """Unit of measure: upper-cased and trimmed; unknown spellings and null become KG."""
-    u = clean_label(c)
-    return F.when(u.isNull() | u.isin(config.UNKNOWN_UNITS), F.lit(config.DEFAULT_UNIT)).otherwise(u)
+    return standard_unit(clean_label(c))
 
 
 def period_ordinal(c: Column | str, domain: list[str] | None = None) -> Column:

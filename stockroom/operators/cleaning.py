@@ -15,28 +15,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroom import config
-from stockroom.functions import clamp_at_zero, clean_code, clean_unit, fill_zero, to_quantity
+from stockroom.functions import clamp_and_fill, clean_code, clean_label, parsed_columns, standard_unit, to_quantity
 
 CLEAN_COLUMNS = ["line_id", "file_id", "code", "description", "uom", "stock", "real", "outgoing", "mese_rif"]
 
 
 def clean_quantity(c: Column) -> Column:
-    """Parse, clamp negatives to 0, then fill missing numbers with 0."""
-    return fill_zero(clamp_at_zero(to_quantity(c)))
+    """Parse, then negatives and missing numbers become 0."""
+    return clamp_and_fill(to_quantity(c))
 
 
 def clean_values(df: DataFrame) -> DataFrame:
     """Normalize code and unit and clean the three quantities; other columns pass unchanged.
 
     Works on any frame with the standard text columns, so exported lines and conformed sheet
-    rows are cleaned by the same expressions.
+    rows are cleaned by the same expressions. Texts are trimmed in a first projection and
+    parsed in a second, so no value is trimmed twice.
     """
+    staged = parsed_columns(df, config.QUANTITIES).withColumn("_unit", clean_label(F.col("uom")))
     replaced = {
         "code": clean_code(F.col("code")),
-        "uom": clean_unit(F.col("uom")),
-        **{q: clean_quantity(F.col(q)) for q in config.QUANTITIES},
+        "uom": standard_unit(F.col("_unit")),
+        **{q: clamp_and_fill(F.col(f"_num_{q}")) for q in config.QUANTITIES},
     }
-    return df.withColumns(replaced)
+    return staged.withColumns(replaced).select(*df.columns)
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

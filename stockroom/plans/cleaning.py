@@ -10,7 +10,7 @@ from stockroom.functions import clean_code, clean_label, clean_unit, period_ordi
 from stockroom.operators.cleaning import CLEAN_COLUMNS, clean_stock, clean_values, dropped_rows, keep_first
 from stockroom.plans import common
 from stockroom.sources import output_dir, read_dataset, refresh_partitions, write_dataset
-from stockroom.sources.sinks import scratch_dir
+from stockroom.sources.sinks import remove_own_folder, scratch_dir
 from stockroom.sources.tables import CLEAN_STOCK
 
 
@@ -110,14 +110,7 @@ def refresh_clean_table(spark: SparkSession, new_lines: DataFrame, path: str, ou
     staging = scratch_dir(spark, out_dir)
     write_dataset(merged, staging)
     refresh_partitions(read_dataset(spark, staging, CLEAN_STOCK), path)
-    _remove_own_folder(spark, staging)
-
-
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a scratch folder this run created."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    remove_own_folder(spark, staging)
 
 
 def received_midpoint(files: DataFrame):

@@ -10,6 +10,7 @@ from stockroom.operators import kpi
 from stockroom.operators.files import with_site
 from stockroom.plans import common
 from stockroom.sources import output_dir, write_tables
+from stockroom.sources.sinks import staged
 
 
 def _measures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,17 +73,14 @@ def rotation_class_distribution(spark: SparkSession, tables_dir: str) -> DataFra
     return kpi.rotation_distribution(kpi.item_rotation(_items(spark, tables_dir)))
 
 
-def kpi_tables(clean: DataFrame) -> dict[str, DataFrame]:
-    """All KPI tables from a clean table (empty code already read as null)."""
-    measures = kpi.line_measures(clean)
+def kpi_tables(measures: DataFrame) -> dict[str, DataFrame]:
+    """All KPI tables from the line measures of a clean table."""
     monthly = kpi.monthly_turnover(measures)
     items = kpi.item_demand(measures)
     return {
         "monthly": monthly,
-        "turnover": monthly.select("mese_rif", "turnover_m", "turnover_annuo").orderBy(
-            F.array_position(F.array(*[F.lit(m) for m in config.MONTHS]), F.col("mese_rif"))
-        ),
-        "DIO": monthly.select("mese_rif", "DIO"),
+        "turnover": monthly.select("mese_rif", "turnover_m", "turnover_annuo").orderBy("mese_n"),
+        "DIO": monthly.select("mese_rif", "DIO").orderBy("mese_n"),
         "over_understock": kpi.class_distribution(kpi.stock_level_class(items), "classe"),
         "rotazione_classi": kpi.rotation_distribution(kpi.item_rotation(items)),
         "period_turnover": kpi.period_turnover(measures),
@@ -91,10 +89,14 @@ def kpi_tables(clean: DataFrame) -> dict[str, DataFrame]:
 
 
 def kpi_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish all KPI tables and the two headline figures; return the monthly table."""
-    tables = kpi_tables(common.clean_for_kpis(spark, tables_dir))
+    """Publish all KPI tables and the two headline figures; return the monthly table.
+
+    The line measures feed seven tables, so they are staged once as files and every table
+    aggregates those instead of re-running cleaning and de-duplication.
+    """
     report = output_dir(spark, "kpi_report", out_dir)
-    write_tables(tables, report)
+    with staged(_measures(spark, tables_dir), out_dir) as measures:
+        write_tables(kpi_tables(measures), report)
     return spark.read.parquet(f"{report}/monthly")
 
 

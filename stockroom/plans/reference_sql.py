@@ -6,8 +6,8 @@ with them. They are written for clarity, not speed.
 """
 
 from stockroom import config
-from stockroom.functions.numbers import INFINITY_PATTERN, NUMBER_PATTERN
-from stockroom.functions.text import TRIM_PATTERN
+from stockroom.functions.numbers import NUMBER_PATTERN
+from stockroom.functions.text import WHITESPACE_CHARS
 
 
 def _q(s: str) -> str:
@@ -19,16 +19,12 @@ def _list(values) -> str:
 
 
 def trim_ws(x: str) -> str:
-    return f"regexp_replace({x}, {_q(TRIM_PATTERN)}, '', 'g')"
+    return f"trim({x}, {_q(WHITESPACE_CHARS)})"
 
 
 def num(x: str) -> str:
     t = trim_ws(x)
-    return (
-        f"(CASE WHEN regexp_full_match({t}, {_q(NUMBER_PATTERN[1:-1])}) "
-        f"OR regexp_full_match({t}, {_q(INFINITY_PATTERN.replace('^', '').replace('$', ''))}) "
-        f"THEN TRY_CAST({t} AS DOUBLE) END)"
-    )
+    return f"(CASE WHEN regexp_full_match({t}, {_q(NUMBER_PATTERN[1:-1])}) THEN TRY_CAST({t} AS DOUBLE) END)"
 
 
 def code(x: str) -> str:

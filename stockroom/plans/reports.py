@@ -13,6 +13,7 @@ from stockroom.plans.kpi import kpi_tables
 from stockroom.plans.quality import null_counts, preview
 from stockroom.plans.sheets import integrated_rows
 from stockroom.sources import output_dir, read_dataset, read_table, write_csv, write_dataset, write_tables
+from stockroom.sources.sinks import staged
 from stockroom.sources.tables import CLEAN_STOCK
 
 CHART_SCHEMA = "chart string, series string, x string, x_ord int, y double"
@@ -59,10 +60,11 @@ def chart_series(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     comparison = sheets.compare_stages(
         sheets.file_stats(common.sheet_files(spark, tables_dir), common.sheet_rows(spark, tables_dir))
     )
-    tables = kpi_tables(common.clean_for_kpis(spark, tables_dir))
-    points = chart_points(comparison, tables["monthly"], tables["over_understock"], tables["rotazione_classi"])
     path = output_dir(spark, "chart_series", out_dir)
-    points.write.mode("overwrite").parquet(path)
+    with staged(kpi.line_measures(common.clean_for_kpis(spark, tables_dir)), out_dir) as measures:
+        tables = kpi_tables(measures)
+        points = chart_points(comparison, tables["monthly"], tables["over_understock"], tables["rotazione_classi"])
+        points.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -94,7 +96,7 @@ def full_report_run(spark: SparkSession, tables_dir: str, out_dir: str | None =
         f"{root}/quality",
     )
     kclean = blank_code_as_null(clean)
-    write_tables(kpi_tables(kclean), f"{root}/kpi")
+    write_tables(kpi_tables(kpi.line_measures(kclean)), f"{root}/kpi")
     write_tables({"dictionary": profile.data_dictionary(kclean, "line_id", notes, config.STANDARD_COLUMNS)}, f"{root}/dictionary")
     stats = sheets.file_stats(common.sheet_files(spark, tables_dir), common.sheet_rows(spark, tables_dir))
     write_tables({"comparison": sheets.compare_stages(stats)}, f"{root}/comparison")

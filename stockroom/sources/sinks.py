@@ -9,6 +9,8 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -45,6 +47,30 @@ def scratch_dir(spark: SparkSession, out_dir: str | None = None) -> str:
     return output_dir(spark, f"_scratch/{uuid.uuid4().hex}", out_dir)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that this run created."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+@contextmanager
+def staged(df: DataFrame, out_dir: str | None = None) -> Iterator[DataFrame]:
+    """Write ``df`` once to a fresh scratch folder and yield it read back from there.
+
+    For intermediates that feed several outputs: they are computed once, later steps read
+    files instead of the whole lineage, and a lost executor costs a re-read, not a
+    recomputation. The folder is removed when the block ends.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, out_dir)
+    df.write.mode("overwrite").parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        remove_own_folder(spark, path)
+
+
 def write_dataset(df: DataFrame, path: str, partition_by: str | None = "mese_rif") -> None:
     """Overwrite a Parquet dataset, partitioned by month by default."""
     w = df.write.mode("overwrite")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom import config
+from stockroom.functions import parsed_columns
 from stockroom.operators.quality import METRICS
 from stockroom.sources.sinks import source_output_dir
 from stockroom.sources import table_stream
@@ -19,13 +20,12 @@ from stockroom.streaming.common import run_until_caught_up
 
 
 def _flags(lines: DataFrame) -> DataFrame:
-    from stockroom.functions import to_quantity
-
+    parsed = parsed_columns(lines.select(*config.QUANTITIES), list(config.QUANTITIES))
     cols = []
     for q in config.QUANTITIES:
-        n = to_quantity(F.col(q))
+        n = F.col(f"_num_{q}")
         cols += [F.when(n.isNull(), 1).otherwise(0).alias(f"null_{q}"), F.when(n < 0, 1).otherwise(0).alias(f"neg_{q}")]
-    return lines.select(*cols)
+    return parsed.select(*cols)
 
 
 def _overwrite(path: str):
