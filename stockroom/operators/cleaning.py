@@ -28,16 +28,20 @@ def clean_quantity(c: Column) -> Column:
 def clean_values(df: DataFrame) -> DataFrame:
     """Normalize code and unit and clean the three quantities; other columns pass unchanged.
 
-    Works on any frame with the standard text columns, so exported lines and conformed sheet
-    rows are cleaned by the same expressions. Texts are trimmed in a first projection and
-    parsed in a second, so no value is trimmed twice.
+    Works on any frame with (some of) the standard text columns, so exported lines and
+    conformed sheet rows are cleaned by the same expressions; absent columns are skipped.
+    Texts are trimmed in a first projection and parsed in a second, so no value is trimmed
+    twice.
     """
-    staged = parsed_columns(df, config.QUANTITIES).withColumn("_unit", clean_label(F.col("uom")))
-    replaced = {
-        "code": clean_code(F.col("code")),
-        "uom": standard_unit(F.col("_unit")),
-        **{q: clamp_and_fill(F.col(f"_num_{q}")) for q in config.QUANTITIES},
-    }
+    present = set(df.columns)
+    quantities = [q for q in config.QUANTITIES if q in present]
+    staged = parsed_columns(df, quantities)
+    replaced = {q: clamp_and_fill(F.col(f"_num_{q}")) for q in quantities}
+    if "uom" in present:
+        staged = staged.withColumn("_unit", clean_label(F.col("uom")))
+        replaced["uom"] = standard_unit(F.col("_unit"))
+    if "code" in present:
+        replaced["code"] = clean_code(F.col("code"))
     return staged.withColumns(replaced).select(*df.columns)
 
 
@@ -52,9 +56,15 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     return df.groupBy(*keys).agg(winner).select(*keys, "_first.*").select(*df.columns)
 
 
-def clean_stock(lines: DataFrame) -> DataFrame:
-    """The standard clean stock table from raw stock lines."""
-    cleaned = clean_values(lines.select(*CLEAN_COLUMNS))
+def clean_stock(lines: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The standard clean stock table from raw stock lines.
+
+    ``columns`` narrows the result to the columns a consumer needs (``line_id`` and the key
+    are always kept). The surviving line of a key depends only on ``line_id``, so the rows are
+    the same; columns left out are neither parsed nor carried through the shuffle.
+    """
+    wanted = CLEAN_COLUMNS if columns is None else [c for c in CLEAN_COLUMNS if c in {"line_id", *config.KEY_COLUMNS, *columns}]
+    cleaned = clean_values(lines.select(*wanted))
     return keep_first(cleaned, config.KEY_COLUMNS, ["line_id"])
 
 

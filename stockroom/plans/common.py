@@ -26,11 +26,14 @@ def sheet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sheet_rows")
 
 
-def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean stock table computed from the stock lines (empty code kept as a value)."""
-    return clean_stock(lines(spark, tables_dir))
+def clean(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The clean stock table computed from the stock lines (empty code kept as a value).
 
+    ``columns`` limits it to what the caller reads; see ``clean_stock``.
+    """
+    return clean_stock(lines(spark, tables_dir), columns)
 
-def clean_for_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+
+def clean_for_kpis(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
     """The clean stock table as the KPI and dictionary jobs read it: empty code as null."""
-    return blank_code_as_null(clean(spark, tables_dir))
+    return blank_code_as_null(clean(spark, tables_dir, columns))

@@ -64,7 +64,7 @@ def column_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def column_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First five distinct values of each text column by arrival, cut to 25 characters."""
-    clean = _clean(spark, tables_dir)
+    clean = common.clean_for_kpis(spark, tables_dir, list(config.TEXT_COLUMNS))
     text = [(i, c) for i, c in enumerate(_COLS, 1) if c in config.TEXT_COLUMNS]
     freq = profile.value_frequencies(clean.select("line_id", *[c for _, c in text]), "line_id", [c for _, c in text])
     examples = profile.profile_examples(freq)
@@ -79,20 +79,20 @@ def column_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unit_top_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most frequent upper-cased units of the clean table."""
-    clean = common.clean(spark, tables_dir).select("line_id", "uom")
+    clean = common.clean(spark, tables_dir, ["uom"]).select("line_id", "uom")
     return profile.top_values(profile.value_frequencies(clean, "line_id", ["uom"]), 1)
 
 
 def unit_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean rows per standard unit, ranked by count, ties by unit."""
-    counts = common.clean(spark, tables_dir).groupBy("uom").agg(F.count(F.lit(1)).alias("n"))
+    counts = common.clean(spark, tables_dir, ["uom"]).groupBy("uom").agg(F.count(F.lit(1)).alias("n"))
     rank = F.row_number().over(Window.orderBy(F.desc("n"), F.asc("uom")))
     return counts.withColumn("rank", rank.cast("int"))
 
 
 def month_domain_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each reporting month, the clean rows whose upper-cased label equals it."""
-    clean = common.clean(spark, tables_dir).select("line_id", "mese_rif")
+    clean = common.clean(spark, tables_dir, ["mese_rif"]).select("line_id", "mese_rif")
     found = profile.domain_values(profile.value_frequencies(clean, "line_id", ["mese_rif"]), 1)
     months = clean.sparkSession.createDataFrame(
         [(m, i) for i, m in enumerate(config.MONTHS, 1)], "mese string, mese_n int"

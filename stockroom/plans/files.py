@@ -28,5 +28,5 @@ def repeated_month_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def file_dedup_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per exported file: lines delivered, kept in the clean table, and dropped."""
     return file_ops.dedup_loss(
-        common.files(spark, tables_dir), common.lines(spark, tables_dir), common.clean(spark, tables_dir)
+        common.files(spark, tables_dir), common.lines(spark, tables_dir), common.clean(spark, tables_dir, ["file_id"])
     )

@@ -13,8 +13,12 @@ from stockroom.sources import output_dir, write_tables
 from stockroom.sources.sinks import staged
 
 
+# Clean columns the KPIs read; the unit is never used, so it is not carried.
+KPI_COLUMNS = ["code", "stock", "real", "outgoing", "mese_rif"]
+
+
 def _measures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpi.line_measures(common.clean_for_kpis(spark, tables_dir))
+    return kpi.line_measures(common.clean_for_kpis(spark, tables_dir, KPI_COLUMNS))
 
 
 def line_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,12 +106,12 @@ def kpi_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
 
 def site_monthly_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly turnover, annualized turnover and DIO per warehouse site."""
-    clean = with_site(common.clean_for_kpis(spark, tables_dir), common.files(spark, tables_dir))
+    clean = with_site(common.clean_for_kpis(spark, tables_dir, ["file_id", *KPI_COLUMNS]), common.files(spark, tables_dir))
     return kpi.monthly_turnover(kpi.line_measures(clean, keep=["site"]), by=["site"])
 
 
 def site_stock_class_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stock-level classes of items per site, with counts and shares per site."""
-    clean = with_site(common.clean_for_kpis(spark, tables_dir), common.files(spark, tables_dir))
+    clean = with_site(common.clean_for_kpis(spark, tables_dir, ["file_id", *KPI_COLUMNS]), common.files(spark, tables_dir))
     items = kpi.item_demand(kpi.line_measures(clean, keep=["site"]), by=["site"])
     return kpi.class_distribution(kpi.stock_level_class(items), "classe", by=["site"])

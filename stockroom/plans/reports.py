@@ -9,7 +9,7 @@ from stockroom import config
 from stockroom.operators import coverage, kpi, profile, quality, sheets
 from stockroom.operators.cleaning import blank_code_as_null, clean_stock
 from stockroom.plans import common
-from stockroom.plans.kpi import kpi_tables
+from stockroom.plans.kpi import KPI_COLUMNS, kpi_tables
 from stockroom.plans.quality import null_counts, preview
 from stockroom.plans.sheets import integrated_rows
 from stockroom.sources import output_dir, read_dataset, read_table, write_csv, write_dataset, write_tables
@@ -61,7 +61,7 @@ def chart_series(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
         sheets.file_stats(common.sheet_files(spark, tables_dir), common.sheet_rows(spark, tables_dir))
     )
     path = output_dir(spark, "chart_series", out_dir)
-    with staged(kpi.line_measures(common.clean_for_kpis(spark, tables_dir)), out_dir) as measures:
+    with staged(kpi.line_measures(common.clean_for_kpis(spark, tables_dir, KPI_COLUMNS)), out_dir) as measures:
         tables = kpi_tables(measures)
         points = chart_points(comparison, tables["monthly"], tables["over_understock"], tables["rotazione_classi"])
         points.write.mode("overwrite").parquet(path)
