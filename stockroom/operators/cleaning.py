@@ -102,3 +102,31 @@ def dropped_rows(lines: DataFrame) -> DataFrame:
         .select("line_id", "kept_line_id", *config.KEY_COLUMNS)
     )
     return others.unionByName(repeats)
+
+
+def ignored_corrections(lines: DataFrame) -> DataFrame:
+    """Lines that lose de-duplication to a line of another file although their quantities differ.
+
+    These are the corrections of revised or repeated deliveries that first-wins cleaning ignores:
+    per clean key the kept line comes first, and every later line from a different file whose
+    cleaned stock, real or outgoing differs from the kept line's is listed next to it.
+    """
+    cleaned = clean_values(lines.select(*CLEAN_COLUMNS))
+    kept = keep_first(cleaned.drop("uom"), config.KEY_COLUMNS, ["line_id"]).select(
+        *[F.col(c).alias(f"_k_{c}") for c in config.KEY_COLUMNS],
+        F.col("line_id").alias("kept_line_id"),
+        F.col("file_id").alias("kept_file_id"),
+        *[F.col(q).alias(f"kept_{q}") for q in config.QUANTITIES],
+    )
+    cond = [cleaned[c].eqNullSafe(kept[f"_k_{c}"]) for c in config.KEY_COLUMNS]
+    differs = F.lit(False)
+    for q in config.QUANTITIES:
+        differs = differs | (F.col(q) != F.col(f"kept_{q}"))
+    return (
+        cleaned.join(kept, cond, "inner")
+        .filter((F.col("line_id") != F.col("kept_line_id")) & (F.col("file_id") != F.col("kept_file_id")) & differs)
+        .select(
+            "line_id", "file_id", "kept_line_id", "kept_file_id", *config.KEY_COLUMNS,
+            *config.QUANTITIES, *[f"kept_{q}" for q in config.QUANTITIES],
+        )
+    )

@@ -154,3 +154,35 @@ def rotation_distribution(items: DataFrame) -> DataFrame:
         F.col("_r.conteggio").cast("bigint").alias("conteggio"),
         percent(F.col("_r.conteggio"), F.col("_total")).alias("percentuale"),
     )
+
+
+def inventory_accuracy(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Book against counted stock per reporting month (and ``by`` group).
+
+    ``matched`` counts lines whose counted stock equals the book stock; ``book_stock`` and
+    ``counted_stock`` are the sums of stock and real, ``gap`` their difference and
+    ``accuracy_pct`` the matched share of lines.
+    """
+    month = clean_label(F.col("mese_rif"))
+    return (
+        clean.withColumn("_month", month)
+        .filter(F.col("_month").isin(config.MONTHS))
+        .groupBy(*by, F.col("_month").alias("mese_rif"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(F.col("real") == F.col("stock")).alias("matched"),
+            F.sum("stock").alias("book_stock"),
+            F.sum("real").alias("counted_stock"),
+        )
+        .select(
+            *by,
+            "mese_rif",
+            period_ordinal(F.col("mese_rif")).alias("mese_n"),
+            "lines",
+            "matched",
+            "book_stock",
+            "counted_stock",
+            (F.col("book_stock") - F.col("counted_stock")).alias("gap"),
+            percent(F.col("matched"), F.col("lines")).alias("accuracy_pct"),
+        )
+    )

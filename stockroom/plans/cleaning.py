@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockroom import config
 from stockroom.functions import clean_code, clean_label, clean_unit, period_ordinal, to_quantity
+from stockroom.operators import cleaning as cleaning_ops
 from stockroom.operators.cleaning import CLEAN_COLUMNS, clean_stock, clean_values, dropped_rows, keep_first
 from stockroom.plans import common
 from stockroom.sources import output_dir, read_dataset, refresh_partitions, write_dataset
@@ -136,3 +137,8 @@ def refresh_clean_months(
     write_dataset(clean_stock(old), path)
     refresh_clean_table(spark, new, path, out_dir)
     return read_dataset(spark, path, CLEAN_STOCK)
+
+
+def ignored_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Later deliveries of an item-month whose different quantities first-wins cleaning ignores."""
+    return cleaning_ops.ignored_corrections(common.lines(spark, tables_dir))

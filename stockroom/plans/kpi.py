@@ -115,3 +115,9 @@ def site_stock_class_distribution(spark: SparkSession, tables_dir: str) -> DataF
     clean = with_site(common.clean_for_kpis(spark, tables_dir, ["file_id", *KPI_COLUMNS]), common.files(spark, tables_dir))
     items = kpi.item_demand(kpi.line_measures(clean, keep=["site"]), by=["site"])
     return kpi.class_distribution(kpi.stock_level_class(items), "classe", by=["site"])
+
+
+def inventory_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site and reporting month: lines whose count matches the book, totals and the gap."""
+    clean = with_site(common.clean(spark, tables_dir, ["file_id", "stock", "real", "mese_rif"]), common.files(spark, tables_dir))
+    return kpi.inventory_accuracy(clean, by=["site"])

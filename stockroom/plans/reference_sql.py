@@ -522,6 +522,33 @@ UNION ALL SELECT 'stock_class', 'conteggio', classe,
 UNION ALL SELECT 'rotation_class', 'conteggio', classe_rot, CAST(ordine AS INTEGER), CAST(n AS DOUBLE) FROM rdist
 """
 
+INVENTORY_ACCURACY = f"""
+WITH {_CLEAN},
+sc AS (SELECT f.site, c.*, {label('c.mese_rif')} AS m FROM clean c LEFT JOIN stock_files f USING (file_id))
+SELECT site, m AS mese_rif, {ordinal('m')} AS mese_n, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE real = stock) AS BIGINT) AS matched, sum(stock) AS book_stock,
+       sum(real) AS counted_stock, sum(stock) - sum(real) AS gap,
+       {_percent('count(*) FILTER (WHERE real = stock)', 'count(*)')} AS accuracy_pct
+FROM sc WHERE m IN ({MONTHS_LIST}) GROUP BY site, m
+"""
+
+IGNORED_CORRECTIONS = f"""
+WITH cl AS (
+  SELECT line_id, file_id, {code('code')} AS code, description, mese_rif,
+         {qty('stock')} AS stock, {qty('real')} AS real, {qty('outgoing')} AS outgoing FROM stock_lines),
+w AS (
+  SELECT *, first_value(line_id) OVER k AS kept_line_id, first_value(file_id) OVER k AS kept_file_id,
+         first_value(stock) OVER k AS kept_stock, first_value(real) OVER k AS kept_real,
+         first_value(outgoing) OVER k AS kept_outgoing
+  FROM cl WINDOW k AS (PARTITION BY code, description, mese_rif ORDER BY line_id
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))
+SELECT line_id, file_id, kept_line_id, kept_file_id, code, description, mese_rif, stock, real, outgoing,
+       kept_stock, kept_real, kept_outgoing
+FROM w
+WHERE line_id <> kept_line_id AND file_id <> kept_file_id
+  AND (stock <> kept_stock OR real <> kept_real OR outgoing <> kept_outgoing)
+"""
+
 STREAM_QA_METRICS = f"""
 WITH b AS ({_qa_counts('stock_lines', 'code, description, mese_rif')})
 {_long('b', 'value')}
@@ -586,6 +613,8 @@ REFERENCE_SQL = {
     "repeated_month_files": REPEATED_MONTH_FILES,
     "file_dedup_loss": FILE_DEDUP_LOSS,
     "sheet_layouts": SHEET_LAYOUTS,
+    "inventory_accuracy": INVENTORY_ACCURACY,
+    "ignored_corrections": IGNORED_CORRECTIONS,
     "stream_clean_stock": STREAM_CLEAN_STOCK,
     "stream_qa_metrics": STREAM_QA_METRICS,
     "stream_monthly_turnover": STREAM_MONTHLY_TURNOVER,
