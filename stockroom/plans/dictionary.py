@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom import config
 from stockroom.operators import coverage, profile
+from stockroom.operators.relational import global_rank
 from stockroom.plans import common
 from stockroom.sources import output_dir, read_table, write_tables
 
@@ -86,8 +87,7 @@ def unit_top_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unit_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean rows per standard unit, ranked by count, ties by unit."""
     counts = common.clean(spark, tables_dir, ["uom"]).groupBy("uom").agg(F.count(F.lit(1)).alias("n"))
-    rank = F.row_number().over(Window.orderBy(F.desc("n"), F.asc("uom")))
-    return counts.withColumn("rank", rank.cast("int"))
+    return global_rank(counts, [F.desc("n"), F.asc("uom")]).select("uom", "n", "rank")
 
 
 def month_domain_values(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stockroom import config
 from stockroom.operators import kpi
 from stockroom.operators.files import with_site
 from stockroom.plans import common

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockroom import config
 from stockroom.operators import coverage, kpi, profile, quality, sheets
+from stockroom.operators.relational import global_rank
 from stockroom.operators.cleaning import blank_code_as_null, clean_stock
 from stockroom.plans import common
 from stockroom.plans.kpi import KPI_COLUMNS, kpi_tables
@@ -31,7 +32,7 @@ def _point(chart: str, series: str, x, x_ord, y) -> F.Column:
 
 def chart_points(comparison: DataFrame, monthly: DataFrame, stock_classes: DataFrame, rotation: DataFrame) -> DataFrame:
     """One row per chart point, from the comparison, monthly KPIs and both class distributions."""
-    ranked = comparison.withColumn("_ord", F.row_number().over(Window.orderBy("file")))
+    ranked = global_rank(comparison, [F.col("file")], "_ord")
     x, o = F.col("file"), F.col("_ord")
     per_file = [
         _point("rows", "raw", x, o, F.col("righe_raw")),

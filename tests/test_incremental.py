@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from stockroom.operators import cleaning, quality
+from stockroom.operators import quality
 from stockroom.plans import cleaning as cleaning_jobs
 from stockroom.plans import common, dictionary, kpi
 from stockroom.plans import quality as quality_jobs

@@ -188,3 +188,13 @@ def test_month_coverage_by_site_fills_all_months(spark):
     rows = {(r["site"], r["mese"]): (r["righe"], r["codici_unici"]) for r in coverage.month_coverage_by(clean, ["site"]).collect()}
     assert len(rows) == 14
     assert rows[("S1", "GENNAIO")] == (3, 2) and rows[("S2", "LUGLIO")] == (0, 0)
+
+
+def test_global_rank_is_consecutive_across_partitions(spark):
+    from stockroom.operators.relational import global_rank
+
+    df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("v")).repartition(13)
+    ranked = global_rank(df, [F.desc("v")]).collect()
+    pairs = sorted((r["rank"], r["v"]) for r in ranked)
+    assert [p[0] for p in pairs] == list(range(1, 5001))
+    assert [p[1] for p in pairs] == list(range(4999, -1, -1))
