@@ -11,7 +11,7 @@ from stockroom.operators import cleaning as cleaning_ops
 from stockroom.operators.cleaning import CLEAN_COLUMNS, clean_stock, clean_values, dropped_rows, keep_first
 from stockroom.plans import common
 from stockroom.sources import output_dir, read_dataset, refresh_partitions, write_dataset
-from stockroom.sources.sinks import remove_own_folder, scratch_dir
+from stockroom.sources.sinks import staged
 from stockroom.sources.tables import CLEAN_STOCK
 
 
@@ -87,31 +87,53 @@ def code_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def refresh_clean_table(spark: SparkSession, new_lines: DataFrame, path: str, out_dir: str | None = None) -> None:
-    """Merge newly arrived stock lines into the clean table at ``path``, month by month.
+def month_label_filter(labels: list) -> F.Column:
+    """True for rows whose month label is one of ``labels`` (null included), false otherwise."""
+    named = [m for m in labels if m is not None]
+    cond = F.coalesce(F.col("mese_rif").isin(named), F.lit(False)) if named else F.lit(False)
+    return cond | F.col("mese_rif").isNull() if None in labels else cond
+
 
-    Only the ``mese_rif`` partitions that the new lines touch are read, recomputed
-    (existing winners and new lines, first line per key) and replaced; other partitions are
-    left as they are. The recomputed months are staged in a fresh scratch folder first, since
-    a job cannot overwrite the files it reads. Running it again with the same lines changes
-    nothing.
+def refresh_clean_table(spark: SparkSession, new_lines: DataFrame, path: str, out_dir: str | None = None) -> None:
+    """Merge newly arrived stock lines into the clean table at ``path``.
+
+    The new lines are cleaned and reduced to one candidate per key, then compared with the
+    keys and ``line_id`` of the existing rows in the months they touch (a column-pruned read).
+    Candidates for new keys are appended to their month partitions; a month in which a
+    candidate has a smaller ``line_id`` than the kept line is recomputed and replaced through
+    a fresh scratch folder, since a job cannot overwrite the files it reads. Other partitions
+    are not touched. The comparison is against the table as it is, so applying the same lines
+    again changes nothing, also after a failure between the two writes.
     """
-    new_clean = clean_values(new_lines.select(*CLEAN_COLUMNS))
-    # The distinct month labels of the new lines: a handful of spellings, used as a
-    # partition filter so that only the touched partitions are scanned.
-    touched = [r["mese_rif"] for r in new_clean.select("mese_rif").distinct().collect()]
+    candidates = keep_first(clean_values(new_lines.select(*CLEAN_COLUMNS)), config.KEY_COLUMNS, ["line_id"])
+    # The distinct month labels of the new lines: a handful of spellings, used as a partition
+    # filter so that only the touched partitions are scanned.
+    touched = [r["mese_rif"] for r in new_lines.select("mese_rif").distinct().collect()]
     if not touched:
         return
-    labels = [m for m in touched if m is not None]
-    in_touched = F.col("mese_rif").isin(labels) if labels else F.lit(False)
-    if None in touched:
-        in_touched = in_touched | F.col("mese_rif").isNull()
-    existing_touched = read_dataset(spark, path, CLEAN_STOCK).filter(in_touched)
-    merged = keep_first(existing_touched.unionByName(new_clean), config.KEY_COLUMNS, ["line_id"])
-    staging = scratch_dir(spark, out_dir)
-    write_dataset(merged, staging)
-    refresh_partitions(read_dataset(spark, staging, CLEAN_STOCK), path)
-    remove_own_folder(spark, staging)
+    existing = read_dataset(spark, path, CLEAN_STOCK).filter(month_label_filter(touched))
+    kept = existing.select(*[F.col(c).alias(f"_k_{c}") for c in config.KEY_COLUMNS], F.col("line_id").alias("_kept"))
+    cond = [candidates[c].eqNullSafe(kept[f"_k_{c}"]) for c in config.KEY_COLUMNS]
+    changes = (
+        candidates.join(kept, cond, "left")
+        .filter(F.col("_kept").isNull() | (F.col("line_id") < F.col("_kept")))
+        .withColumn("_replaces", F.col("_kept").isNotNull())
+        .select(*CLEAN_COLUMNS, "_replaces")
+    )
+    with staged(changes, out_dir) as change_rows:
+        replaced = [r["mese_rif"] for r in change_rows.filter("_replaces").select("mese_rif").distinct().collect()]
+        if replaced:
+            in_replaced = month_label_filter(replaced)
+            months = read_dataset(spark, path, CLEAN_STOCK).filter(in_replaced)
+            merged = keep_first(
+                months.unionByName(change_rows.filter(in_replaced).drop("_replaces")), config.KEY_COLUMNS, ["line_id"]
+            )
+            with staged(merged, out_dir) as rewritten:
+                refresh_partitions(rewritten.select(*CLEAN_COLUMNS), path)
+            appended = change_rows.filter(~in_replaced)
+        else:
+            appended = change_rows
+        appended.drop("_replaces").write.mode("append").partitionBy("mese_rif").parquet(path)
 
 
 def received_midpoint(files: DataFrame):

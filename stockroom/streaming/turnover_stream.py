@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.functions import clean_label, guarded_ratio
 from stockroom import config
-from stockroom.functions import period_ordinal
+from stockroom.functions import clean_label, guarded_ratio, period_ordinal
 from stockroom.sources.sinks import source_output_dir
 from stockroom.sources import read_dataset, refresh_partitions, table_stream
 from stockroom.sources.tables import CLEAN_STOCK
+from stockroom.plans.cleaning import month_label_filter
 from stockroom.streaming.clean_stream import apply_lines
 from stockroom.streaming.common import run_until_caught_up
 
@@ -61,11 +61,8 @@ def stream_monthly_turnover(
     def apply(batch: DataFrame, _batch_id: int) -> None:
         apply_lines(spark, batch, table, out_dir)
         labels = [r["mese_rif"] for r in batch.select("mese_rif").distinct().collect()]
-        named = [m for m in labels if m is not None]
-        touched = F.col("mese_rif").isin(named) if named else F.lit(False)
-        if None in labels:
-            touched = touched | F.col("mese_rif").isNull()
-        refresh_partitions(_label_sums(read_dataset(spark, table, CLEAN_STOCK).filter(touched)), sums)
+        touched = read_dataset(spark, table, CLEAN_STOCK).filter(month_label_filter(labels))
+        refresh_partitions(_label_sums(touched), sums)
 
     source = table_stream(spark, tables_dir, "stock_lines", max_files_per_batch)
     run_until_caught_up(source, "stream_monthly_turnover", f"{root}/_checkpoint", apply)
