@@ -49,6 +49,11 @@ MONTHS_VALUES = "(VALUES " + ", ".join(f"({_q(m)}, {i})" for i, m in enumerate(c
 MONTHS_LIST = _list(config.MONTHS)
 
 
+def _UTC(x: str) -> str:
+    """A timestamp as plain UTC date-time, whatever the session time zone."""
+    return f"CAST(({x}) AT TIME ZONE 'UTC' AS TIMESTAMP)"
+
+
 def ordinal(x: str) -> str:
     return f"CAST(nullif(list_position([{MONTHS_LIST}], {x}), 0) AS INTEGER)"
 
@@ -289,8 +294,8 @@ LEFT JOIN agg a ON a.site IS NOT DISTINCT FROM s.site AND a.mese_rif = mo.mese
 
 _FILE_STEM = "regexp_replace(file_name, '\\.[^.]*$', '')"
 
-ROWS_PER_FILE = """
-SELECT f.file_id, f.site, f.stage, f.file_name, f.received_at,
+ROWS_PER_FILE = f"""
+SELECT f.file_id, f.site, f.stage, f.file_name, {_UTC("f.received_at")} AS received_at,
        CAST(coalesce(CASE WHEN f.stage = 'export' THEN l.n ELSE s.n END, 0) AS BIGINT) AS rows
 FROM stock_files f
 LEFT JOIN (SELECT file_id, count(*) AS n FROM stock_lines GROUP BY file_id) l USING (file_id)
@@ -307,14 +312,14 @@ WHERE NOT EXISTS (SELECT 1 FROM fm WHERE fm.site = s.site AND fm.m = mo.mese AND
 
 REPEATED_MONTH_FILES = f"""
 SELECT site, month, stage, CAST(count(*) AS BIGINT) AS files, list(file_id ORDER BY received_at, file_id) AS file_ids,
-       min(received_at) AS first_received, max(received_at) AS last_received
+       {_UTC("min(received_at)")} AS first_received, {_UTC("max(received_at)")} AS last_received
 FROM (SELECT *, {label('period')} AS month FROM stock_files WHERE stage IN ('export', 'prepared'))
 WHERE month IS NOT NULL GROUP BY site, month, stage HAVING count(*) >= 2
 """
 
 FILE_DEDUP_LOSS = f"""
 WITH {_CLEAN}
-SELECT f.file_id, f.site, f.received_at, CAST(coalesce(l.n, 0) AS BIGINT) AS lines, CAST(coalesce(c.n, 0) AS BIGINT) AS kept,
+SELECT f.file_id, f.site, {_UTC("f.received_at")} AS received_at, CAST(coalesce(l.n, 0) AS BIGINT) AS lines, CAST(coalesce(c.n, 0) AS BIGINT) AS kept,
        CAST(coalesce(l.n, 0) - coalesce(c.n, 0) AS BIGINT) AS dropped
 FROM stock_files f
 LEFT JOIN (SELECT file_id, count(*) AS n FROM stock_lines GROUP BY file_id) l USING (file_id)
@@ -368,7 +373,7 @@ _INTEGRATED = f"""integrated AS (
   SELECT 'sheet', c.file_id, c.row_no, c.code, c.description, c.uom, c.stock, c.real, c.outgoing, c.mese_rif, f.received_at
   FROM conformed c LEFT JOIN stock_files f USING (file_id))"""
 
-INTEGRATE_STOCK_SOURCES = f"WITH {_CONFORMED}, {_INTEGRATED} SELECT * FROM integrated"
+INTEGRATE_STOCK_SOURCES = f"WITH {_CONFORMED}, {_INTEGRATED} SELECT * REPLACE ({_UTC('received_at')} AS received_at) FROM integrated"
 
 CLEAN_INTEGRATED_STOCK = f"""
 WITH {_CONFORMED}, {_INTEGRATED}
