@@ -29,3 +29,27 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
         .withColumn(name, (F.col("_local") + F.col("_offset")).cast("int"))
         .drop("_part", "_local", "_offset")
     )
+
+
+def order_columns(df: DataFrame, preferred: Sequence[str]) -> DataFrame:
+    """Put the preferred columns that exist first, then the others in their own order."""
+    first = [c for c in preferred if c in df.columns]
+    return df.select(*first, *[c for c in df.columns if c not in first])
+
+
+def select_numeric(df: DataFrame) -> DataFrame:
+    """Keep the numeric-typed columns (booleans are not numeric)."""
+    from pyspark.sql.types import NumericType
+
+    return df.select(*[f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)])
+
+
+def count_row_duplicates(df: DataFrame, by: Sequence[str] = (), ignore: Sequence[str] = ()) -> DataFrame:
+    """Rows equal (nulls equal) to an earlier row over all columns but ``by`` and ``ignore``, per ``by``.
+
+    Grouping on all data columns has a partial step, so a value repeated many times is reduced
+    where it is read.
+    """
+    data = [c for c in df.columns if c not in by and c not in ignore]
+    per_row = df.groupBy(*by, *data).agg(F.count(F.lit(1)).alias("_n"))
+    return per_row.groupBy(*by).agg(F.sum(F.col("_n") - 1).alias("duplicates"), F.sum("_n").alias("rows"))

@@ -187,16 +187,50 @@ def _scan_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=[f.name for f in SCAN_SCHEMA.fields])
 
 
-def scan_workbooks(spark: SparkSession, folder: str, glob: str = "*.[xX][lL][sS][xX]") -> DataFrame:
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def scan_workbooks(
+    spark: SparkSession, folder: str, glob: str = "*.[xX][lL][sS][xX]", optional: bool = False
+) -> DataFrame:
     """One row per data row of every workbook in ``folder``: file, row number, headers, cells, kinds.
 
     A workbook with a header and no rows gives one row with ``src_row`` 0 and null cells, so
-    that it still appears; an unreadable one gives a row whose ``error`` says why.
+    that it still appears; an unreadable one gives a row whose ``error`` says why. With
+    ``optional`` a missing folder gives an empty scan instead of an error.
     """
+    if optional and not _exists(spark, folder):
+        return spark.createDataFrame([], SCAN_SCHEMA)
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path", "content")
     return files.mapInPandas(_scan_batches, SCAN_SCHEMA)
 
 
+class MissingWorkbookError(FileNotFoundError):
+    """Raised when workbooks listed in a manifest are not in the folder."""
+
+
+def scan_manifest(spark: SparkSession, manifest: DataFrame, folder: str, limit: int = 20) -> DataFrame:
+    """Scan the workbooks a manifest lists, tagged with their period and manifest order.
+
+    ``manifest`` has ``file_name`` and ``period`` (and optionally ``src_ord``, else the order
+    of the names). Listed files missing from ``folder`` stop the scan with an error naming
+    them; files in the folder that the manifest does not list are ignored.
+    """
+    if "src_ord" not in manifest.columns:
+        from stockroom.operators.relational import global_rank
+
+        manifest = global_rank(manifest, [F.col("file_name")], "src_ord")
+    scan = scan_workbooks(spark, folder).withColumn("file_name", F.regexp_extract("file", r"([^/]+)$", 1))
+    found = scan.select("file_name").distinct()
+    missing = manifest.join(found, "file_name", "left_anti").select("file_name").limit(limit).collect()
+    if missing:
+        raise MissingWorkbookError("workbooks not found: " + ", ".join(sorted(r["file_name"] for r in missing)))
+    return scan.join(manifest.select("file_name", "period", "src_ord"), "file_name").drop("file_name")
+
+
 def check_scanned(scan: DataFrame, limit: int = 20) -> None:
     """Stop with an error naming the workbooks that could not be read."""
     bad = scan.filter(F.col("error").isNotNull()).select("file", "error").limit(limit).collect()

@@ -198,3 +198,16 @@ def test_global_rank_is_consecutive_across_partitions(spark):
     pairs = sorted((r["rank"], r["v"]) for r in ranked)
     assert [p[0] for p in pairs] == list(range(1, 5001))
     assert [p[1] for p in pairs] == list(range(4999, -1, -1))
+
+
+def test_column_helpers(spark):
+    from stockroom.operators.relational import count_row_duplicates, order_columns, select_numeric
+
+    df = spark.createDataFrame(
+        [("f1", 1, True, "x", 2.5), ("f1", 1, True, "x", 2.5), ("f1", None, False, None, None), ("f1", None, False, None, None), ("f2", 3, True, "y", 1.0)],
+        "file string, n int, b boolean, s string, d double",
+    )
+    assert order_columns(df, ["s", "missing", "file"]).columns == ["s", "file", "n", "b", "d"]
+    assert select_numeric(df).columns == ["n", "d"]
+    dups = {r["file"]: (r["rows"], r["duplicates"]) for r in count_row_duplicates(df, by=["file"]).collect()}
+    assert dups == {"f1": (4, 2), "f2": (1, 0)}

@@ -106,3 +106,20 @@ def test_scan_folder(spark):
         fh.write(b"PK not really")  # a deliberately corrupted workbook, made up for the test
     with pytest.raises(WorkbookError, match="broken.xlsx"):
         check_scanned(scan_workbooks(spark, folder))
+
+
+def test_manifest_scan_tags_periods_and_stops_on_missing_files(spark):
+    from stockroom.sources.workbooks import MissingWorkbookError, scan_manifest
+
+    folder = tempfile.mkdtemp(prefix="stockroom-wb-")
+    with open(os.path.join(folder, "a_gen26.xlsx"), "wb") as fh:
+        fh.write(sample())
+    with open(os.path.join(folder, "b_feb26.xlsx"), "wb") as fh:
+        fh.write(build('<row r="1"><c r="A1" t="inlineStr"><is><t>code</t></is></c></row>'))
+    manifest = spark.createDataFrame([("a_gen26.xlsx", "GENNAIO", 1)], "file_name string, period string, src_ord int")
+    rows = scan_manifest(spark, manifest, folder).collect()
+    assert {(r["period"], r["src_ord"]) for r in rows} == {("GENNAIO", 1)} and len(rows) == 4
+    listed = spark.createDataFrame([("a_gen26.xlsx", "GENNAIO"), ("c_apr26.xlsx", "APRILE")], "file_name string, period string")
+    with pytest.raises(MissingWorkbookError, match="c_apr26.xlsx"):
+        scan_manifest(spark, listed, folder)
+    assert scan_workbooks(spark, os.path.join(folder, "absent"), optional=True).count() == 0
