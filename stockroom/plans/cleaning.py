@@ -10,7 +10,7 @@ from stockroom.functions import clean_code, clean_label, clean_unit, period_ordi
 from stockroom.operators import cleaning as cleaning_ops
 from stockroom.operators.cleaning import CLEAN_COLUMNS, clean_stock, clean_values, dropped_rows, keep_first
 from stockroom.plans import common
-from stockroom.sources import output_dir, read_dataset, refresh_partitions, write_dataset
+from stockroom.sources import job_output_dir, read_dataset, refresh_partitions, write_dataset
 from stockroom.sources.sinks import staged
 from stockroom.sources.tables import CLEAN_STOCK
 
@@ -21,7 +21,7 @@ def clean_stock_table(spark: SparkSession, tables_dir: str, out_dir: str | None
     The table replaces the previous version at ``<out>/clean_stock`` and is returned as read
     back from there, so later steps start from the written files.
     """
-    path = output_dir(spark, "clean_stock", out_dir)
+    path = job_output_dir(spark, "clean_stock", tables_dir, out_dir)
     write_dataset(common.clean(spark, tables_dir), path)
     return read_dataset(spark, path, CLEAN_STOCK)
 
@@ -155,7 +155,7 @@ def refresh_clean_months(
     lines = common.lines(spark, tables_dir).join(files, "file_id")
     old = lines.filter(F.col("received_at") <= F.lit(cutoff)).drop("received_at")
     new = lines.filter(F.col("received_at") > F.lit(cutoff)).drop("received_at")
-    path = output_dir(spark, "clean_stock_refreshed", out_dir)
+    path = job_output_dir(spark, "clean_stock_refreshed", tables_dir, out_dir)
     write_dataset(clean_stock(old), path)
     refresh_clean_table(spark, new, path, out_dir)
     return read_dataset(spark, path, CLEAN_STOCK)

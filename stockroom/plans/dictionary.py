@@ -9,7 +9,7 @@ from stockroom import config
 from stockroom.operators import coverage, profile
 from stockroom.operators.relational import global_rank
 from stockroom.plans import common
-from stockroom.sources import output_dir, read_table, write_tables
+from stockroom.sources import job_output_dir, read_table, write_tables
 
 _COLS = config.STANDARD_COLUMNS
 
@@ -22,7 +22,7 @@ def data_dictionary(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Profile the clean table's seven columns with the column notes; write and return it."""
     notes = read_table(spark, tables_dir, "column_notes")
     dd = profile.data_dictionary(_clean(spark, tables_dir), "line_id", notes, _COLS)
-    path = output_dir(spark, "data_dictionary", out_dir)
+    path = job_output_dir(spark, "data_dictionary", tables_dir, out_dir)
     write_tables({"dictionary": dd}, path)
     return spark.read.parquet(f"{path}/dictionary")
 
@@ -32,7 +32,7 @@ def raw_lines_dictionary(spark: SparkSession, tables_dir: str, out_dir: str | No
     lines = common.lines(spark, tables_dir)
     notes = read_table(spark, tables_dir, "column_notes")
     dd = profile.data_dictionary(lines, "line_id", notes, lines.columns)
-    path = output_dir(spark, "raw_lines_dictionary", out_dir)
+    path = job_output_dir(spark, "raw_lines_dictionary", tables_dir, out_dir)
     write_tables({"dictionary": dd}, path)
     return spark.read.parquet(f"{path}/dictionary")
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockroom.operators import kpi
 from stockroom.operators.files import with_site
 from stockroom.plans import common
-from stockroom.sources import output_dir, write_tables
+from stockroom.sources import job_output_dir, write_tables
 from stockroom.sources.sinks import staged
 
 
@@ -96,7 +96,7 @@ def kpi_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     The line measures feed seven tables, so they are staged once as files and every table
     aggregates those instead of re-running cleaning and de-duplication.
     """
-    report = output_dir(spark, "kpi_report", out_dir)
+    report = job_output_dir(spark, "kpi_report", tables_dir, out_dir)
     with staged(_measures(spark, tables_dir), out_dir) as measures:
         write_tables(kpi_tables(measures), report)
     return spark.read.parquet(f"{report}/monthly")

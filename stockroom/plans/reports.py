@@ -13,7 +13,7 @@ from stockroom.plans import common
 from stockroom.plans.kpi import KPI_COLUMNS, kpi_tables
 from stockroom.plans.quality import null_counts, preview
 from stockroom.plans.sheets import integrated_rows
-from stockroom.sources import output_dir, read_dataset, read_table, write_csv, write_dataset, write_tables
+from stockroom.sources import job_output_dir, read_dataset, read_table, write_csv, write_dataset, write_tables
 from stockroom.sources.sinks import staged
 from stockroom.sources.tables import CLEAN_STOCK
 
@@ -61,7 +61,7 @@ def chart_series(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     comparison = sheets.compare_stages(
         sheets.file_stats(common.sheet_files(spark, tables_dir), common.sheet_rows(spark, tables_dir))
     )
-    path = output_dir(spark, "chart_series", out_dir)
+    path = job_output_dir(spark, "chart_series", tables_dir, out_dir)
     with staged(kpi.line_measures(common.clean_for_kpis(spark, tables_dir, KPI_COLUMNS)), out_dir) as measures:
         tables = kpi_tables(measures)
         points = chart_points(comparison, tables["monthly"], tables["over_understock"], tables["rotazione_classi"])
@@ -75,7 +75,7 @@ def full_report_run(spark: SparkSession, tables_dir: str, out_dir: str | None =
     Integration, the clean table and every report read from what the previous step wrote, so
     each step starts from files rather than from the whole lineage.
     """
-    root = output_dir(spark, "full_report", out_dir)
+    root = job_output_dir(spark, "full_report", tables_dir, out_dir)
     lines = common.lines(spark, tables_dir)
     notes = read_table(spark, tables_dir, "column_notes")
 

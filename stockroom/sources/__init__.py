@@ -1,6 +1,7 @@
 """Readers and writers: source tables, workbook scans and result sinks."""
 
 from stockroom.sources.sinks import (
+    job_output_dir,
     output_dir,
     read_dataset,
     refresh_partitions,
@@ -12,6 +13,7 @@ from stockroom.sources.tables import SCHEMAS, read_table, table_path, table_stre
 
 __all__ = [
     "SCHEMAS",
+    "job_output_dir",
     "output_dir",
     "read_dataset",
     "read_table",

@@ -42,6 +42,17 @@ def source_output_dir(spark: SparkSession, name: str, source: str, out_dir: str
     return output_dir(spark, f"{name}/source={digest}", out_dir)
 
 
+def job_output_dir(spark: SparkSession, name: str, tables_dir: str, out_dir: str | None = None) -> str:
+    """Folder for a job's published result.
+
+    ``out_dir/name`` when the caller names a folder; otherwise a folder per job and source
+    under the shared root, so runs over different table sets never replace each other's files.
+    """
+    if out_dir:
+        return output_dir(spark, name, out_dir)
+    return source_output_dir(spark, name, tables_dir)
+
+
 def scratch_dir(spark: SparkSession, out_dir: str | None = None) -> str:
     """A new, unique folder for intermediate results of one run."""
     return output_dir(spark, f"_scratch/{uuid.uuid4().hex}", out_dir)
