@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from stockroom.functions.text import _col, trim_ws
+from stockroom.functions.text import as_column, trim_ws
 
 # A decimal number: optional sign, digits with optional point and fraction or a point and
 # fraction, optional exponent; or infinity, spelled inf or infinity in any case.
@@ -20,18 +20,18 @@ def parse_number(trimmed: Column | str) -> Column:
     ``NaN``; decimal commas, units and placeholders such as ``n/d`` are rejected. Casting
     only matching text also keeps the cast off its slow failure path.
     """
-    t = _col(trimmed)
+    t = as_column(trimmed)
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
 def is_number(c: Column | str) -> Column:
     """True when the text, outer white space removed, is a number under the strict rule."""
-    return trim_ws(_col(c)).rlike(NUMBER_PATTERN)
+    return trim_ws(as_column(c)).rlike(NUMBER_PATTERN)
 
 
 def to_quantity(c: Column | str) -> Column:
     """Parse quantity text to double; anything that is not a number gives null."""
-    return parse_number(trim_ws(_col(c)))
+    return parse_number(trim_ws(as_column(c)))
 
 
 def as_number(df: DataFrame, name: str) -> Column:

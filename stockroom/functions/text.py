@@ -22,7 +22,7 @@ WHITESPACE = (
 TRIM_PATTERN = rf"^[{WHITESPACE}]+|[{WHITESPACE}]+$"
 
 
-def _col(c: Column | str) -> Column:
+def as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -36,14 +36,14 @@ def trim_ws(c: Column | str) -> Column:
     values cost two code-point lookups and no regular expression. Pass a column reference:
     the argument is read several times.
     """
-    c = _col(c)
+    c = as_column(c)
     edge = F.ascii(c).isin(_WHITESPACE_CODES) | F.ascii(F.right(c, F.lit(1))).isin(_WHITESPACE_CODES)
     return F.when(edge, F.btrim(c, F.lit(WHITESPACE_CHARS))).otherwise(c)
 
 
 def clean_label(c: Column | str) -> Column:
     """Upper-case and trim a label; null stays null."""
-    return F.upper(trim_ws(_col(c).cast("string")))
+    return F.upper(trim_ws(as_column(c).cast("string")))
 
 
 def clean_code(c: Column | str) -> Column:
@@ -52,13 +52,13 @@ def clean_code(c: Column | str) -> Column:
     Accented letters vanish (upper-casing keeps them non-ASCII) and punctuation-only codes
     become the empty text, which is kept as a value.
     """
-    stripped = F.regexp_replace(F.upper(_col(c).cast("string")), "[^A-Z0-9]", "")
+    stripped = F.regexp_replace(F.upper(as_column(c).cast("string")), "[^A-Z0-9]", "")
     return F.nullif(stripped, F.lit(config.MISSING_CODE))
 
 
 def standard_unit(label: Column | str) -> Column:
     """Standard unit from an upper-cased, trimmed unit label: unknown spellings and null become KG."""
-    u = _col(label)
+    u = as_column(label)
     return F.when(u.isNull() | u.isin(config.UNKNOWN_UNITS), F.lit(config.DEFAULT_UNIT)).otherwise(u)
 
 
@@ -70,7 +70,7 @@ def clean_unit(c: Column | str) -> Column:
 def period_ordinal(c: Column | str, domain: list[str] | None = None) -> Column:
     """1-based position of a month label in the reporting months, null when not reported."""
     months = domain or config.MONTHS
-    pos = F.array_position(F.array(*[F.lit(m) for m in months]), _col(c))
+    pos = F.array_position(F.array(*[F.lit(m) for m in months]), as_column(c))
     return F.when(pos > 0, pos.cast("int"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroom import config
+from stockroom.operators.profile import value_text
 
 HLL_LG_K = 14  # 2^14 registers: about 0.8% standard error, exact in its small-count modes
 
@@ -71,10 +72,8 @@ def month_coverage_by(clean: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def approx_cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, an HLL sketch estimate of its distinct non-null values (numbers as numbers)."""
-    from stockroom.operators.profile import _value_text
-
     sketches = [
-        F.hll_sketch_estimate(F.hll_sketch_agg(_value_text(df, c), HLL_LG_K)).alias(f"_c{i}") for i, c in enumerate(columns)
+        F.hll_sketch_estimate(F.hll_sketch_agg(value_text(df, c), HLL_LG_K)).alias(f"_c{i}") for i, c in enumerate(columns)
     ]
     rows = F.explode(
         F.array(

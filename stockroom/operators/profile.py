@@ -131,7 +131,7 @@ def profile_totals(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     )
 
 
-def _value_text(df: DataFrame, c: str) -> Column:
+def value_text(df: DataFrame, c: str) -> Column:
     """A value as text for distinct counting; -0.0 and 0.0 are one number."""
     t = df.schema[c].dataType
     col = F.col(c)
@@ -145,7 +145,7 @@ def value_frequencies(df: DataFrame, order: str, columns: Sequence[str] | None =
     cols = _columns(df, columns)
     cells = F.explode(
         F.array(
-            *[F.struct(F.lit(i).alias("position"), _value_text(df, c).alias("value")) for i, c in enumerate(cols, 1)]
+            *[F.struct(F.lit(i).alias("position"), value_text(df, c).alias("value")) for i, c in enumerate(cols, 1)]
         )
     )
     return (

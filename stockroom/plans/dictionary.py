@@ -107,23 +107,3 @@ def month_domain_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_column_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch estimates of distinct non-null values per clean column."""
     return coverage.approx_cardinality(_clean(spark, tables_dir), _COLS)
-
-
-def dictionary_tables(clean: DataFrame, notes: DataFrame) -> dict[str, DataFrame]:
-    return {"dictionary": profile.data_dictionary(clean, "line_id", notes, _COLS)}
-
-
-__all__ = [
-    "approx_column_cardinality",
-    "column_cardinality",
-    "column_examples",
-    "column_null_profile",
-    "column_ranges",
-    "column_types",
-    "data_dictionary",
-    "dictionary_tables",
-    "month_domain_values",
-    "raw_lines_dictionary",
-    "unit_top_values",
-    "unit_value_counts",
-]
