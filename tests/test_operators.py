@@ -211,3 +211,13 @@ def test_column_helpers(spark):
     assert select_numeric(df).columns == ["n", "d"]
     dups = {r["file"]: (r["rows"], r["duplicates"]) for r in count_row_duplicates(df, by=["file"]).collect()}
     assert dups == {"f1": (4, 2), "f2": (1, 0)}
+
+
+def test_command_line_runs_a_job(spark, out_dir, capsys):
+    from stockroom.__main__ import jobs, main
+    from tests.conftest import data_dir
+
+    names = set(jobs())
+    assert {"clean_stock_table", "kpi_report", "stream_clean_stock", "inventory_accuracy"} <= names
+    assert main(["month_coverage", data_dir("sf0.001"), "--out", out_dir]) == 0
+    assert capsys.readouterr().out.strip().splitlines()[-1] == "7"
