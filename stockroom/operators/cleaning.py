@@ -81,27 +81,25 @@ def clean_keys(lines: DataFrame) -> DataFrame:
 def dropped_rows(lines: DataFrame) -> DataFrame:
     """Every stock line that cleaning drops, with the ``line_id`` kept for its key.
 
-    The kept ``line_id`` per key comes from a partial aggregation; the join back to the lines
-    is many-to-one on the nullable key (null-safe equality), and a key holding a large share
-    of the lines is split across tasks by adaptive skew-join handling. Of the copies of a
-    kept line, all but one are dropped, so the result has as many rows as the lines minus
-    the clean table.
+    Copies of a line are first counted per ``line_id`` (a partial aggregation, so a line
+    delivered many times is reduced where it is read). The kept ``line_id`` per key comes from
+    those counts, and one many-to-one join on the nullable key (null-safe equality) gives each
+    line its kept line; a key holding a large share of the lines is split across tasks by
+    adaptive skew-join handling. A dropped line appears once per copy; of the kept line all
+    copies but one appear, so the result has as many rows as the lines minus the clean table.
     """
-    keyed = clean_keys(lines)
-    kept = keyed.groupBy(*config.KEY_COLUMNS).agg(F.min("line_id").alias("kept_line_id"))
+    copies = clean_keys(lines).groupBy("line_id", *config.KEY_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    kept = copies.groupBy(*config.KEY_COLUMNS).agg(F.min("line_id").alias("kept_line_id"))
     kept = kept.withColumnsRenamed({c: f"_k_{c}" for c in config.KEY_COLUMNS})
-    cond = [keyed[c].eqNullSafe(kept[f"_k_{c}"]) for c in config.KEY_COLUMNS]
-    joined = keyed.join(kept, cond, "inner").select("line_id", "kept_line_id", *config.KEY_COLUMNS)
-    others = joined.filter(F.col("line_id") != F.col("kept_line_id"))
-    repeats = (
-        joined.filter(F.col("line_id") == F.col("kept_line_id"))
-        .groupBy("line_id", "kept_line_id", *config.KEY_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .filter(F.col("copies") > 1)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(2), F.col("copies").cast("int"))))
+    cond = [copies[c].eqNullSafe(kept[f"_k_{c}"]) for c in config.KEY_COLUMNS]
+    extra = F.col("_copies") - F.when(F.col("line_id") == F.col("kept_line_id"), 1).otherwise(0)
+    return (
+        copies.join(kept, cond, "inner")
+        .withColumn("_extra", extra.cast("int"))
+        .filter(F.col("_extra") > 0)
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_extra"))))
         .select("line_id", "kept_line_id", *config.KEY_COLUMNS)
     )
-    return others.unionByName(repeats)
 
 
 def ignored_corrections(lines: DataFrame) -> DataFrame:

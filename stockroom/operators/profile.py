@@ -207,17 +207,20 @@ def data_dictionary(
     columns: Sequence[str] | None = None,
     top_column: str = "uom",
     domain_column: str = "mese_rif",
+    freq: DataFrame | None = None,
 ) -> DataFrame:
     """One row per column with type, cardinality, nulls, examples, range, top and domain values.
 
     ``notes`` (column_name, description, unit, rule) supplies the hand-written metadata; an
     unknown column gets ``''``. Top values are given for ``top_column`` and domain values for
-    ``domain_column`` when those are profiled; other rows have null there.
+    ``domain_column`` when those are profiled; other rows have null there. ``freq`` may pass
+    in ``value_frequencies`` already computed (for example staged as files), since four parts
+    of the dictionary read it.
     """
     cols = _columns(df, columns)
     types = profile_types(df, cols)
     totals = profile_totals(df, cols)
-    freq = value_frequencies(df, order, cols)
+    freq = freq if freq is not None else value_frequencies(df, order, cols)
     out = (
         types.join(totals.drop("column"), "position", "left")
         .join(profile_cardinality(freq), "position", "left")

@@ -10,6 +10,7 @@ from stockroom.operators import coverage, profile
 from stockroom.operators.relational import global_rank
 from stockroom.plans import common
 from stockroom.sources import job_output_dir, read_table, write_tables
+from stockroom.sources.sinks import staged
 
 _COLS = config.STANDARD_COLUMNS
 
@@ -18,12 +19,25 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return common.clean_for_kpis(spark, tables_dir)
 
 
+def _publish_dictionary(df: DataFrame, notes: DataFrame, columns: list[str], path: str, out_dir: str | None) -> None:
+    """Profile ``df`` and write the dictionary to ``path``.
+
+    The value frequencies feed four parts of the dictionary; they are staged once as files so
+    each part reads them instead of recomputing the unpivot and its aggregation.
+    """
+    with staged(profile.value_frequencies(df, "line_id", columns), out_dir) as freq:
+        write_tables({"dictionary": profile.data_dictionary(df, "line_id", notes, columns, freq=freq)}, path)
+
+
 def data_dictionary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Profile the clean table's seven columns with the column notes; write and return it."""
+    """Profile the clean table's seven columns with the column notes; write and return it.
+
+    The clean table is staged once, so de-duplication runs once for all parts of the profile.
+    """
     notes = read_table(spark, tables_dir, "column_notes")
-    dd = profile.data_dictionary(_clean(spark, tables_dir), "line_id", notes, _COLS)
     path = job_output_dir(spark, "data_dictionary", tables_dir, out_dir)
-    write_tables({"dictionary": dd}, path)
+    with staged(_clean(spark, tables_dir).select("line_id", *_COLS), out_dir) as clean:
+        _publish_dictionary(clean, notes, _COLS, path, out_dir)
     return spark.read.parquet(f"{path}/dictionary")
 
 
@@ -31,9 +45,8 @@ def raw_lines_dictionary(spark: SparkSession, tables_dir: str, out_dir: str | No
     """Profile all ten columns of the raw stock lines with the column notes; write and return it."""
     lines = common.lines(spark, tables_dir)
     notes = read_table(spark, tables_dir, "column_notes")
-    dd = profile.data_dictionary(lines, "line_id", notes, lines.columns)
     path = job_output_dir(spark, "raw_lines_dictionary", tables_dir, out_dir)
-    write_tables({"dictionary": dd}, path)
+    _publish_dictionary(lines, notes, lines.columns, path, out_dir)
     return spark.read.parquet(f"{path}/dictionary")
 
 

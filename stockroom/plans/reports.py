@@ -98,7 +98,9 @@ def full_report_run(spark: SparkSession, tables_dir: str, out_dir: str | None =
     )
     kclean = blank_code_as_null(clean)
     write_tables(kpi_tables(kpi.line_measures(kclean)), f"{root}/kpi")
-    write_tables({"dictionary": profile.data_dictionary(kclean, "line_id", notes, config.STANDARD_COLUMNS)}, f"{root}/dictionary")
+    with staged(profile.value_frequencies(kclean, "line_id", config.STANDARD_COLUMNS), out_dir) as freq:
+        dictionary = profile.data_dictionary(kclean, "line_id", notes, config.STANDARD_COLUMNS, freq=freq)
+        write_tables({"dictionary": dictionary}, f"{root}/dictionary")
     stats = sheets.file_stats(common.sheet_files(spark, tables_dir), common.sheet_rows(spark, tables_dir))
     write_tables({"comparison": sheets.compare_stages(stats)}, f"{root}/comparison")
 
