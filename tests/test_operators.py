@@ -221,3 +221,31 @@ def test_command_line_runs_a_job(spark, out_dir, capsys):
     assert {"clean_stock_table", "kpi_report", "stream_clean_stock", "inventory_accuracy"} <= names
     assert main(["month_coverage", data_dir("sf0.001"), "--out", out_dir]) == 0
     assert capsys.readouterr().out.strip().splitlines()[-1] == "7"
+
+
+def test_conform_stops_on_rows_that_do_not_fit_their_headers(spark, tmp_path):
+    import pytest
+
+    from stockroom.plans.sheets import UnreadableSheetError, conformed_rows
+
+    f = spark.createDataFrame(
+        [
+            (1, "S", "prepared", "ok.xlsx", "GENNAIO", ["Codice", "UM", "Giacenza"], None),
+            (2, "S", "prepared", "short.xlsx", "FEBBRAIO", ["Codice", "UM", "Giacenza"], None),
+            (3, "S", "original", "raw.xlsx", "FEBBRAIO", ["Codice"], None),
+        ],
+        FILES,
+    )
+    r = spark.createDataFrame(
+        [(1, 1, ["A", "kg", "3"]), (2, 1, ["B", "kg"]), (3, 1, ["C", "x", "y"])],
+        "file_id long, row_no int, cells array<string>",
+    )
+    tables = str(tmp_path)
+    f.write.parquet(f"{tables}/stock_files.parquet")
+    r.write.parquet(f"{tables}/sheet_rows.parquet")
+    with pytest.raises(UnreadableSheetError, match="short.xlsx") as err:
+        conformed_rows(spark, tables)
+    assert "raw.xlsx" not in str(err.value)
+    r.filter("file_id <> 2").write.mode("overwrite").parquet(f"{tables}/sheet_rows.parquet")
+    rows = conformed_rows(spark, tables).collect()
+    assert [(x["code"], x["uom"], x["stock"], x["real"], x["mese_rif"]) for x in rows] == [("A", "kg", "3", None, "GENNAIO")]
