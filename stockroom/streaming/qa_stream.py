@@ -53,10 +53,11 @@ def stream_qa_metrics(
     )
     run_until_caught_up(keys, "stream_qa_keys", f"{root}/_checkpoint_keys", _overwrite(f"{root}/keys"), "complete")
     t = spark.read.parquet(f"{root}/totals")
-    k = spark.read.parquet(f"{root}/keys")
-    wide = t.crossJoin(k).select(
+    # One number: the count of distinct raw keys.
+    distinct_keys = spark.read.parquet(f"{root}/keys").first()["keys"]
+    wide = t.select(
         F.col("rows").cast("bigint").alias("rows"),
-        (F.col("rows") - F.col("keys")).cast("bigint").alias("dups"),
+        (F.col("rows") - F.lit(distinct_keys)).cast("bigint").alias("dups"),
         *[F.col(c).cast("bigint").alias(c) for c in METRICS[2:]],
     )
     return wide.unpivot([], METRICS, "metric", "value")
