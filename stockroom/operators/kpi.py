@@ -19,18 +19,19 @@ from stockroom import config
 from stockroom.functions import clean_label, guarded_ratio, percent, period_ordinal
 
 
-def line_measures(clean: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def line_measures(clean: DataFrame, keep: Sequence[str] = (), order: str | None = "line_id") -> DataFrame:
     """Per clean line of the reporting months: month, ordinal, ``stock_avg`` and ``consumo``.
 
     ``stock_avg = (stock + real) / 2`` and ``consumo = outgoing``. Lines whose normalized
-    month is null or not a reporting month are dropped.
+    month is null or not a reporting month are dropped. ``order`` names the line's identifying
+    column to carry along (none for tables without one).
     """
     month = clean_label(F.col("mese_rif"))
     return (
         clean.withColumn("_month", month)
         .filter(F.col("_month").isin(config.MONTHS))
         .select(
-            "line_id",
+            *([order] if order else []),
             *keep,
             "code",
             F.col("_month").alias("mese_rif"),

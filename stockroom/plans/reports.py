@@ -12,10 +12,10 @@ from stockroom.operators.cleaning import blank_code_as_null, clean_stock
 from stockroom.plans import common
 from stockroom.plans.kpi import KPI_COLUMNS, kpi_tables
 from stockroom.plans.quality import null_counts, preview
-from stockroom.plans.sheets import integrated_rows
+from stockroom.plans.sheets import clean_integrated, integrated_rows
 from stockroom.sources import job_output_dir, read_dataset, read_table, write_csv, write_dataset, write_tables
 from stockroom.sources.sinks import staged
-from stockroom.sources.tables import CLEAN_STOCK
+from stockroom.sources.tables import CLEAN_STOCK, INTEGRATED_CLEAN_ORDERED
 
 CHART_SCHEMA = "chart string, series string, x string, x_ord int, y double"
 
@@ -69,37 +69,53 @@ def chart_series(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return spark.read.parquet(path)
 
 
-def full_report_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def full_report_run(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, sources: str = "all"
+) -> DataFrame:
     """Run the reporting chain in order and return one row per published table with its rows.
 
-    Integration, the clean table and every report read from what the previous step wrote, so
-    each step starts from files rather than from the whole lineage.
+    Integration stacks the exported lines and the conformed prepared sheets; cleaning keeps the
+    first row per key by arrival (``sources="all"``, the default) or cleans the exported lines
+    only (``sources="exports"``, the standard clean table). The quality report, KPIs and data
+    dictionary run on that clean table, then the pre/post comparison on the sheets. Each step
+    reads what the previous step wrote, so no step re-runs the whole lineage.
     """
-    root = job_output_dir(spark, "full_report", tables_dir, out_dir)
-    lines = common.lines(spark, tables_dir)
+    if sources not in ("all", "exports"):
+        raise ValueError("sources must be 'all' or 'exports'")
+    root = job_output_dir(spark, f"full_report_{sources}", tables_dir, out_dir)
     notes = read_table(spark, tables_dir, "column_notes")
 
     integrated_path = f"{root}/integrated_raw"
     integrated_rows(spark, tables_dir).write.mode("overwrite").parquet(integrated_path)
+    integrated = spark.read.parquet(integrated_path)
 
     clean_path = f"{root}/clean_stock"
-    write_dataset(clean_stock(lines), clean_path)
-    clean = read_dataset(spark, clean_path, CLEAN_STOCK)
-
-    summary = quality.qa_summary(quality.qa_counts(lines), quality.qa_counts(clean))
+    if sources == "all":
+        raw = integrated
+        write_dataset(clean_integrated(integrated, keep_arrival=True), clean_path)
+        clean = read_dataset(spark, clean_path, INTEGRATED_CLEAN_ORDERED)
+        order = "arrival"
+    else:
+        raw = common.lines(spark, tables_dir)
+        write_dataset(clean_stock(raw), clean_path)
+        clean = read_dataset(spark, clean_path, CLEAN_STOCK)
+        order = "line_id"
+
+    summary = quality.qa_summary(quality.qa_counts(raw), quality.qa_counts(clean))
     write_csv(summary, f"{root}/quality/qa_summary_csv")
     write_tables(
         {
             "month_coverage": coverage.month_coverage(clean),
             "null_counts": null_counts(clean),
-            "preview": preview(clean),
+            "preview": preview(clean, order=order),
         },
         f"{root}/quality",
     )
     kclean = blank_code_as_null(clean)
-    write_tables(kpi_tables(kpi.line_measures(kclean)), f"{root}/kpi")
-    with staged(profile.value_frequencies(kclean, "line_id", config.STANDARD_COLUMNS), out_dir) as freq:
-        dictionary = profile.data_dictionary(kclean, "line_id", notes, config.STANDARD_COLUMNS, freq=freq)
+    measure_order = "line_id" if order == "line_id" else None
+    write_tables(kpi_tables(kpi.line_measures(kclean, order=measure_order)), f"{root}/kpi")
+    with staged(profile.value_frequencies(kclean, order, config.STANDARD_COLUMNS), out_dir) as freq:
+        dictionary = profile.data_dictionary(kclean, order, notes, config.STANDARD_COLUMNS, freq=freq)
         write_tables({"dictionary": dictionary}, f"{root}/dictionary")
     stats = sheets.file_stats(common.sheet_files(spark, tables_dir), common.sheet_rows(spark, tables_dir))
     write_tables({"comparison": sheets.compare_stages(stats)}, f"{root}/comparison")

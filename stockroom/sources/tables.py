@@ -85,6 +85,20 @@ INTEGRATED_CLEAN = _schema(
     ("mese_rif", StringType()),
 )
 
+# The same with each row's arrival order, (received_at, file_id, row_no), as a struct.
+INTEGRATED_CLEAN_ORDERED = StructType(
+    [f for f in INTEGRATED_CLEAN.fields if f.name != "mese_rif"]
+    + [
+        StructField(
+            "arrival",
+            StructType(
+                [StructField("received_at", TimestampType()), StructField("file_id", LongType()), StructField("row_no", IntegerType())]
+            ),
+        ),
+        StructField("mese_rif", StringType()),
+    ]
+)
+
 SCHEMAS = {
     "stock_files": STOCK_FILES,
     "stock_lines": STOCK_LINES,

@@ -249,3 +249,18 @@ def test_conform_stops_on_rows_that_do_not_fit_their_headers(spark, tmp_path):
     r.filter("file_id <> 2").write.mode("overwrite").parquet(f"{tables}/sheet_rows.parquet")
     rows = conformed_rows(spark, tables).collect()
     assert [(x["code"], x["uom"], x["stock"], x["real"], x["mese_rif"]) for x in rows] == [("A", "kg", "3", None, "GENNAIO")]
+
+
+def test_full_run_over_both_sources(spark, out_dir):
+    from stockroom.plans import reports, sheets
+    from tests.conftest import data_dir
+
+    steps = {r["table"]: r for r in reports.full_report_run(spark, data_dir("sf0.001"), out_dir).collect()}
+    clean = sheets.clean_integrated_stock(spark, data_dir("sf0.001"), out_dir=out_dir)
+    integrated = sheets.integrate_stock_sources(spark, data_dir("sf0.001"), out_dir=out_dir)
+    assert steps["clean_stock"]["rows"] == clean.count()
+    assert steps["integrated_raw"]["rows"] == integrated.count()
+    assert steps["qa_summary"]["rows"] == 8 and steps["month_coverage"]["rows"] == 7
+    assert steps["preview"]["rows"] == 15 and steps["dictionary"]["rows"] == 7
+    exports = {r["table"]: r["rows"] for r in reports.full_report_run(spark, data_dir("sf0.001"), out_dir, sources="exports").collect()}
+    assert exports["clean_stock"] == spark.read.parquet(f"{out_dir}/full_report_exports/clean_stock").count()
