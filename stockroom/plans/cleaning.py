@@ -152,9 +152,11 @@ def refresh_clean_months(
     """
     files = common.files(spark, tables_dir).select("file_id", "received_at")
     cutoff = cutoff if cutoff is not None else received_midpoint(files)
-    lines = common.lines(spark, tables_dir).join(files, "file_id")
-    old = lines.filter(F.col("received_at") <= F.lit(cutoff)).drop("received_at")
-    new = lines.filter(F.col("received_at") > F.lit(cutoff)).drop("received_at")
+    lines = common.lines(spark, tables_dir).join(files, "file_id", "left")
+    # Lines of files without a known arrival time belong to the existing table.
+    is_new = F.coalesce(F.col("received_at") > F.lit(cutoff), F.lit(False))
+    old = lines.filter(~is_new).drop("received_at")
+    new = lines.filter(is_new).drop("received_at")
     path = job_output_dir(spark, "clean_stock_refreshed", tables_dir, out_dir)
     write_dataset(clean_stock(old), path)
     refresh_clean_table(spark, new, path, out_dir)
