@@ -378,7 +378,7 @@ INTEGRATE_STOCK_SOURCES = f"WITH {_CONFORMED}, {_INTEGRATED} SELECT * REPLACE ({
 CLEAN_INTEGRATED_STOCK = f"""
 WITH {_CONFORMED}, {_INTEGRATED}
 SELECT source, file_id, row_no, code, description, uom, stock, real, outgoing, mese_rif FROM (
-  SELECT *, row_number() OVER (PARTITION BY code, description, mese_rif ORDER BY received_at, file_id, row_no) AS rn FROM (
+  SELECT *, row_number() OVER (PARTITION BY code, description, mese_rif ORDER BY received_at NULLS FIRST, file_id, row_no) AS rn FROM (
     SELECT source, file_id, row_no, {code('code')} AS code, description, {unit('uom')} AS uom,
            {qty('stock')} AS stock, {qty('real')} AS real, {qty('outgoing')} AS outgoing, mese_rif, received_at
     FROM integrated))
