@@ -128,3 +128,22 @@ def ignored_corrections(lines: DataFrame) -> DataFrame:
             *config.QUANTITIES, *[f"kept_{q}" for q in config.QUANTITIES],
         )
     )
+
+
+def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep, per key (nulls equal), the row that is largest by ``order`` (nulls count as smallest)."""
+    payload = [c for c in df.columns if c not in keys and c not in order]
+    winner = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in payload])).alias("_last")
+    return df.groupBy(*keys).agg(winner).select(*keys, "_last.*").select(*df.columns)
+
+
+def latest_clean_stock(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The clean stock table keeping, per key, the line of the latest-received file.
+
+    Where first-wins cleaning keeps the earliest delivery of an item-month, this keeps the
+    most recent one (ties by the larger ``line_id``), so revised exports replace the lines they
+    correct. Arrival times come from ``stock_files``, which meets the lines on ``file_id``.
+    """
+    arrivals = files.select("file_id", "received_at")
+    cleaned = clean_values(lines.select(*CLEAN_COLUMNS)).join(arrivals, "file_id", "left")
+    return keep_last(cleaned, config.KEY_COLUMNS, ["received_at", "line_id"]).select(*CLEAN_COLUMNS)

@@ -166,3 +166,8 @@ def refresh_clean_months(
 def ignored_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Later deliveries of an item-month whose different quantities first-wins cleaning ignores."""
     return cleaning_ops.ignored_corrections(common.lines(spark, tables_dir))
+
+
+def latest_wins_clean_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean stock table with the last-received delivery of each item-month kept."""
+    return cleaning_ops.latest_clean_stock(common.lines(spark, tables_dir), common.files(spark, tables_dir))

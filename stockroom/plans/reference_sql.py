@@ -554,6 +554,17 @@ WHERE line_id <> kept_line_id AND file_id <> kept_file_id
   AND (stock <> kept_stock OR real <> kept_real OR outgoing <> kept_outgoing)
 """
 
+LATEST_WINS_CLEAN_STOCK = f"""
+SELECT line_id, file_id, code, description, uom, stock, real, outgoing, mese_rif FROM (
+  SELECT *, row_number() OVER (PARTITION BY code, description, mese_rif
+                               ORDER BY received_at DESC NULLS LAST, line_id DESC) AS rn FROM (
+    SELECT l.line_id, l.file_id, {code('l.code')} AS code, l.description, {unit('l.uom')} AS uom,
+           {qty('l.stock')} AS stock, {qty('l.real')} AS real, {qty('l.outgoing')} AS outgoing, l.mese_rif,
+           f.received_at
+    FROM stock_lines l LEFT JOIN stock_files f USING (file_id)))
+WHERE rn = 1
+"""
+
 STREAM_QA_METRICS = f"""
 WITH b AS ({_qa_counts('stock_lines', 'code, description, mese_rif')})
 {_long('b', 'value')}
@@ -620,6 +631,7 @@ REFERENCE_SQL = {
     "sheet_layouts": SHEET_LAYOUTS,
     "inventory_accuracy": INVENTORY_ACCURACY,
     "ignored_corrections": IGNORED_CORRECTIONS,
+    "latest_wins_clean_stock": LATEST_WINS_CLEAN_STOCK,
     "stream_clean_stock": STREAM_CLEAN_STOCK,
     "stream_qa_metrics": STREAM_QA_METRICS,
     "stream_monthly_turnover": STREAM_MONTHLY_TURNOVER,
