@@ -141,12 +141,12 @@ class Scorer:
         return np.maximum.reduceat(scores, np.cumsum(counts) - counts)
 
 
-def train(texts: list[str | None], labels: list[int], hidden: int = 8, rounds: int = 4, epochs: int = 4, seed: int = 7) -> Model:
+def train(texts: list[str | None], labels: list[int], hidden: int = 8, rounds: int = 4, steps: int = 150, seed: int = 7) -> Model:
     """Fit the network to labelled texts.
 
     Evidence for a training text comes from the other half of the texts, so the network never sees a text's own label in
     its inputs. A toxic text need only be toxic somewhere: each round trains on the window that scores highest so far in
-    every text, and on one more from each of the others.
+    every text, and on as many other windows of texts that are not toxic, in ``steps`` random batches.
     """
     rng = np.random.default_rng(seed)
     target = np.array(labels, np.int64)
@@ -175,12 +175,12 @@ def train(texts: list[str | None], labels: list[int], hidden: int = 8, rounds: i
         top = order[np.r_[True, owners[order][1:] != owners[order][:-1]]]
         clean = np.flatnonzero(target[owners] == 0)
         chosen = np.concatenate([top, rng.choice(clean, min(len(top), len(clean)), replace=False)])
-        for _ in range(epochs):
-            for batch in np.array_split(rng.permutation(chosen), -(-len(chosen) // 256)):
-                _, gradient = recurrent.loss_and_gradient(
-                    table[windows[batch].T], target[owners[batch]].astype(np.float32), weights
-                )
-                adam.apply(weights, gradient)
+        for _ in range(steps):
+            batch = rng.choice(chosen, min(128, len(chosen)), replace=False)
+            _, gradient = recurrent.loss_and_gradient(
+                table[windows[batch].T], target[owners[batch]].astype(np.float32), weights
+            )
+            adam.apply(weights, gradient)
         projected = recurrent.project(table, weights)
         scores = np.concatenate(
             [recurrent.logits(projected, windows[i : i + 2048], weights) for i in range(0, len(windows), 2048)]
