@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm.common import in_chunks, read
+from stockroom.llm.common import ascii_words, in_chunks, read
 
 TIERS = (512, 1024, 2048, 4096)
 END_OF_DOCUMENT = 2
@@ -31,35 +31,47 @@ class TokenBytes(dict):
 
     CLOSING = b".,;:!?#$%&*|"
 
-    def __init__(self, tokenizer_file: str, limit: int = 400_000):
+    def __init__(self, tokenizer_file: str, limit: int = 300_000):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.limit = limit
 
+    def _stem(self, word: bytes) -> bytes:
+        """The word without closing punctuation, if that follows a letter or digit: other marks would join it."""
+        stem = word.rstrip(self.CLOSING)
+        if stem == word or stem[-1:].isalnum() or stem.decode("utf-8")[-1:].isalpha():
+            return stem
+        return word
+
     def _encode_new(self, parts: set[bytes]) -> None:
-        new = [part for part in parts if part not in self]
-        encoded = self.tokenizer.encode_batch_fast([part.decode("utf-8") for part in new], add_special_tokens=False)
-        for part, encoding in zip(new, encoded):
-            self[part] = array("I", encoding.ids).tobytes()
+        model = self.tokenizer.model
+        for part in parts:
+            if part not in self:
+                # The tokenizer's own last step suffices for plain words and takes half the time.
+                if part.isalpha():
+                    ids = [token.id for token in model.tokenize(part.decode("ascii"))]
+                else:
+                    ids = self.tokenizer.encode(part.decode("utf-8"), add_special_tokens=False).ids
+                self[part] = array("I", ids).tobytes()
 
     def learn(self, words: set[bytes]) -> None:
+        """Encode the lower-case ``words`` that are not known yet."""
         if len(self) > self.limit:
             for word in list(islice(self, self.limit // 2, None)):
                 del self[word]
         new = [word for word in words if word not in self]
-        split = []
-        for word in new:
-            lowered = word.lower()
-            stem = lowered.rstrip(self.CLOSING)
-            split.append((stem, lowered[len(stem) :]))
-        self._encode_new({part for parts in split for part in parts})
-        for word, (stem, closing) in zip(new, split):
-            self[word] = self[stem] + self[closing]
+        stems = [self._stem(word) for word in new]
+        closings = [word[len(stem) :] for word, stem in zip(new, stems)]
+        self._encode_new({*stems, *closings})
+        for word, stem, closing in zip(new, stems, closings):
+            if closing:
+                self[word] = self[stem] + self[closing]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [text.encode("utf-8", "replace").split() if text else [] for text in texts]
+        split = [ascii_words(text) for text in texts]
         self.learn(set(chain.from_iterable(split)))
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
