@@ -146,10 +146,13 @@ def train(texts: list[str | None], labels: list[int], hidden: int = 8, rounds: i
 
     Evidence for a training text comes from the other half of the texts, so the network never sees a text's own label in
     its inputs. A toxic text need only be toxic somewhere: each round trains on the window that scores highest so far in
-    every text, and on as many other windows of texts that are not toxic, in ``steps`` random batches.
+    every text, and on as many other windows of texts that are not toxic, in ``steps`` random batches. Empty texts that are
+    not toxic are added, so that what fills a short text's window counts for nothing.
     """
     rng = np.random.default_rng(seed)
-    target = np.array(labels, np.int64)
+    empty = len(texts) // 20 + 1
+    texts = [*texts, *[""] * empty]
+    target = np.array([*labels, *[0] * empty], np.int64)
     split = [ascii_words(text) for text in texts]
     distinct = [set(words) for words in split]
     half = rng.permutation(len(texts)) % 2
