@@ -15,6 +15,9 @@ TEXT_COLUMNS = ["code", "description", "uom", "mese_rif"]
 STANDARD_COLUMNS = ["code", "description", "uom", "stock", "real", "outgoing", "mese_rif"]
 SHEET_TARGETS = ["code", "description", "uom", "stock", "real", "outgoing"]
 
+# Calendar months of the reporting months, in their order.
+CALENDAR_MONTHS = [1, 2, 4, 5, 6, 7, 8]
+
 # Header aliases per standard column, in priority order (exact pass first, then substrings).
 HEADER_ALIASES = {
     "code": ["code", "codice", "item_code"],

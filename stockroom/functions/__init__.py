@@ -4,10 +4,7 @@ from stockroom.functions.numbers import (
     NUMBER_PATTERN,
     as_number,
     clamp_and_fill,
-    clamp_at_zero,
-    fill_zero,
     guarded_ratio,
-    is_number,
     parse_number,
     parsed_columns,
     percent,
@@ -33,14 +30,11 @@ __all__ = [
     "WHITESPACE_CHARS",
     "as_number",
     "clamp_and_fill",
-    "clamp_at_zero",
     "clean_code",
     "clean_label",
     "clean_unit",
     "standard_unit",
-    "fill_zero",
     "guarded_ratio",
-    "is_number",
     "parse_number",
     "parsed_columns",
     "join_values",

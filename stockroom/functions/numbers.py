@@ -24,11 +24,6 @@ def parse_number(trimmed: Column | str) -> Column:
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
-def is_number(c: Column | str) -> Column:
-    """True when the text, outer white space removed, is a number under the strict rule."""
-    return trim_ws(as_column(c)).rlike(NUMBER_PATTERN)
-
-
 def to_quantity(c: Column | str) -> Column:
     """Parse quantity text to double; anything that is not a number gives null."""
     return parse_number(trim_ws(as_column(c)))
@@ -57,21 +52,11 @@ def parsed_columns(df: DataFrame, names: list[str], prefix: str = "_num_") -> Da
     return staged.withColumns(parsed).drop(*[f"_trim_{n}" for n in texts])
 
 
-def clamp_at_zero(c: Column) -> Column:
-    """Negative values become 0; null stays null (``greatest`` would turn null into 0)."""
-    return F.when(c < 0, F.lit(0.0)).otherwise(c)
-
-
 def clamp_and_fill(c: Column) -> Column:
     """Negatives and nulls become 0 in one step (``greatest`` skips nulls)."""
     return F.greatest(c, F.lit(0.0))
 
 
-def fill_zero(c: Column) -> Column:
-    """Missing numbers become 0."""
-    return F.coalesce(c, F.lit(0.0))
-
-
 def guarded_ratio(n: Column, d: Column, otherwise: Column | float | None = 0.0) -> Column:
     """``n / d`` when ``d > 0``, else ``otherwise`` (a null or negative divisor never divides)."""
     other = otherwise if isinstance(otherwise, Column) else F.lit(otherwise).cast("double")
@@ -81,7 +66,7 @@ def guarded_ratio(n: Column, d: Column, otherwise: Column | float | None = 0.0)
 def percent(part: Column, total: Column) -> Column:
     """Share of ``total`` in percent, rounded half to even at two decimals.
 
-    Computed as ``part / total * 100``, then scaled by 100, rounded to the nearest even
-    integer and unscaled, so 0.125 gives 0.12. Null when ``total`` is 0.
+    The whole product is divided once, so a share that lies half-way stays there: 23 of 160 is
+    14.375 and gives 14.38. Null when ``total`` is 0.
     """
-    return F.rint(F.try_divide(part, total) * 100.0 * 100.0) / 100.0
+    return F.rint(F.try_divide(part * 10000.0, total)) / 100.0

@@ -15,16 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroom import config
-from stockroom.functions import clamp_and_fill, clean_code, clean_label, parsed_columns, standard_unit, to_quantity
+from stockroom.functions import clamp_and_fill, clean_code, clean_label, parsed_columns, standard_unit
 
 CLEAN_COLUMNS = ["line_id", "file_id", "code", "description", "uom", "stock", "real", "outgoing", "mese_rif"]
 
 
-def clean_quantity(c: Column) -> Column:
-    """Parse, then negatives and missing numbers become 0."""
-    return clamp_and_fill(to_quantity(c))
-
-
 def clean_values(df: DataFrame) -> DataFrame:
     """Normalize code and unit and clean the three quantities; other columns pass unchanged.
 
@@ -102,12 +97,12 @@ def dropped_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-def ignored_corrections(lines: DataFrame) -> DataFrame:
+def ignored_corrections(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Lines that lose de-duplication to a line of another file although their quantities differ.
 
     These are the corrections of revised or repeated deliveries that first-wins cleaning ignores:
-    per clean key the kept line comes first, and every later line from a different file whose
-    cleaned stock, real or outgoing differs from the kept line's is listed next to it.
+    per clean key the kept line comes first, and every later line from another file of the same
+    site whose cleaned stock, real or outgoing differs from the kept line's is listed once next to it.
     """
     cleaned = clean_values(lines.select(*CLEAN_COLUMNS))
     kept = keep_first(cleaned.drop("uom"), config.KEY_COLUMNS, ["line_id"]).select(
@@ -120,9 +115,15 @@ def ignored_corrections(lines: DataFrame) -> DataFrame:
     differs = F.lit(False)
     for q in config.QUANTITIES:
         differs = differs | (F.col(q) != F.col(f"kept_{q}"))
+    site = files.select("file_id", "site")
+    kept_site = site.select(F.col("file_id").alias("kept_file_id"), F.col("site").alias("_kept_site"))
     return (
         cleaned.join(kept, cond, "inner")
         .filter((F.col("line_id") != F.col("kept_line_id")) & (F.col("file_id") != F.col("kept_file_id")) & differs)
+        .dropDuplicates(["line_id"])
+        .join(site, "file_id")
+        .join(kept_site, "kept_file_id")
+        .filter(F.col("site") == F.col("_kept_site"))
         .select(
             "line_id", "file_id", "kept_line_id", "kept_file_id", *config.KEY_COLUMNS,
             *config.QUANTITIES, *[f"kept_{q}" for q in config.QUANTITIES],

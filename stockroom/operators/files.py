@@ -6,7 +6,7 @@ so every join here is between file-level tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom import config
@@ -88,3 +88,21 @@ def with_site(df: DataFrame, files: DataFrame) -> DataFrame:
     the broadcast threshold and shuffles otherwise.
     """
     return df.join(files.select("file_id", "site"), "file_id", "left")
+
+
+def delivery_delays(files: DataFrame, years: DataFrame) -> DataFrame:
+    """Days from the end of a reference month to the first arrival of its file, per site, ranked by lateness.
+
+    Exports and prepared sheets count alike, so a later revision changes nothing. Files without a known year or a
+    reporting month are left out. Rank 1 is the latest site of a month.
+    """
+    month = clean_label(F.col("period"))
+    calendar = F.element_at(F.array(*[F.lit(m) for m in config.CALENDAR_MONTHS]), period_ordinal(month).cast("int"))
+    sent = files.filter(F.col("stage").isin(config.EXPORT, config.PREPARED) & month.isin(config.MONTHS))
+    dated = sent.join(years.filter(F.col("ref_year").isNotNull()), "file_id").withColumn("month", month)
+    first = dated.groupBy("site", "ref_year", "month").agg(
+        F.min("received_at").alias("received_at"), F.max(F.last_day(F.make_date("ref_year", calendar, F.lit(1)))).alias("_end")
+    )
+    delay = first.withColumn("days_late", F.date_diff(F.to_date("received_at"), "_end").cast("int"))
+    order = Window.partitionBy("ref_year", "month").orderBy(F.desc("days_late"))
+    return delay.withColumn("late_rank", F.rank().over(order).cast("long")).drop("_end")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom import config
@@ -187,3 +187,25 @@ def inventory_accuracy(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             percent(F.col("matched"), F.col("lines")).alias("accuracy_pct"),
         )
     )
+
+
+def unit_mix(measures: DataFrame) -> DataFrame:
+    """Lines, consumption and average stock per item and unit, with each unit's share of the item.
+
+    Lines are summed per item and unit before anything is compared across an item's few units.
+    """
+    sums = measures.groupBy("code", "uom").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("consumo").alias("consumo"), F.sum("stock_avg").alias("giacenza")
+    )
+    item = Window.partitionBy("code")
+
+    def share(column: str) -> Column:
+        total = F.sum(column).over(item)
+        return F.when(total != 0, 100 * F.col(column) / total)
+
+    shares = sums.withColumns(
+        {"consumo_pct": share("consumo"), "giacenza_pct": share("giacenza"), "units": F.count(F.lit(1)).over(item)}
+    )
+    return shares.withColumn("mixed", F.col("units") > 1).select(
+        "code", "uom", "lines", "consumo", "consumo_pct", "giacenza", "giacenza_pct", "units", "mixed"
+    )

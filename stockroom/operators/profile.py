@@ -35,7 +35,7 @@ from pyspark.sql.types import (
 )
 
 from stockroom import config
-from stockroom.functions import join_values
+from stockroom.functions import join_values, percent
 
 DICTIONARY_COLUMNS = [
     "position",
@@ -122,7 +122,7 @@ def profile_totals(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
                 (F.col(f"_max{i}") if ranged else F.lit(None).cast("double")).alias("max"),
             )
         )
-    share = F.rint(F.try_divide(F.col("null_n"), F.col("_rows")) * 100.0 * 100.0) / 100.0
+    share = percent(F.col("null_n"), F.col("_rows"))
     return (
         totals.select("_rows", F.explode(F.array(*per_column)).alias("_c"))
         .select("_rows", "_c.*")

@@ -7,19 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockroom.sources.sinks import scratch_dir
+
 
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Number all rows 1, 2, 3, ... in ``order`` without moving them to one task.
 
     Rows are range-partitioned and sorted by ``order``, numbered within their partition, and
-    shifted by the number of rows in all earlier partitions. Only the per-partition counts (one
-    row per partition) are gathered for the offsets. Ties get distinct consecutive numbers.
+    shifted by the number of rows in all earlier partitions. The numbered partitions are written
+    once and read for both the counts and the rows: partition bounds are sampled, so two runs of
+    the same plan may cut the rows at different places. Only the counts, one row per partition,
+    are gathered for the offsets. Ties get distinct consecutive numbers.
     """
     parts = df.sparkSession.sparkContext.defaultParallelism
     sorted_df = df.repartitionByRange(parts, *order).sortWithinPartitions(*order).withColumn(
         "_part", F.spark_partition_id()
     )
-    local = sorted_df.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    numbered = sorted_df.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    path = scratch_dir(df.sparkSession)
+    numbered.write.parquet(path)
+    local = df.sparkSession.read.schema(numbered.schema).parquet(path)
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -29,27 +36,3 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
         .withColumn(name, (F.col("_local") + F.col("_offset")).cast("int"))
         .drop("_part", "_local", "_offset")
     )
-
-
-def order_columns(df: DataFrame, preferred: Sequence[str]) -> DataFrame:
-    """Put the preferred columns that exist first, then the others in their own order."""
-    first = [c for c in preferred if c in df.columns]
-    return df.select(*first, *[c for c in df.columns if c not in first])
-
-
-def select_numeric(df: DataFrame) -> DataFrame:
-    """Keep the numeric-typed columns (booleans are not numeric)."""
-    from pyspark.sql.types import NumericType
-
-    return df.select(*[f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)])
-
-
-def count_row_duplicates(df: DataFrame, by: Sequence[str] = (), ignore: Sequence[str] = ()) -> DataFrame:
-    """Rows equal (nulls equal) to an earlier row over all columns but ``by`` and ``ignore``, per ``by``.
-
-    Grouping on all data columns has a partial step, so a value repeated many times is reduced
-    where it is read.
-    """
-    data = [c for c in df.columns if c not in by and c not in ignore]
-    per_row = df.groupBy(*by, *data).agg(F.count(F.lit(1)).alias("_n"))
-    return per_row.groupBy(*by).agg(F.sum(F.col("_n") - 1).alias("duplicates"), F.sum("_n").alias("rows"))

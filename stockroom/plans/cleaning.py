@@ -11,7 +11,7 @@ from stockroom.operators import cleaning as cleaning_ops
 from stockroom.operators.cleaning import CLEAN_COLUMNS, clean_stock, clean_values, dropped_rows, keep_first
 from stockroom.plans import common
 from stockroom.sources import job_output_dir, read_dataset, refresh_partitions, write_dataset
-from stockroom.sources.sinks import staged
+from stockroom.sources.sinks import append_dataset, staged
 from stockroom.sources.tables import CLEAN_STOCK
 
 
@@ -88,10 +88,10 @@ def code_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def month_label_filter(labels: list) -> F.Column:
-    """True for rows whose month label is one of ``labels`` (null included), false otherwise."""
-    named = [m for m in labels if m is not None]
+    """True for rows in the month partitions of ``labels``; the null and the empty label share one."""
+    named = [m for m in labels if m]
     cond = F.coalesce(F.col("mese_rif").isin(named), F.lit(False)) if named else F.lit(False)
-    return cond | F.col("mese_rif").isNull() if None in labels else cond
+    return cond | F.nullif(F.col("mese_rif"), F.lit("")).isNull() if len(named) < len(labels) else cond
 
 
 def refresh_clean_table(spark: SparkSession, new_lines: DataFrame, path: str, out_dir: str | None = None) -> None:
@@ -111,7 +111,7 @@ def refresh_clean_table(spark: SparkSession, new_lines: DataFrame, path: str, ou
     touched = [r["mese_rif"] for r in new_lines.select("mese_rif").distinct().collect()]
     if not touched:
         return
-    existing = read_dataset(spark, path, CLEAN_STOCK).filter(month_label_filter(touched))
+    existing = read_dataset(spark, path, CLEAN_STOCK, month_label_filter(touched))
     kept = existing.select(*[F.col(c).alias(f"_k_{c}") for c in config.KEY_COLUMNS], F.col("line_id").alias("_kept"))
     cond = [candidates[c].eqNullSafe(kept[f"_k_{c}"]) for c in config.KEY_COLUMNS]
     changes = (
@@ -124,7 +124,7 @@ def refresh_clean_table(spark: SparkSession, new_lines: DataFrame, path: str, ou
         replaced = [r["mese_rif"] for r in change_rows.filter("_replaces").select("mese_rif").distinct().collect()]
         if replaced:
             in_replaced = month_label_filter(replaced)
-            months = read_dataset(spark, path, CLEAN_STOCK).filter(in_replaced)
+            months = read_dataset(spark, path, CLEAN_STOCK, in_replaced)
             merged = keep_first(
                 months.unionByName(change_rows.filter(in_replaced).drop("_replaces")), config.KEY_COLUMNS, ["line_id"]
             )
@@ -133,7 +133,7 @@ def refresh_clean_table(spark: SparkSession, new_lines: DataFrame, path: str, ou
             appended = change_rows.filter(~in_replaced)
         else:
             appended = change_rows
-        appended.drop("_replaces").write.mode("append").partitionBy("mese_rif").parquet(path)
+        append_dataset(appended.drop("_replaces"), path)
 
 
 def received_midpoint(files: DataFrame):
@@ -165,9 +165,32 @@ def refresh_clean_months(
 
 def ignored_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Later deliveries of an item-month whose different quantities first-wins cleaning ignores."""
-    return cleaning_ops.ignored_corrections(common.lines(spark, tables_dir))
+    return cleaning_ops.ignored_corrections(common.lines(spark, tables_dir), common.files(spark, tables_dir))
 
 
 def latest_wins_clean_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean stock table with the last-received delivery of each item-month kept."""
     return cleaning_ops.latest_clean_stock(common.lines(spark, tables_dir), common.files(spark, tables_dir))
+
+
+def validate_stock_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Set lines aside that break a column rule, with the columns at fault, and pass the rest on.
+
+    Writes ``lines`` (passing, unchanged, each once) and ``set_aside`` (with ``broken``) and returns the
+    ids of the latter. A code must hold letters or digits, a description some text, quantities numbers of at least 0
+    and the month label a reporting month; any unit will do, since a missing one means KG.
+    """
+    path = job_output_dir(spark, "validated_lines", tables_dir, out_dir)
+    lines = common.lines(spark, tables_dir).dropDuplicates(["line_id"])
+    code, month = clean_code(F.col("code")), clean_label(F.col("mese_rif"))
+    faults = {
+        "code": F.coalesce(code, F.lit("")) == "",
+        "description": F.coalesce(clean_label(F.col("description")), F.lit("")) == "",
+        **{q: ~F.coalesce(to_quantity(F.col(q)) >= 0, F.lit(False)) for q in config.QUANTITIES},
+        "mese_rif": ~F.coalesce(month.isin(config.MONTHS), F.lit(False)),
+    }
+    judged = lines.withColumn("broken", F.array_compact(F.array(*[F.when(f, F.lit(c)) for c, f in faults.items()])))
+    with staged(judged, out_dir) as rows:
+        rows.filter(F.size("broken") == 0).drop("broken").write.mode("overwrite").parquet(f"{path}/lines")
+        rows.filter(F.size("broken") > 0).write.mode("overwrite").parquet(f"{path}/set_aside")
+    return spark.read.parquet(f"{path}/set_aside").select("line_id", "file_id", "broken")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.operators import files as file_ops
 from stockroom.plans import common
+from stockroom.sources import read_table
 
 
 def rows_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,3 +31,8 @@ def file_dedup_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     return file_ops.dedup_loss(
         common.files(spark, tables_dir), common.lines(spark, tables_dir), common.clean(spark, tables_dir, ["file_id"])
     )
+
+
+def delivery_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site and month, how many days after the month's end its first file arrived."""
+    return file_ops.delivery_delays(common.files(spark, tables_dir), read_table(spark, tables_dir, "file_years"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockroom.operators import kpi
 from stockroom.operators.files import with_site
@@ -119,3 +120,12 @@ def inventory_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per site and reporting month: lines whose count matches the book, totals and the gap."""
     clean = with_site(common.clean(spark, tables_dir, ["file_id", "stock", "real", "mese_rif"]), common.files(spark, tables_dir))
     return kpi.inventory_accuracy(clean, by=["site"])
+
+
+def unit_mix_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item and unit, the item's lines and quantities in that unit and their share of the item's total.
+
+    Items with more than one unit are ``mixed``: their quantities are summed without conversion.
+    """
+    clean = common.clean_for_kpis(spark, tables_dir, [*KPI_COLUMNS, "uom"]).filter(F.col("code").isNotNull())
+    return kpi.unit_mix(kpi.line_measures(clean, keep=["uom"]))

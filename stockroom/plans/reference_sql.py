@@ -77,7 +77,7 @@ _KPI_BASE = f"WITH {_CLEAN}, {_KCLEAN}, {_MEASURES}"
 
 
 def _percent(part: str, total: str) -> str:
-    return f"round_even(CAST({part} AS DOUBLE) / {total} * 100 * 100, 0) / 100"
+    return f"round_even(CAST({part} AS DOUBLE) * 10000 / {total}, 0) / 100"
 
 
 def _qa_counts(source: str, keys: str, by: str = "") -> str:
@@ -458,7 +458,7 @@ dv AS (SELECT {dom_pos} AS position, string_agg(value, ', ' ORDER BY list_positi
 tot AS ({tot})
 SELECT CAST(tot.position AS INTEGER) AS position, tot.column, coalesce(n.description, '') AS description, tot.type,
        coalesce(n.unit, '') AS unit, coalesce(card.cardinality, 0) AS cardinality, tot.null_n,
-       coalesce(round_even(CAST(tot.null_n AS DOUBLE) / nullif(tot.rows, 0) * 100 * 100, 0) / 100, 0.0) AS null_pct,
+       coalesce(round_even(CAST(tot.null_n AS DOUBLE) * 10000 / nullif(tot.rows, 0), 0) / 100, 0.0) AS null_pct,
        coalesce(ex.examples, '') AS examples, coalesce(n.rule, '') AS rule, '' AS note, tot.min, tot.max,
        tv.top_values, dv.domain_values
 FROM tot LEFT JOIN card USING (position) LEFT JOIN ex USING (position) LEFT JOIN tv USING (position)
@@ -547,10 +547,10 @@ w AS (
          first_value(outgoing) OVER k AS kept_outgoing
   FROM cl WINDOW k AS (PARTITION BY code, description, mese_rif ORDER BY line_id
                        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))
-SELECT line_id, file_id, kept_line_id, kept_file_id, code, description, mese_rif, stock, real, outgoing,
+SELECT DISTINCT line_id, w.file_id, kept_line_id, kept_file_id, code, description, mese_rif, stock, real, outgoing,
        kept_stock, kept_real, kept_outgoing
-FROM w
-WHERE line_id <> kept_line_id AND file_id <> kept_file_id
+FROM w JOIN stock_files f ON f.file_id = w.file_id JOIN stock_files k ON k.file_id = kept_file_id AND k.site = f.site
+WHERE line_id <> kept_line_id AND w.file_id <> kept_file_id
   AND (stock <> kept_stock OR real <> kept_real OR outgoing <> kept_outgoing)
 """
 
@@ -565,6 +565,38 @@ SELECT line_id, file_id, code, description, uom, stock, real, outgoing, mese_rif
 WHERE rn = 1
 """
 
+UNIT_MIX_BY_ITEM = f"""
+{_KPI_BASE}, m AS (SELECT measures.*, clean.uom FROM measures JOIN clean USING (line_id) WHERE measures.code IS NOT NULL),
+s AS (SELECT code, uom, count(*) AS lines, sum(consumo) AS consumo, sum(stock_avg) AS giacenza FROM m GROUP BY code, uom)
+SELECT code, uom, lines, consumo, 100 * consumo / nullif(sum(consumo) OVER i, 0) AS consumo_pct, giacenza,
+       100 * giacenza / nullif(sum(giacenza) OVER i, 0) AS giacenza_pct, count(*) OVER i AS units, count(*) OVER i > 1 AS mixed
+FROM s WINDOW i AS (PARTITION BY code)
+"""
+
+DELIVERY_DELAY = f"""
+WITH m AS (
+  SELECT site, ref_year, {label('period')} AS month, min(received_at) AS received_at
+  FROM stock_files JOIN file_years USING (file_id)
+  WHERE stage IN ('export', 'prepared') AND ref_year IS NOT NULL AND {label('period')} IN ({MONTHS_LIST}) GROUP BY ALL),
+d AS (
+  SELECT *, date_diff('day', last_day(make_date(ref_year, [1, 2, 4, 5, 6, 7, 8][{ordinal('month')}], 1)),
+                      CAST(received_at AS DATE)) AS days_late FROM m)
+SELECT site, ref_year, month, received_at, days_late,
+       rank() OVER (PARTITION BY ref_year, month ORDER BY days_late DESC) AS late_rank FROM d
+"""
+
+VALIDATE_STOCK_LINES = f"""
+WITH l AS (SELECT DISTINCT * FROM stock_lines)
+SELECT * FROM (
+  SELECT line_id, file_id, list_filter([
+    CASE WHEN coalesce({code('code')}, '') = '' THEN 'code' END,
+    CASE WHEN coalesce({label('description')}, '') = '' THEN 'description' END,
+    {', '.join(f"CASE WHEN coalesce({num(q)} >= 0, false) THEN NULL ELSE '{q}' END" for q in config.QUANTITIES)},
+    CASE WHEN coalesce({label('mese_rif')} IN ({MONTHS_LIST}), false) THEN NULL ELSE 'mese_rif' END
+  ], lambda x: x IS NOT NULL) AS broken FROM l)
+WHERE len(broken) > 0
+"""
+
 STREAM_QA_METRICS = f"""
 WITH b AS ({_qa_counts('stock_lines', 'code, description, mese_rif')})
 {_long('b', 'value')}
@@ -631,6 +663,9 @@ REFERENCE_SQL = {
     "sheet_layouts": SHEET_LAYOUTS,
     "inventory_accuracy": INVENTORY_ACCURACY,
     "ignored_corrections": IGNORED_CORRECTIONS,
+    "unit_mix_by_item": UNIT_MIX_BY_ITEM,
+    "delivery_delay": DELIVERY_DELAY,
+    "validate_stock_lines": VALIDATE_STOCK_LINES,
     "latest_wins_clean_stock": LATEST_WINS_CLEAN_STOCK,
     "stream_clean_stock": STREAM_CLEAN_STOCK,
     "stream_qa_metrics": STREAM_QA_METRICS,

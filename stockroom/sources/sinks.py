@@ -12,8 +12,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 OUTPUT_SUBDIR = "stockroom"
 
@@ -82,23 +83,42 @@ def staged(df: DataFrame, out_dir: str | None = None) -> Iterator[DataFrame]:
         remove_own_folder(spark, path)
 
 
-def write_dataset(df: DataFrame, path: str, partition_by: str | None = "mese_rif") -> None:
+# Partition folders cannot tell an empty label from a missing one, so the exact label is kept with the rows.
+LABEL = "exact_label"
+
+
+def _labelled(df: DataFrame, partition_by: str) -> DataFrame:
+    return df.withColumn(LABEL, F.col(partition_by))
+
+
+def write_dataset(df: DataFrame, path: str, partition_by: str = "mese_rif") -> None:
     """Overwrite a Parquet dataset, partitioned by month by default."""
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(partition_by)
-    w.parquet(path)
+    _labelled(df, partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(path)
 
 
-def read_dataset(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a dataset written by ``write_dataset``; the schema keeps partition values as text."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+def append_dataset(df: DataFrame, path: str, partition_by: str = "mese_rif") -> None:
+    """Add rows to a dataset written by ``write_dataset``."""
+    _labelled(df, partition_by).write.mode("append").partitionBy(partition_by).parquet(path)
+
+
+def read_dataset(
+    spark: SparkSession, path: str, schema: StructType, where: Column | None = None, partition_by: str = "mese_rif"
+) -> DataFrame:
+    """Read a dataset written by ``write_dataset``, its partition values as the exact text.
+
+    ``where`` may filter on the partition column, so that only matching partitions are scanned.
+    """
+    stored = StructType([*schema.fields, StructField(LABEL, schema[partition_by].dataType)])
+    df = spark.read.schema(stored).parquet(path)
+    df = df if where is None else df.filter(where)
+    return df.select(*[F.col(LABEL).alias(c) if c == partition_by else F.col(c) for c in schema.fieldNames()])
 
 
 def refresh_partitions(df: DataFrame, path: str, partition_by: str = "mese_rif") -> None:
     """Replace only the partitions that ``df`` has rows for, leaving the others untouched."""
     (
-        df.write.mode("overwrite")
+        _labelled(df, partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
         .parquet(path)

@@ -99,7 +99,10 @@ INTEGRATED_CLEAN_ORDERED = StructType(
     ]
 )
 
+FILE_YEARS = _schema(("file_id", LongType()), ("ref_year", IntegerType()))
+
 SCHEMAS = {
+    "file_years": FILE_YEARS,
     "stock_files": STOCK_FILES,
     "stock_lines": STOCK_LINES,
     "sheet_rows": SHEET_ROWS,
@@ -111,27 +114,9 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-# Line-level tables whose scans should use every core.
-LARGE_TABLES = {"stock_lines", "sheet_rows"}
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
-
-    A table stored as few large row groups scans in few tasks; then the rows are dealt out
-    round-robin so parsing and the map-side aggregation use the whole cluster. A scan that
-    already has enough splits, as any large table does, is left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read a source table with its declared schema."""
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
-    return spread(df) if name in LARGE_TABLES else df
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:

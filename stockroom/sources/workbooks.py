@@ -212,7 +212,7 @@ class MissingWorkbookError(FileNotFoundError):
     """Raised when workbooks listed in a manifest are not in the folder."""
 
 
-def scan_manifest(spark: SparkSession, manifest: DataFrame, folder: str, limit: int = 20) -> DataFrame:
+def scan_manifest(spark: SparkSession, manifest: DataFrame, folder: str) -> DataFrame:
     """Scan the workbooks a manifest lists, tagged with their period and manifest order.
 
     ``manifest`` has ``file_name`` and ``period`` (and optionally ``src_ord``, else the order
@@ -225,15 +225,15 @@ def scan_manifest(spark: SparkSession, manifest: DataFrame, folder: str, limit:
         manifest = global_rank(manifest, [F.col("file_name")], "src_ord")
     scan = scan_workbooks(spark, folder).withColumn("file_name", F.regexp_extract("file", r"([^/]+)$", 1))
     found = scan.select("file_name").distinct()
-    missing = manifest.join(found, "file_name", "left_anti").select("file_name").limit(limit).collect()
+    missing = manifest.join(found, "file_name", "left_anti").select("file_name").collect()
     if missing:
         raise MissingWorkbookError("workbooks not found: " + ", ".join(sorted(r["file_name"] for r in missing)))
     return scan.join(manifest.select("file_name", "period", "src_ord"), "file_name").drop("file_name")
 
 
-def check_scanned(scan: DataFrame, limit: int = 20) -> None:
+def check_scanned(scan: DataFrame) -> None:
     """Stop with an error naming the workbooks that could not be read."""
-    bad = scan.filter(F.col("error").isNotNull()).select("file", "error").limit(limit).collect()
+    bad = scan.filter(F.col("error").isNotNull()).select("file", "error").collect()
     if bad:
         raise WorkbookError("; ".join(f"{r['file']}: {r['error']}" for r in bad))
 

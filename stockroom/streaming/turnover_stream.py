@@ -61,7 +61,7 @@ def stream_monthly_turnover(
     def apply(batch: DataFrame, _batch_id: int) -> None:
         apply_lines(spark, batch, table, out_dir)
         labels = [r["mese_rif"] for r in batch.select("mese_rif").distinct().collect()]
-        touched = read_dataset(spark, table, CLEAN_STOCK).filter(month_label_filter(labels))
+        touched = read_dataset(spark, table, CLEAN_STOCK, month_label_filter(labels))
         refresh_partitions(_label_sums(touched), sums)
 
     source = table_stream(spark, tables_dir, "stock_lines", max_files_per_batch)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
-TABLES = ["stock_files", "stock_lines", "sheet_rows", "column_notes"]
+TABLES = ["stock_files", "stock_lines", "sheet_rows", "column_notes", "file_years"]
 
 
 def data_dir(name: str) -> str:

@@ -12,7 +12,6 @@ from stockroom.functions import (
     clean_label,
     clean_unit,
     guarded_ratio,
-    is_number,
     percent,
     period_ordinal,
     to_quantity,
@@ -50,7 +49,6 @@ def test_to_quantity_accepts_decimal_and_exponent_forms(spark):
 
 def test_to_quantity_rejects_everything_else(spark):
     assert values(spark, to_quantity, NOT_NUMBERS + [None]) == [None] * (len(NOT_NUMBERS) + 1)
-    assert values(spark, is_number, NOT_NUMBERS) == [False] * len(NOT_NUMBERS)
 
 
 def test_trim_removes_tabs_and_no_break_spaces(spark):

@@ -135,3 +135,20 @@ def test_sketch_estimates_within_five_percent(spark, dataset):
             assert est[c] == n
         else:
             assert abs(est[c] - n) <= 0.05 * n
+
+
+def test_empty_and_missing_month_labels_stay_apart(spark, out_dir):
+    from stockroom.operators.cleaning import clean_stock
+    from stockroom.plans.cleaning import refresh_clean_table
+    from stockroom.sources import read_dataset, write_dataset
+    from stockroom.sources.tables import CLEAN_STOCK, STOCK_LINES
+
+    rows = [(i, 1, i, "A1", "x", "KG", "1", "1", "1", label) for i, label in enumerate(["", None, "GENNAIO"], 1)]
+    lines = spark.createDataFrame(rows, STOCK_LINES)
+    path = f"{out_dir}/clean"
+    write_dataset(clean_stock(lines.filter("line_id > 1")), path)
+    for _ in range(2):
+        refresh_clean_table(spark, lines, path, out_dir)
+        found = {(r.line_id, r.mese_rif) for r in read_dataset(spark, path, CLEAN_STOCK).collect()}
+        assert found == {(1, ""), (2, None), (3, "GENNAIO")}
+        assert read_dataset(spark, path, CLEAN_STOCK).count() == 3

@@ -193,24 +193,11 @@ def test_month_coverage_by_site_fills_all_months(spark):
 def test_global_rank_is_consecutive_across_partitions(spark):
     from stockroom.operators.relational import global_rank
 
-    df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("v")).repartition(13)
-    ranked = global_rank(df, [F.desc("v")]).collect()
-    pairs = sorted((r["rank"], r["v"]) for r in ranked)
-    assert [p[0] for p in pairs] == list(range(1, 5001))
-    assert [p[1] for p in pairs] == list(range(4999, -1, -1))
-
-
-def test_column_helpers(spark):
-    from stockroom.operators.relational import count_row_duplicates, order_columns, select_numeric
-
-    df = spark.createDataFrame(
-        [("f1", 1, True, "x", 2.5), ("f1", 1, True, "x", 2.5), ("f1", None, False, None, None), ("f1", None, False, None, None), ("f2", 3, True, "y", 1.0)],
-        "file string, n int, b boolean, s string, d double",
-    )
-    assert order_columns(df, ["s", "missing", "file"]).columns == ["s", "file", "n", "b", "d"]
-    assert select_numeric(df).columns == ["n", "d"]
-    dups = {r["file"]: (r["rows"], r["duplicates"]) for r in count_row_duplicates(df, by=["file"]).collect()}
-    assert dups == {"f1": (4, 2), "f2": (1, 0)}
+    n = 300_000
+    df = spark.range(0, n).select((F.col("id") * 7919 % n).alias("v"), F.hex("id").alias("other")).repartition(13)
+    ranked = global_rank(df, [F.desc("v")])
+    assert ranked.filter(F.col("rank") != n - F.col("v")).count() == 0
+    assert ranked.count() == n
 
 
 def test_command_line_runs_a_job(spark, out_dir, capsys):
@@ -264,3 +251,25 @@ def test_full_run_over_both_sources(spark, out_dir):
     assert steps["preview"]["rows"] == 15 and steps["dictionary"]["rows"] == 7
     exports = {r["table"]: r["rows"] for r in reports.full_report_run(spark, data_dir("sf0.001"), out_dir, sources="exports").collect()}
     assert exports["clean_stock"] == spark.read.parquet(f"{out_dir}/full_report_exports/clean_stock").count()
+
+
+def test_shares_half_way_round_to_even(spark):
+    from stockroom.functions import percent
+
+    df = spark.createDataFrame([(23, 160), (49, 160), (1, 3), (0, 0)], "part int, total int")
+    assert [r[0] for r in df.select(percent(F.col("part"), F.col("total"))).collect()] == [14.38, 30.62, 33.33, None]
+
+
+def test_every_unreadable_sheet_is_named_and_a_sheet_without_headers_is_read(spark):
+    import pytest
+
+    from stockroom.operators import sheets
+    from stockroom.plans.sheets import UnreadableSheetError, check_readable
+
+    files = spark.createDataFrame([(i, f"f{i}.xlsx", ["a", "b"]) for i in range(25)], "file_id long, file_name string, headers array<string>")
+    rows = spark.createDataFrame([(i, 1, ["x"]) for i in range(25)], "file_id long, row_no int, cells array<string>")
+    with pytest.raises(UnreadableSheetError) as error:
+        check_readable(rows, files)
+    assert all(f"f{i}.xlsx" in str(error.value) for i in range(25))
+    bare = spark.createDataFrame([(1, "bare.xlsx", [])], files.schema)
+    assert {(r.position, r.header) for r in sheets.resolve_headers(bare).collect()} == {(None, None)}
