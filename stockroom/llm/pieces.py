@@ -20,6 +20,27 @@ from stockroom.llm.common import in_chunks, read
 SPACE = "▁"
 
 
+@cache
+def piece_texts(model_file: str) -> list[bytes]:
+    """The UTF-8 bytes that each piece id stands for; all that decoding needs."""
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=model_file)
+
+    def text(i: int) -> bytes:
+        if model.is_byte(i):
+            return bytes([int(model.id_to_piece(i)[3:-1], 16)])
+        silent = model.is_control(i) or model.is_unknown(i) or model.is_unused(i)
+        return b"" if silent else model.id_to_piece(i).replace(SPACE, " ").encode("utf-8")
+
+    return [text(i) for i in range(model.get_piece_size())]
+
+
+def decode_ids(ids: np.ndarray | None, texts: list[bytes]) -> str:
+    """The text of the ids, without the space put before its first word."""
+    return "" if ids is None else b"".join(map(texts.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
+
+
 class PieceCoder:
     """Finds the segmentation with the highest total score by one pass over the text.
 
@@ -31,7 +52,7 @@ class PieceCoder:
     probabilities that fall with the rank, by Zipf's law.
     """
 
-    def __init__(self, model_file: str, limit: int = 300_000):
+    def __init__(self, model_file: str, limit: int = 150_000):
         from ahocorasick import Automaton
         from sentencepiece import SentencePieceProcessor
 
@@ -58,11 +79,6 @@ class PieceCoder:
         # Unless a piece goes on past a word's end, the best segmentation of a text is that of its words in turn.
         spans_words = any(re.search(f"[^{SPACE}]{SPACE}", model.id_to_piece(i)) for i in plain)
         self.parts = re.compile("(?s).+" if spans_words else " +[^ ]*")
-        self.text_of = [b""] * len(ids)
-        for i in plain:
-            self.text_of[i] = model.id_to_piece(i).replace(SPACE, " ").encode("utf-8")
-        for piece, i in self.bytes.items():
-            self.text_of[i] = bytes([int(piece[3:-1], 16)])
         self.known: dict[str, bytes] = {}
         self.limit = limit
 
@@ -107,12 +123,6 @@ class PieceCoder:
                 self.known[part] = array("i", self.segment(part)).tobytes()
         return [np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.int32) for parts in split]
 
-    def decode(self, ids: np.ndarray | None) -> str:
-        """The text of the ids, without the space put before its first word."""
-        if ids is None:
-            return ""
-        return b"".join(map(self.text_of.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
-
 
 @cache
 def coder(model_file: str) -> PieceCoder:
@@ -135,15 +145,30 @@ def decode_pieces(ids: Column, model_file: str) -> Column:
 
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series([coder(model_file).decode(row) for row in batch], dtype=object)
+            yield pd.Series([decode_ids(row, piece_texts(model_file)) for row in batch], dtype=object)
 
     return F.pandas_udf(decode, "string")(ids)
 
 
+def encode_checked(text: Column, model_file: str) -> Column:
+    """Piece ids of each text (``piece_ids``) and whether they decode to exactly that text (``exact``).
+
+    Both come from one Python worker, which holds a batch once instead of sending its ids to a second one.
+    """
+
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        texts = piece_texts(model_file)
+        for batch in batches:
+            ids = [row for chunk in in_chunks(batch) for row in coder(model_file).encode(chunk)]
+            exact = [decode_ids(row, texts) == (text or "") for row, text in zip(ids, batch)]
+            yield pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "exact": exact})
+
+    return F.pandas_udf(encode, "piece_ids array<int>, exact boolean")(text)
+
+
 def encoded_documents(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
     """Piece ids of every document, and whether they decode to exactly its text."""
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
-    encoded = docs.withColumn("piece_ids", encode_pieces(F.col("text"), model_file))
-    exact = decode_pieces(F.col("piece_ids"), model_file) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), exact.alias("exact"))
+    docs = read(spark, tables_dir, "documents")
+    encoded = docs.select("doc_id", encode_checked(F.col("text"), model_file).alias("coded"))
+    return encoded.select("doc_id", "coded.piece_ids", F.size("coded.piece_ids").alias("n_pieces"), "coded.exact")

@@ -106,7 +106,8 @@ def test_packed_pieces_hold_every_id_once_without_padding(spark):
 
 
 def test_piece_segmentation_is_the_best_of_all():
-    coder = pieces.PieceCoder(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    coder = pieces.PieceCoder(path)
     scores = {word: value for word, value in coder.automaton.items()}
 
     def total(parts):
@@ -115,7 +116,7 @@ def test_piece_segmentation_is_the_best_of_all():
     for text in ("▁theater", "▁outcome", "▁naïve"):
         cuts = [c for n in range(len(text)) for c in combinations(range(1, len(text)), n)]
         best = max(total([text[a:b] for a, b in zip((0, *c), (*c, len(text)))]) for c in cuts)
-        found = [coder.text_of[i].decode().replace(" ", "▁") for i in coder.segment(text.replace("▁", " "))]
+        found = [pieces.piece_texts(path)[i].decode().replace(" ", "▁") for i in coder.segment(text.replace("▁", " "))]
         assert total(found) == pytest.approx(best)
 
 
