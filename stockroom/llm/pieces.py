@@ -150,25 +150,32 @@ def decode_pieces(ids: Column, model_file: str) -> Column:
     return F.pandas_udf(decode, "string")(ids)
 
 
-def encode_checked(text: Column, model_file: str) -> Column:
-    """Piece ids of each text (``piece_ids``) and whether they decode to exactly that text (``exact``).
+def encode_documents(docs: DataFrame, model_file: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Each document's id, its ``piece_ids`` and whether they decode to exactly its text (``exact``).
 
-    Both come from one Python worker, which holds a batch once instead of sending its ids to a second one.
+    Results leave the worker in small groups, so it never holds the ids of a whole batch. Null and empty texts have no
+    pieces; repeated rows and null ids are kept, and other columns are not returned.
     """
 
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         texts = piece_texts(model_file)
         for batch in batches:
-            ids = [row for chunk in in_chunks(batch) for row in coder(model_file).encode(chunk)]
-            exact = [decode_ids(row, texts) == (text or "") for row, text in zip(ids, batch)]
-            yield pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "exact": exact})
+            at = 0
+            for chunk in in_chunks(batch["text"]):
+                ids = coder(model_file).encode(chunk)
+                exact = [decode_ids(row, texts) == (text or "") for row, text in zip(ids, chunk)]
+                own = batch["id"].iloc[at : at + len(chunk)].reset_index(drop=True)
+                yield pd.DataFrame({"id": own, "piece_ids": pd.Series(ids, dtype=object), "exact": exact})
+                at += len(chunk)
 
-    return F.pandas_udf(encode, "piece_ids array<int>, exact boolean")(text)
+    id_type = docs.schema[doc_id].dataType.simpleString()
+    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    coded = rows.mapInPandas(encode, f"id {id_type}, piece_ids array<int>, exact boolean")
+    return coded.withColumnRenamed("id", doc_id)
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
     """Piece ids of every document, and whether they decode to exactly its text."""
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    docs = read(spark, tables_dir, "documents")
-    encoded = docs.select("doc_id", encode_checked(F.col("text"), model_file).alias("coded"))
-    return encoded.select("doc_id", "coded.piece_ids", F.size("coded.piece_ids").alias("n_pieces"), "coded.exact")
+    encoded = encode_documents(read(spark, tables_dir, "documents"), model_file)
+    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "exact")

@@ -138,3 +138,11 @@ def test_licences_are_found_inside_texts(spark):
     assert license_scan.scan_licenses(docs(spark, texts), {"short": "MIT"}).count() == 0
 
 
+
+
+def test_documents_are_encoded_whole(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    table = docs(spark, ["one two", None, "", "one two"])
+    got = {r.doc_id: (r.piece_ids, r.exact) for r in pieces.encode_documents(table, path).collect()}
+    assert got[0] == got[3] and len(got[0][0]) == 2
+    assert got[1] == got[2] == ([], True)
