@@ -57,6 +57,7 @@ def branches(messages: DataFrame) -> DataFrame:
         further = up.select("tree_id", F.col("message_id").alias("ancestor"), F.col("ancestor").alias("__next"))
         up = stage(up.join(further, ["tree_id", "ancestor"]).select("tree_id", "message_id", F.col("__next").alias("ancestor")))
         step *= 2
+    paths = stage(paths)
     roots = links.filter(F.col("parent_id").isNull()).select("tree_id", "message_id")
     rooted = paths.join(roots, ["tree_id", "message_id"], "left_semi").select("tree_id", "leaf").distinct()
     return paths.join(rooted, ["tree_id", "leaf"], "left_semi")
