@@ -1,27 +1,30 @@
-"""Keep the clean stock table current while stock lines arrive."""
+"""Keep the clean stock table current while stock lines arrive.
+
+Batches only ever add rows: the first line of each key among their own. Readers take the first line over all
+batches, so a late line replaces a kept one without any file being rewritten or removed. A batch that was
+stopped half-way and runs again adds copies, which count once.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from stockroom.operators.cleaning import clean_stock
-from stockroom.plans.cleaning import refresh_clean_table
-from stockroom.sources.sinks import source_output_dir
-from stockroom.sources import read_dataset, table_stream, write_dataset
+from stockroom import config
+from stockroom.operators.cleaning import clean_stock, keep_first
+from stockroom.sources import read_dataset, table_stream
+from stockroom.sources.sinks import append_dataset, source_output_dir
 from stockroom.sources.tables import CLEAN_STOCK
-from stockroom.streaming.common import path_exists, run_until_caught_up
+from stockroom.streaming.common import run_until_caught_up
 
 
-def apply_lines(spark: SparkSession, batch: DataFrame, table: str, out_dir: str | None) -> None:
-    """Merge one batch of raw stock lines into the clean table at ``table``.
+def add_lines(batch: DataFrame, table: str) -> None:
+    """Add one batch of raw stock lines to the clean table at ``table``, which the first batch creates."""
+    append_dataset(clean_stock(batch), table)
 
-    The first batch creates the table; later batches rewrite only the months they touch.
-    Both are idempotent, so a batch replayed after a restart gives the same table.
-    """
-    if not path_exists(spark, f"{table}/_SUCCESS"):
-        write_dataset(clean_stock(batch), table)
-    else:
-        refresh_clean_table(spark, batch, table, out_dir)
+
+def current_stock(spark: SparkSession, table: str, where: Column | None = None) -> DataFrame:
+    """The clean stock table as of the last batch; ``where`` may filter on the month label."""
+    return keep_first(read_dataset(spark, table, CLEAN_STOCK, where), config.KEY_COLUMNS, ["line_id"])
 
 
 def stream_clean_stock(
@@ -35,5 +38,5 @@ def stream_clean_stock(
     root = source_output_dir(spark, "stream_clean_stock", tables_dir, out_dir)
     table, checkpoint = f"{root}/clean_stock", f"{root}/_checkpoint"
     source = table_stream(spark, tables_dir, "stock_lines", max_files_per_batch)
-    run_until_caught_up(source, "stream_clean_stock", checkpoint, lambda b, _: apply_lines(spark, b, table, out_dir))
-    return read_dataset(spark, table, CLEAN_STOCK)
+    run_until_caught_up(source, "stream_clean_stock", checkpoint, lambda batch, _: add_lines(batch, table))
+    return current_stock(spark, table)

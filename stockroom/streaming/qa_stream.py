@@ -1,9 +1,7 @@
 """Maintain the before-cleaning quality counts while stock lines arrive.
 
-Two stateful streaming aggregations keep the counts: one sums lines and unreadable and
-negative quantities; one counts distinct raw keys through streaming de-duplication, whose
-state holds each key once. Their state is versioned in the checkpoint with every batch, so a
-restart resumes from the last committed batch.
+Each batch is reduced to counts per raw key and written to a folder of its own, which a replay after a
+restart writes again. The totals come from these folders, so lines and keys always cover the same batches.
 """
 
 from __future__ import annotations
@@ -12,27 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom import config
-from stockroom.functions import parsed_columns
-from stockroom.operators.quality import METRICS
-from stockroom.sources.sinks import source_output_dir
+from stockroom.operators.quality import METRICS, key_counts, total_counts
 from stockroom.sources import table_stream
+from stockroom.sources.sinks import source_output_dir
 from stockroom.streaming.common import run_until_caught_up
 
 
-def _flags(lines: DataFrame) -> DataFrame:
-    parsed = parsed_columns(lines.select(*config.QUANTITIES), list(config.QUANTITIES))
-    cols = []
-    for q in config.QUANTITIES:
-        n = F.col(f"_num_{q}")
-        cols += [F.when(n.isNull(), 1).otherwise(0).alias(f"null_{q}"), F.when(n < 0, 1).otherwise(0).alias(f"neg_{q}")]
-    return parsed.select(*cols)
-
-
-def _overwrite(path: str):
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(path)
-
-    return write
+def batch_counts(lines: DataFrame) -> DataFrame:
+    """Counts per raw key, which is kept as a 128-bit hash; null and empty values differ."""
+    key = F.unhex(F.md5(F.to_json(F.struct(*config.KEY_COLUMNS))))
+    return key_counts(lines.select(key.alias("key"), *config.QUANTITIES), ["key"])
 
 
 def stream_qa_metrics(
@@ -40,24 +27,12 @@ def stream_qa_metrics(
 ) -> DataFrame:
     """Stream stock lines into the eight quality counts until caught up; return ``(metric, value)``."""
     root = source_output_dir(spark, "stream_qa_metrics", tables_dir, out_dir)
-    counted = [f"null_{q}" for q in config.QUANTITIES] + [f"neg_{q}" for q in config.QUANTITIES]
-    totals = _flags(table_stream(spark, tables_dir, "stock_lines", max_files_per_batch)).agg(
-        F.count(F.lit(1)).alias("rows"), *[F.sum(c).alias(c) for c in counted]
-    )
-    run_until_caught_up(totals, "stream_qa_totals", f"{root}/_checkpoint_totals", _overwrite(f"{root}/totals"), "complete")
-    keys = (
-        table_stream(spark, tables_dir, "stock_lines", max_files_per_batch)
-        .select(*config.KEY_COLUMNS)
-        .dropDuplicates(config.KEY_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("keys"))
-    )
-    run_until_caught_up(keys, "stream_qa_keys", f"{root}/_checkpoint_keys", _overwrite(f"{root}/keys"), "complete")
-    t = spark.read.parquet(f"{root}/totals")
-    # One number: the count of distinct raw keys.
-    distinct_keys = spark.read.parquet(f"{root}/keys").first()["keys"]
-    wide = t.select(
-        F.col("rows").cast("bigint").alias("rows"),
-        (F.col("rows") - F.lit(distinct_keys)).cast("bigint").alias("dups"),
-        *[F.col(c).cast("bigint").alias(c) for c in METRICS[2:]],
-    )
-    return wide.unpivot([], METRICS, "metric", "value")
+    counts = f"{root}/key_counts"
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch_counts(batch).write.mode("overwrite").parquet(f"{counts}/batch={batch_id}")
+
+    source = table_stream(spark, tables_dir, "stock_lines", max_files_per_batch)
+    run_until_caught_up(source, "stream_qa_metrics", f"{root}/_checkpoint", apply)
+    per_key = spark.read.parquet(counts).groupBy("key").agg(*[F.sum(c).alias(c) for c in ["_n", *METRICS[2:]]])
+    return total_counts(per_key).unpivot([], METRICS, "metric", "value")

@@ -1,9 +1,8 @@
 """Maintain monthly turnover and DIO while stock lines arrive.
 
 A late line can replace the line that de-duplication kept, so monthly sums cannot simply be
-added up. Each batch first refreshes the clean table's touched months, then recomputes the
-sums of only those month partitions into a small per-label table; the KPIs are derived from
-that table.
+added up. Each batch is first added to the clean table, then the sums of only the months it
+touches are recomputed into a small per-label table; the KPIs are derived from that table.
 """
 
 from __future__ import annotations
@@ -14,10 +13,9 @@ from pyspark.sql import functions as F
 from stockroom import config
 from stockroom.functions import clean_label, guarded_ratio, period_ordinal
 from stockroom.sources.sinks import source_output_dir
-from stockroom.sources import read_dataset, refresh_partitions, table_stream
-from stockroom.sources.tables import CLEAN_STOCK
+from stockroom.sources import refresh_partitions, table_stream
 from stockroom.plans.cleaning import month_label_filter
-from stockroom.streaming.clean_stream import apply_lines
+from stockroom.streaming.clean_stream import add_lines, current_stock
 from stockroom.streaming.common import run_until_caught_up
 
 
@@ -59,9 +57,9 @@ def stream_monthly_turnover(
     table, sums = f"{root}/clean_stock", f"{root}/label_sums"
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        apply_lines(spark, batch, table, out_dir)
+        add_lines(batch, table)
         labels = [r["mese_rif"] for r in batch.select("mese_rif").distinct().collect()]
-        touched = read_dataset(spark, table, CLEAN_STOCK, month_label_filter(labels))
+        touched = current_stock(spark, table, month_label_filter(labels))
         refresh_partitions(_label_sums(touched), sums)
 
     source = table_stream(spark, tables_dir, "stock_lines", max_files_per_batch)

@@ -7,6 +7,7 @@ import tempfile
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from stockroom.operators import quality
@@ -14,6 +15,7 @@ from stockroom.plans import cleaning as cleaning_jobs
 from stockroom.plans import common, dictionary, kpi
 from stockroom.plans import quality as quality_jobs
 from stockroom.sources.tables import CLEAN_STOCK
+from stockroom.streaming import clean_stream
 from stockroom.streaming.clean_stream import stream_clean_stock
 from stockroom.streaming.qa_stream import stream_qa_metrics
 from stockroom.streaming.turnover_stream import stream_monthly_turnover
@@ -65,13 +67,28 @@ def test_replayed_batch_changes_nothing(spark, out_dir):
     table = os.path.join(out_dir, "replay")
     first = lines.filter(F.col("file_id") % 2 == 0)
     second = lines.filter(F.col("file_id") % 2 == 1)
-    from stockroom.streaming.clean_stream import apply_lines
-    from stockroom.sources import read_dataset
+    for batch in (first, second, second):
+        clean_stream.add_lines(batch, table)
+    assert same(clean_stream.current_stock(spark, table), common.clean(spark, tables_dir))
+
 
-    apply_lines(spark, first, table, out_dir)
-    apply_lines(spark, second, table, out_dir)
-    apply_lines(spark, second, table, out_dir)
-    assert same(read_dataset(spark, table, CLEAN_STOCK), common.clean(spark, tables_dir))
+def test_clean_stream_recovers_from_a_batch_that_stopped_half_way(spark, out_dir, monkeypatch):
+    tables_dir = data_dir("sf0.001")
+    folder, parts = arrival_folder(tables_dir)
+    deliver(folder, parts[:2])
+    stream_clean_stock(spark, folder, out_dir)
+    deliver(folder, parts[2:])
+    add = clean_stream.add_lines
+
+    def stop_half_way(batch, table):
+        add(batch.filter(F.col("line_id") % 2 == 0), table)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(clean_stream, "add_lines", stop_half_way)
+    with pytest.raises(StreamingQueryException):
+        stream_clean_stock(spark, folder, out_dir)
+    monkeypatch.setattr(clean_stream, "add_lines", add)
+    assert same(stream_clean_stock(spark, folder, out_dir), common.clean(spark, tables_dir))
 
 
 def test_qa_and_turnover_streams_match_batch(spark, out_dir):
