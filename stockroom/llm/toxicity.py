@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, islice
@@ -20,16 +21,38 @@ BUCKETS = 1 << 20
 CHARACTER_RUNS = (3, 4, 5)
 INPUTS = 4
 MAX_WORD = 40
+# Marks and spaces (no-break, ideographic and the widths from U+2000) that join words into longer ones.
+JOINTS = re.compile(rb"(?:[-_/\\=&?#:+|~]|\xc2\xa0|\xe3\x80\x80|\xe2\x80[\x80-\x8b\xaf])+")
+
+
+def words_of(text: str | None) -> list[bytes]:
+    """The words of a text, those of over ``MAX_WORD`` bytes in pieces that each take a place in the windows.
+
+    Long words are split where marks or other than ASCII spaces join shorter ones. What is still too long, such as a sentence
+    without spaces, becomes parts of ``MAX_WORD`` bytes that overlap by half. A space, which no word contains, stands at
+    each end of a part where the word goes on.
+    """
+    words = ascii_words(text)
+    if max(map(len, words), default=0) <= MAX_WORD:
+        return words
+    half, found = MAX_WORD // 2, []
+    for word in words:
+        for piece in [word] if len(word) <= MAX_WORD else list(filter(None, JOINTS.split(word))) or [word]:
+            for at in range(0, len(piece) - half, half) if len(piece) > MAX_WORD else (0,):
+                end = at + MAX_WORD
+                found.append(b" " * (at > 0) + piece[at:end] + b" " * (end < len(piece)))
+    return found
 
 
 def _buckets(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hash buckets of each word (first) and of its character runs, and where each word's buckets begin.
 
-    Runs include marks for the word's start and end. Beyond ``MAX_WORD`` bytes a word counts by its two ends.
+    Runs include marks for the word's start and end, which parts of a word have only where the word has them.
     """
-    cut = [w if len(w) <= MAX_WORD else w[: MAX_WORD // 2] + w[-MAX_WORD // 2 :] for w in words]
-    lengths = np.array([len(w) + 2 for w in cut])
-    text = np.frombuffer(b"".join(b"\x02%b\x03" % w for w in cut), np.uint8).astype(np.uint64)
+    marked = [b"\x02%b\x03" % w for w in words]
+    marked = [w.replace(b"\x02 ", b"").replace(b" \x03", b"") if b" " in w else w for w in marked]
+    lengths = np.array([len(w) for w in marked])
+    text = np.frombuffer(b"".join(marked), np.uint8).astype(np.uint64)
     starts = np.cumsum(lengths) - lengths
     left = np.repeat(starts + lengths, lengths) - np.arange(len(text))  # characters to the word's end
     factor = np.uint64(0x9E3779B97F4A7C15)
@@ -130,7 +153,7 @@ class Scorer:
 
     def logits(self, texts: list[str | None]) -> np.ndarray:
         """The largest log odds among each text's windows."""
-        split = [ascii_words(text) for text in texts]
+        split = [words_of(text) for text in texts]
         self._learn(set(chain.from_iterable(split)))
         windows = [windows_of(np.fromiter(map(self.known.__getitem__, words), np.int32, len(words))) for words in split]
         rows = np.concatenate(windows)
@@ -153,7 +176,7 @@ def train(texts: list[str | None], labels: list[int], hidden: int = 8, rounds: i
     empty = len(texts) // 20 + 1
     texts = [*texts, *[""] * empty]
     target = np.array([*labels, *[0] * empty], np.int64)
-    split = [ascii_words(text) for text in texts]
+    split = [words_of(text) for text in texts]
     distinct = [set(words) for words in split]
     half = rng.permutation(len(texts)) % 2
     rows, inputs, owner = [], [np.zeros((1, INPUTS), np.float32)], []

@@ -119,3 +119,24 @@ def test_toxicity_learns_a_stem_and_finds_it_late_in_a_long_text(spark):
     table = spark.createDataFrame([(0, long), (1, f"{long} zyxwqq"), (2, None), (3, "")], "doc_id long, text string")
     got = {r.doc_id: r.score for r in table.withColumn("score", toxicity.score_toxicity(table, model)).collect()}
     assert got[1] > 0.5 > max(got[0], got[2], got[3]) and min(got.values()) >= 0
+
+
+def test_toxicity_reads_long_words_whole():
+    word = "".join(map(chr, range(0x4E00, 0x4F00)))
+    parts = toxicity.words_of(f"Short {word} {'x' * toxicity.MAX_WORD} {'-' * 50}")
+    assert parts[0] == b"short" and b"x" * toxicity.MAX_WORD in parts and parts[-1] == b" " + b"-" * 30
+    whole = word.encode()
+    assert all(any(whole[i : i + 20] in part for part in parts) for i in range(len(whole) - 19))
+
+    rng = np.random.default_rng(5)
+
+    def other():
+        return "".join(rng.choice(list("abcdefgh"), 6))
+
+    texts = [" ".join(other() for _ in range(60)) for _ in range(300)]
+    labels = [int(i % 3 == 0) for i in range(300)]
+    model = toxicity.train([t[: 7 * (i % 60)] + f"zyxw{other()} " * y + t[7 * (i % 60) :] for i, (t, y) in enumerate(zip(texts, labels))], labels)
+    joined = [texts[1].replace(" ", mark) for mark in ("_", "\u00a0", "-", "")]
+    clean = model.scorer().logits(joined)
+    toxic = model.scorer().logits([t.replace(texts[1][210:216], f"zyxw{texts[1][210:216]}") for t in joined])
+    assert toxic.min() > 0 > clean.max()
