@@ -123,7 +123,10 @@ class Model:
 
 
 class Scorer:
-    """Scores texts with a model; projected inputs of up to ``limit`` words are kept, those met first for good."""
+    """Scores texts with a model; projected inputs of up to ``limit`` words are kept, those met first for good.
+
+    ``limit`` is at least two windows. Texts with more words than that are scored block by block.
+    """
 
     def __init__(self, model: Model, limit: int = 300_000):
         self.model, self.limit = model, limit
@@ -138,8 +141,10 @@ class Scorer:
         return recurrent.project(inputs, self.model.weights)
 
     def _add(self, words: list[bytes], at: int) -> None:
-        for table, rows in zip(self.projected, self._project(words)):
-            table[at : at + len(words)] = rows
+        for i in range(0, len(words), 20_000):  # hashing long words takes some kB for each
+            some = words[i : i + 20_000]
+            for table, rows in zip(self.projected, self._project(some)):
+                table[at + i : at + i + len(some)] = rows
 
     def _learn(self, words: set[bytes]) -> None:
         new = [w for w in words if w not in self.known]
@@ -151,17 +156,38 @@ class Scorer:
             self._add(new, len(self.known))
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
 
+    def _blocks(self, texts: list[str | None]) -> Iterator[list[tuple[int, list[bytes]]]]:
+        """Groups of numbered word lists that hold all windows of the texts, each with few enough words for the table.
+
+        A text that is too long for one group is cut into lists that overlap as windows do, so its windows stay the same.
+        """
+        most = self.limit // 2
+        step = (most - WINDOW + STRIDE) // STRIDE * STRIDE
+        group, size = [], 0
+        for number, text in enumerate(texts):
+            words = words_of(text)
+            for at in range(0, max(len(words) - WINDOW + STRIDE, 1), step):
+                block = words[at : at + step + WINDOW - STRIDE]
+                if size + len(block) > most:
+                    yield group
+                    group, size = [], 0
+                group.append((number, block))
+                size += len(block)
+        if group:
+            yield group
+
     def logits(self, texts: list[str | None]) -> np.ndarray:
         """The largest log odds among each text's windows."""
-        split = [words_of(text) for text in texts]
-        self._learn(set(chain.from_iterable(split)))
-        windows = [windows_of(np.fromiter(map(self.known.__getitem__, words), np.int32, len(words))) for words in split]
-        rows = np.concatenate(windows)
-        scores = np.concatenate(
-            [recurrent.logits(self.projected, rows[i : i + 2048], self.model.weights) for i in range(0, len(rows), 2048)]
-        )
-        counts = np.array([len(w) for w in windows])
-        return np.maximum.reduceat(scores, np.cumsum(counts) - counts)
+        best = np.full(len(texts), -np.inf, np.float32)
+        for group in self._blocks(texts):
+            self._learn(set(chain.from_iterable(words for _, words in group)))
+            windows = [windows_of(np.fromiter(map(self.known.__getitem__, words), np.int32, len(words))) for _, words in group]
+            rows = np.concatenate(windows)
+            scores = np.concatenate(
+                [recurrent.logits(self.projected, rows[i : i + 2048], self.model.weights) for i in range(0, len(rows), 2048)]
+            )
+            np.maximum.at(best, np.repeat([number for number, _ in group], [len(w) for w in windows]), scores)
+        return best
 
 
 def train(texts: list[str | None], labels: list[int], hidden: int = 8, rounds: int = 4, steps: int = 150, seed: int = 7) -> Model:

@@ -140,3 +140,13 @@ def test_toxicity_reads_long_words_whole():
     clean = model.scorer().logits(joined)
     toxic = model.scorer().logits([t.replace(texts[1][210:216], f"zyxw{texts[1][210:216]}") for t in joined])
     assert toxic.min() > 0 > clean.max()
+
+
+def test_toxicity_scores_texts_with_more_words_than_the_table_holds():
+    rng = np.random.default_rng(6)
+    weights = recurrent.initial_weights(toxicity.INPUTS, 4, 1)
+    model = toxicity.Model(rng.standard_normal(toxicity.BUCKETS).astype(np.float32), weights)
+    texts = [" ".join(f"w{i}" for i in range(n, 2 * n)) for n in (5000, 0, 31, 49, 150, 151, 816, 817)] + [None]
+    assert np.allclose(toxicity.Scorer(model, 300).logits(texts), toxicity.Scorer(model).logits(texts), atol=1e-5)
+    ids = " ".join(map(str, range(400_000)))
+    assert np.isfinite(model.scorer().logits([ids, "short"])).all()
