@@ -9,20 +9,37 @@ from pyspark.sql import functions as F
 
 from stockroom.llm.common import bind, read
 
-# Standard wording of common licence notices.
+# Standard wording of common licence notices. Each is so short that a sibling (another version, Lesser or Affero) shares less
+# than ``CONTAINMENT`` of its shingles.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "Apache-2.0 header": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in"
     " compliance with the License. You may obtain a copy of the License at",
     "MIT": "Released under the MIT License",
+    "MIT short": "Licensed under the MIT License",
     "MIT text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
     " documentation files (the \"Software\"), to deal in the Software without restriction",
-    "GPL-3.0": "licensed under the GNU General Public License, version 3",
-    "GPL header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
-    " Public License as published by the Free Software Foundation",
+    "GPL-3.0": "under the GNU General Public License, version 3",
+    "GPL-2.0": "under the GNU General Public License, version 2",
+    "GPL header": "modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+    "LGPL-3.0": "the GNU Lesser General Public License, version 3",
+    "LGPL-2.1": "the GNU Lesser General Public License, version 2.1",
+    "LGPL header": "modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+    "AGPL-3.0": "the GNU Affero General Public License, version 3",
+    "AGPL header": "modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+    "ISC": "Released under the ISC License",
+    "ISC short": "Licensed under the ISC License",
+    "ISC text": "distribute this software for any purpose with or without fee is hereby granted, provided that the above"
+    " copyright notice",
     "BSD text": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
     " the following conditions are met",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "CC0-1.0": "Licensed under CC0 1.0",
+    "CC0-1.0 title": "Creative Commons CC0 1.0 Universal",
+    "CC-BY-4.0 short": "Licensed under CC BY 4.0",
+    "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0",
+    "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0",
+    "CC-BY-NC-ND-4.0": "Licensed under CC BY-NC-ND 4.0",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
     "CC-BY-4.0": "licensed under a Creative Commons Attribution 4.0 International License",

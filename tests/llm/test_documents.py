@@ -138,6 +138,17 @@ def test_licences_are_found_inside_texts(spark):
     assert license_scan.scan_licenses(docs(spark, texts), {"short": "MIT"}).count() == 0
 
 
+def test_each_licence_is_told_from_its_siblings(spark):
+    names = list(license_scan.NOTICES)
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation"
+    texts = [f"Own words before. {license_scan.NOTICES[name]}. And after." for name in names]
+    texts += [gnu.format(kind) for kind in ("", "Lesser ", "Affero ")] + ["Licensed under the GNU General Public License, version 2"]
+    found = {}
+    for r in license_scan.scan_licenses(docs(spark, texts)).collect():
+        found.setdefault(r.doc_id, set()).add(r.license)
+    expected = [{name} for name in [*names, "GPL header", "LGPL header", "AGPL header", "GPL-2.0"]]
+    expected[names.index("Apache-2.0 header")].add("Apache-2.0")
+    assert [found.get(i) for i in range(len(texts))] == expected
 
 
 def test_documents_are_encoded_whole(spark):
