@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 import re
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 from typing import BinaryIO
 
 import pandas as pd
@@ -111,26 +113,43 @@ def _member(source: Source) -> tuple[bytes, int]:
     return b"".join(parts), used
 
 
-def _record(source: Source) -> tuple[int, dict[str, str], bytes]:
-    """Size in the file, headers and block of the record at the source's position. ValueError if any check fails."""
-    if source.held.startswith(MEMBER[:2]):
-        data, size = _member(source)
-        headers, start, end = parse_record(data)
-    else:
-        while b"\r\n\r\n" not in source.held and len(source.held) < READ_BYTES and source.more():
-            pass
-        headers, start, end = parse_record(source.held)
-        source.has(end + 4)
-        data, size = source.held, end + 4
+def _whole(data: bytes) -> tuple[Found, int]:
+    """The record at the start of ``data`` and where it ends. ValueError if any check fails."""
+    headers, start, end = parse_record(data)
     if data[end : end + 4] != b"\r\n\r\n":
         raise ValueError("record does not end where its length says")
     block = data[start:end]
     check_block(headers, block)
-    return size, headers, block
+    return Found(0, 0, headers, block), end + 4
+
+
+def _records(source: Source) -> tuple[int, Iterable[Found]]:
+    """Size in the file and records of what lies at the source's position: a gzip member or one uncompressed record.
+
+    ValueError if it holds no intact record.
+    """
+    if source.held.startswith(MEMBER[:2]):
+        data, size = _member(source)
+        try:
+            first, end = _whole(data)
+        except ValueError:
+            found = list(salvage(io.BytesIO(data)))
+            if all(f.error for f in found):
+                raise
+            return size, found
+        return size, [first] if end == len(data) else chain([first], salvage(io.BytesIO(data[end:])))
+    while b"\r\n\r\n" not in source.held and len(source.held) < READ_BYTES and source.more():
+        pass
+    source.has(parse_record(source.held)[2] + 4)
+    record, size = _whole(source.held)
+    return size, [record]
 
 
 def salvage(stream: BinaryIO) -> Iterator[Found]:
-    """All intact records of an archive, compressed by record or not, and the gaps between them.
+    """All intact records of an archive, compressed or not, and the gaps between them.
+
+    Records and gaps inside one gzip member all have that member's offset and length. A member is uncompressed in memory, and
+    one that is cut off or fails its checksum is a gap as a whole.
 
     Where a check fails, the search goes on at the next gzip member or version line from which a whole record can
     be read. The bytes passed over become one gap that names the first failure.
@@ -140,7 +159,7 @@ def salvage(stream: BinaryIO) -> Iterator[Found]:
     while source.has(1):
         source.has(len(VERSION))
         try:
-            size, headers, block = _record(source)
+            size, records = _records(source)
         except (ValueError, zlib.error) as failure:
             gap = gap or Found(source.at, 0, error=str(failure))
             while True:  # on to the next place where a record may begin
@@ -159,7 +178,9 @@ def salvage(stream: BinaryIO) -> Iterator[Found]:
             gap.length = source.at - gap.offset
             yield gap
             gap = None
-        yield Found(source.at, size, headers, block)
+        for found in records:
+            found.offset, found.length = source.at, size
+            yield found
         source.skip(size)
     if gap:
         gap.length = source.at - gap.offset
@@ -171,7 +192,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     Returns a row per record and per gap: ``file``, ``offset`` and ``length`` in it, ``headers`` (names in lower case),
     ``payload`` (for HTTP records what follows the HTTP headers) and ``error``, which is null for records and tells for a
-    gap why its first byte could not be read. Files are streamed, one record at a time in memory; an empty file has no rows.
+    gap why its first byte could not be read. Files are streamed, one record or gzip member at a time in memory; an empty file has no rows.
     """
 
     def parse(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -179,7 +200,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         for file in (name for batch in batches for name in batch["path"]):
             rows, size = [], 0
             with _open(file, "open_input_stream")[1] as stream:
-                # Archives are compressed record by record, which the parser undoes itself.
+                # The parser undoes the compression itself, member by member.
                 for found in salvage(stream):
                     payload = found.block
                     if found.headers.get("content-type", "").startswith("application/http"):

@@ -29,6 +29,23 @@ def test_salvage_passes_over_damage(compressed):
     assert list(warc.salvage(io.BytesIO(b""))) == []
 
 
+def test_salvage_reads_every_record_of_a_shared_member():
+    plain = [record(i, False) for i in range(4)]
+    # Deliberately corrupted for the test: the damaged record has lost its middle.
+    damaged = record(9, False)[:90] + record(9, False)[300:]
+    for parts, expected in (
+        (plain, [0, 1, 2, 3]),
+        ([plain[0], damaged, *plain[1:]], [0, None, 1, 2, 3]),
+        ([damaged, plain[1]], [None, 1]),
+        ([plain[0], b"left over"], [0, None]),
+    ):
+        member = gzip.compress(b"".join(parts), mtime=0)
+        found = list(warc.salvage(io.BytesIO(member + record(7))))
+        names = [None if i is None else f"<urn:page:{i}>" for i in [*expected, 7]]
+        assert [f.headers.get("warc-record-id") for f in found] == names
+        assert {(f.offset, f.length) for f in found[:-1]} == {(0, len(member))} and found[-1].offset == len(member)
+
+
 def test_archives_round_trip_with_revisits(spark, out_dir):
     pages = spark.createDataFrame(
         [(1, "http://a.example/ x", "é" * 100), (2, None, "é" * 100), (3, "u", None), (4, "u", "short"), (5, "u", "short")],
