@@ -16,10 +16,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from stockroom.plans import cleaning, dictionary, files, kpi, quality, reports, sheets
+from stockroom.plans import cleaning, dictionary, files, items, kpi, quality, reports, sheets, sites
 from stockroom.streaming import clean_stream, qa_stream, turnover_stream
 
-MODULES = [cleaning, quality, kpi, dictionary, sheets, files, reports, clean_stream, qa_stream, turnover_stream]
+MODULES = [cleaning, quality, kpi, items, sites, dictionary, sheets, files, reports, clean_stream, qa_stream, turnover_stream]
 
 
 def jobs() -> dict:

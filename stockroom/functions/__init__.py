@@ -20,6 +20,7 @@ from stockroom.functions.text import (
     join_values,
     standard_unit,
     period_ordinal,
+    single_spaced,
     trim_ws,
 )
 
@@ -40,6 +41,7 @@ __all__ = [
     "join_values",
     "percent",
     "period_ordinal",
+    "single_spaced",
     "to_quantity",
     "trim_ws",
 ]

@@ -46,6 +46,11 @@ def clean_label(c: Column | str) -> Column:
     return F.upper(trim_ws(as_column(c).cast("string")))
 
 
+def single_spaced(c: Column | str) -> Column:
+    """A label with every inner run of white space as one space."""
+    return F.regexp_replace(clean_label(c), f"[{WHITESPACE}]+", " ")
+
+
 def clean_code(c: Column | str) -> Column:
     """Material code: upper-cased, everything but A-Z and 0-9 removed, ``NAN`` becomes null.
 

@@ -6,7 +6,7 @@ so every join here is between file-level tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom import config
@@ -90,6 +90,11 @@ def with_site(df: DataFrame, files: DataFrame) -> DataFrame:
     return df.join(files.select("file_id", "site"), "file_id", "left")
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86_400).cast("int"))
+
+
 def delivery_delays(files: DataFrame, years: DataFrame) -> DataFrame:
     """Days from the end of a reference month to the first arrival of its file, per site, ranked by lateness.
 
@@ -103,6 +108,6 @@ def delivery_delays(files: DataFrame, years: DataFrame) -> DataFrame:
     first = dated.groupBy("site", "ref_year", "month").agg(
         F.min("received_at").alias("received_at"), F.max(F.last_day(F.make_date("ref_year", calendar, F.lit(1)))).alias("_end")
     )
-    delay = first.withColumn("days_late", F.date_diff(F.to_date("received_at"), "_end").cast("int"))
+    delay = first.withColumn("days_late", F.date_diff(utc_date(F.col("received_at")), "_end").cast("int"))
     order = Window.partitionBy("ref_year", "month").orderBy(F.desc("days_late"))
     return delay.withColumn("late_rank", F.rank().over(order).cast("long")).drop("_end")

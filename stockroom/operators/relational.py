@@ -36,3 +36,40 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
         .withColumn(name, (F.col("_local") + F.col("_offset")).cast("int"))
         .drop("_part", "_local", "_offset")
     )
+
+
+def running_totals(df: DataFrame, group: str, order: Sequence[Column], amount: str) -> DataFrame:
+    """Number the rows of every group in ``order`` and add up ``amount`` before each, however large a group is.
+
+    Adds ``position`` (from 1), ``before`` (the sum over earlier rows of the group) and ``total`` (over the whole group). Rows are
+    range-partitioned by group and order, so a group that holds most of the table lies over many partitions. Each
+    partition numbers and sums its own rows, and what earlier partitions hold of the group is added from their totals, at most one
+    row per partition and group. The order must be total; an exact type of ``amount`` makes the sums independent of the partitions.
+    """
+    part = df.repartitionByRange(F.col(group), *order).withColumn("_part", F.spark_partition_id())
+    path = scratch_dir(df.sparkSession)
+    part.write.parquet(path)
+    dealt = df.sparkSession.read.schema(part.schema).parquet(path)
+    local = Window.partitionBy("_part", group).orderBy(*order)
+    exact = df.schema[amount].dataType
+    numbered = dealt.withColumns(
+        {
+            "_position": F.row_number().over(local),
+            "_sum": F.sum(amount).over(local.rowsBetween(Window.unboundedPreceding, 0)).cast(exact) - F.col(amount),
+        }
+    )
+    parts = dealt.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_rows"), F.sum(amount).cast(exact).alias("_amount"))
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(
+        "_part",
+        group,
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_rows_before"),
+        F.coalesce(F.sum("_amount").over(earlier), F.lit(0)).cast(exact).alias("_amount_before"),
+        F.sum("_amount").over(Window.partitionBy(group)).cast(exact).alias("total"),
+    )
+    return numbered.join(offsets, ["_part", group]).select(
+        *df.columns,
+        (F.col("_position") + F.col("_rows_before")).alias("position"),
+        (F.col("_sum") + F.col("_amount_before")).cast(exact).alias("before"),
+        "total",
+    )

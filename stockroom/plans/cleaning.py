@@ -137,9 +137,9 @@ def refresh_clean_table(spark: SparkSession, new_lines: DataFrame, path: str, ou
 
 
 def received_midpoint(files: DataFrame):
-    """Half-way between the first and the last arrival time of the files."""
+    """Half-way between the first and the last arrival time of the files; None without files."""
     row = files.agg(F.min("received_at").alias("a"), F.max("received_at").alias("b")).first()
-    return row["a"] + (row["b"] - row["a"]) / 2
+    return row["a"] and row["a"] + (row["b"] - row["a"]) / 2
 
 
 def refresh_clean_months(

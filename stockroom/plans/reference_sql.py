@@ -7,7 +7,7 @@ with them. They are written for clarity, not speed.
 
 from stockroom import config
 from stockroom.functions.numbers import NUMBER_PATTERN
-from stockroom.functions.text import WHITESPACE_CHARS
+from stockroom.functions.text import WHITESPACE, WHITESPACE_CHARS
 
 
 def _q(s: str) -> str:
@@ -339,7 +339,9 @@ _ALIASES = "(VALUES " + ", ".join(
 _TARGETS = "(VALUES " + ", ".join(f"({_q(t)}, {i})" for i, t in enumerate(config.SHEET_TARGETS, 1)) + ") AS tg(target, t_ord)"
 
 _RESOLVE = f"""sheetf AS (SELECT * FROM stock_files WHERE stage IN ('original', 'prepared')),
-hdr AS (SELECT file_id, generate_subscripts(headers, 1) AS pos, unnest(headers) AS header FROM sheetf),
+hdr AS (SELECT file_id, pos, header FROM (
+          SELECT file_id, headers, generate_subscripts(headers, 1) AS pos, unnest(headers) AS header FROM sheetf)
+        WHERE list_position(headers, header) = pos),
 hnorm AS (SELECT file_id, pos, header, lower({trim_ws('header')}) AS norm FROM hdr),
 names AS (SELECT file_id, norm, min(pos) AS first_pos, max(pos) AS last_pos FROM hnorm WHERE norm IS NOT NULL GROUP BY file_id, norm),
 exact AS (SELECT file_id, target, arg_min(last_pos, prio) AS pos FROM names JOIN {_ALIASES} ON names.norm = al.alias
@@ -606,6 +608,93 @@ STREAM_MONTHLY_TURNOVER = KPI_REPORT
 STREAM_CLEAN_STOCK = CLEAN_STOCK_TABLE
 REFRESH_CLEAN_MONTHS = CLEAN_STOCK_TABLE
 
+_SITE_LINES = f"""site_lines AS (
+  SELECT * EXCLUDE rn FROM (
+    SELECT *, row_number() OVER (PARTITION BY site, ref_year, code, description, month ORDER BY line_id) AS rn FROM (
+      SELECT l.line_id, f.site, y.ref_year, {code('l.code')} AS code, l.description, {unit('l.uom')} AS uom,
+             {qty('l.stock')} AS stock, {qty('l.real')} AS real, {qty('l.outgoing')} AS outgoing, {label('l.mese_rif')} AS month
+      FROM stock_lines l JOIN stock_files f USING (file_id) LEFT JOIN YEARS y USING (file_id))
+    WHERE site IS NOT NULL AND code <> '' AND month IN ({MONTHS_LIST}))
+  WHERE rn = 1)"""
+
+REBALANCE_SITES = f"""
+WITH {_SITE_LINES.replace('YEARS', '(SELECT DISTINCT file_id, 0 AS ref_year FROM stock_files)')},
+means AS (SELECT code, uom, site, avg(outgoing) AS d, avg((stock + real) / 2) AS g FROM site_lines GROUP BY code, uom, site),
+gifts AS (SELECT code, uom, site, sum(amount) OVER w AS stop, amount FROM (
+            SELECT *, g - {config.TARGET_FACTOR} * d AS amount FROM means WHERE g > {config.TARGET_FACTOR} * d)
+          WINDOW w AS (PARTITION BY code, uom ORDER BY site COLLATE C)),
+needs AS (SELECT code, uom, site, sum(amount) OVER w AS stop, amount FROM (
+            SELECT *, {config.TARGET_FACTOR} * d - g AS amount FROM means WHERE g < {config.SAFETY_FACTOR} * d)
+          WINDOW w AS (PARTITION BY code, uom ORDER BY site COLLATE C))
+SELECT * FROM (
+  SELECT g.code, g.uom, g.site AS from_site, n.site AS to_site,
+         least(g.stop, n.stop) - greatest(g.stop - g.amount, n.stop - n.amount) AS quantity
+  FROM gifts g JOIN needs n ON g.code = n.code AND g.uom = n.uom)
+WHERE quantity >= 0.001
+"""
+
+STOCK_ROLL_FORWARD = f"""
+WITH {_SITE_LINES.replace('YEARS', 'file_years')},
+sums AS (SELECT site, ref_year, code, month, list_position([{MONTHS_LIST}], month) AS n, sum(stock) AS closing, sum(outgoing) AS outgoing
+         FROM site_lines WHERE ref_year IS NOT NULL GROUP BY site, ref_year, code, month),
+linked AS (SELECT s.site, s.ref_year, s.code, s.month, b.closing AS opening, s.outgoing, s.closing,
+                  s.closing - b.closing + s.outgoing AS raw
+           FROM sums s JOIN sums b ON b.site = s.site AND b.ref_year = s.ref_year AND b.code = s.code AND b.n = s.n - 1
+           WHERE s.month NOT IN ('GENNAIO', 'APRILE')),
+balanced AS (SELECT *, CASE WHEN abs(raw) < 1e-9 * (opening + closing + outgoing) THEN 0 ELSE raw END AS x FROM linked)
+SELECT site, ref_year, code, month, opening, outgoing, closing, greatest(x, 0.0) AS receipts, greatest(-x, 0.0) AS lost FROM balanced
+"""
+
+ABC_CLASSES = f"""
+{_KPI_BASE},
+items AS (SELECT c.uom, c.code, round(sum(c.outgoing), 6) AS consumo_tot FROM kclean c JOIN measures m USING (line_id)
+          WHERE c.code IS NOT NULL GROUP BY c.uom, c.code),
+ranked AS (SELECT *, row_number() OVER w AS position, sum(CAST(consumo_tot AS DECIMAL(38, 6))) OVER w AS upto,
+                  sum(CAST(consumo_tot AS DECIMAL(38, 6))) OVER (PARTITION BY uom) AS total
+           FROM items WINDOW w AS (PARTITION BY uom ORDER BY consumo_tot DESC, code COLLATE C ROWS UNBOUNDED PRECEDING)),
+placed AS (SELECT *, upto - CAST(consumo_tot AS DECIMAL(38, 6)) AS before FROM ranked)
+SELECT uom, code, consumo_tot, position, CASE WHEN total > 0 THEN 100 * CAST(upto AS DOUBLE) / CAST(total AS DOUBLE) END AS cum_pct,
+       CASE WHEN consumo_tot = 0 THEN 'C' WHEN before * 100 < total * 80 THEN 'A' WHEN before * 100 < total * 95 THEN 'B' ELSE 'C' END AS classe
+FROM placed
+"""
+
+_SPACED = f"nullif(regexp_replace({label('description')}, '[{WHITESPACE}]+', ' ', 'g'), '')"
+ITEM_MASTER = f"""
+WITH l AS (SELECT DISTINCT line_id, file_id, {code('code')} AS code, {_SPACED} AS description, {unit('uom')} AS uom
+           FROM stock_lines WHERE {code('code')} <> ''),
+d AS (SELECT code, description, row_number() OVER (PARTITION BY code ORDER BY count(*) DESC, description COLLATE C) AS r
+      FROM l WHERE description IS NOT NULL GROUP BY code, description),
+u AS (SELECT code, uom, row_number() OVER (PARTITION BY code ORDER BY count(*) DESC, uom COLLATE C) AS r FROM l GROUP BY code, uom),
+t AS (SELECT code, count(DISTINCT description) AS descriptions, count(DISTINCT uom) AS units, count(*) AS lines,
+             count(DISTINCT site) AS sites, min(received_at) AS first_received, max(received_at) AS last_received
+      FROM l LEFT JOIN stock_files USING (file_id) GROUP BY code)
+SELECT t.code, d.description, descriptions, u.uom, units, lines, sites, first_received, last_received
+FROM t LEFT JOIN d ON d.code = t.code AND d.r = 1 JOIN u ON u.code = t.code AND u.r = 1
+"""
+
+PREPARATION_CHANGES = f"""
+WITH {_RESOLVE},
+wide AS (SELECT file_id, {', '.join(f"max(position) FILTER (WHERE target = {_q(t)}) AS {t}_pos" for t in config.SHEET_TARGETS)}
+         FROM chosen GROUP BY file_id),
+stems AS (SELECT file_id, stage, received_at, {_FILE_STEM} AS file FROM sheetf),
+cells AS (SELECT s.file, s.stage, {code('r.cells[w.code_pos]')} AS code, r.cells[w.description_pos] AS description,
+                 {', '.join(f"{num(f'r.cells[w.{q}_pos]')} AS {q}" for q in config.QUANTITIES)},
+                 row_number() OVER (PARTITION BY s.file, s.stage, {code('r.cells[w.code_pos]')}, r.cells[w.description_pos]
+                                    ORDER BY s.received_at NULLS FIRST, r.file_id, r.row_no) AS rn
+          FROM sheet_rows r JOIN stems s USING (file_id) JOIN wide w USING (file_id)
+          WHERE len(list_filter(r.cells, lambda c: c IS NOT NULL)) > 0
+            AND s.file IN (SELECT file FROM stems GROUP BY file HAVING count(DISTINCT stage) = 2)),
+b AS (SELECT *, 1 AS here FROM cells WHERE rn = 1 AND stage = 'original'),
+a AS (SELECT *, 1 AS here FROM cells WHERE rn = 1 AND stage = 'prepared')
+SELECT coalesce(b.file, a.file) AS file, coalesce(b.code, a.code) AS code, coalesce(b.description, a.description) AS description,
+       CASE WHEN b.here IS NULL THEN 'added' WHEN a.here IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       b.stock AS stock_raw, a.stock AS stock_clean, b.real AS real_raw, a.real AS real_clean,
+       b.outgoing AS outgoing_raw, a.outgoing AS outgoing_clean
+FROM b FULL JOIN a ON a.file = b.file AND a.code IS NOT DISTINCT FROM b.code AND a.description IS NOT DISTINCT FROM b.description
+WHERE b.here IS NULL OR a.here IS NULL OR a.stock IS DISTINCT FROM b.stock OR a.real IS DISTINCT FROM b.real
+   OR a.outgoing IS DISTINCT FROM b.outgoing
+"""
+
 REFERENCE_SQL = {
     "clean_stock_table": CLEAN_STOCK_TABLE,
     "quality_report": QUALITY_REPORT,
@@ -666,6 +755,11 @@ REFERENCE_SQL = {
     "unit_mix_by_item": UNIT_MIX_BY_ITEM,
     "delivery_delay": DELIVERY_DELAY,
     "validate_stock_lines": VALIDATE_STOCK_LINES,
+    "rebalance_sites": REBALANCE_SITES,
+    "stock_roll_forward": STOCK_ROLL_FORWARD,
+    "abc_classes": ABC_CLASSES,
+    "item_master": ITEM_MASTER,
+    "preparation_changes": PREPARATION_CHANGES,
     "latest_wins_clean_stock": LATEST_WINS_CLEAN_STOCK,
     "stream_clean_stock": STREAM_CLEAN_STOCK,
     "stream_qa_metrics": STREAM_QA_METRICS,
