@@ -28,6 +28,12 @@ HEADER_ALIASES = {
     "outgoing": ["scaricare", "to_download", "withdrawal_quantity", "ship_outgoing", "stock_scarico"],
 }
 
+# Cell texts of a workbook that mean "no value", besides an empty cell; compared exactly.
+MISSING_CELLS = [
+    "", "NA", "N/A", "n/a", "<NA>", "#N/A", "#N/A N/A", "#NA", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan",
+    "1.#IND", "1.#QNAN", "-1.#IND", "-1.#QNAN",
+]
+
 # Unit spellings (after upper-casing and trimming) that mean "unknown" and become the default.
 DEFAULT_UNIT = "KG"
 UNKNOWN_UNITS = ["PAGINA", "PAGES", "NAN", ""]

@@ -99,6 +99,9 @@ INTEGRATED_CLEAN_ORDERED = StructType(
     ]
 )
 
+# Workbooks cleaned straight from their folder: the integrated table without the source.
+WORKBOOK_CLEAN = StructType([f for f in INTEGRATED_CLEAN.fields if f.name != "source"])
+
 FILE_YEARS = _schema(("file_id", LongType()), ("ref_year", IntegerType()))
 
 SCHEMAS = {

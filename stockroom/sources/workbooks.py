@@ -136,8 +136,11 @@ def _cell_value(c, strings: list[str], date_styles: set[int]) -> tuple[str | Non
     return raw, "n"
 
 
-def parse_workbook(content: bytes) -> tuple[list[str | None], list[tuple[int, list, list]]]:
-    """Header list and ``(src_row, cells, kinds)`` data rows of a workbook's first sheet."""
+def parse_workbook(content: bytes, blank_tail: bool = True) -> tuple[list[str | None], list[tuple[int, list, list]]]:
+    """Header list and ``(src_row, cells, kinds)`` data rows of a workbook's first sheet.
+
+    Without ``blank_tail`` the rows end with the last one that holds any text.
+    """
     try:
         z = zipfile.ZipFile(io.BytesIO(content))
         strings, date_styles = _shared_strings(z), _date_styles(z)
@@ -169,15 +172,17 @@ def parse_workbook(content: bytes) -> tuple[list[str | None], list[tuple[int, li
         data.append(
             (r - header_row, [cells.get(k, (None, ""))[0] for k in range(width)], [cells.get(k, (None, "blank"))[1] for k in range(width)])
         )
+    while data and not blank_tail and not any(data[-1][1]):
+        data.pop()
     return header, data
 
 
-def _scan_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _scan_batches(batches: Iterator[pd.DataFrame], blank_tail: bool = True) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
         for path, content in zip(batch["path"], batch["content"]):
             try:
-                header, data = parse_workbook(bytes(content))
+                header, data = parse_workbook(bytes(content), blank_tail)
             except WorkbookError as exc:
                 out.append((path, None, None, None, None, str(exc) or "unreadable workbook"))
                 continue
@@ -212,23 +217,26 @@ class MissingWorkbookError(FileNotFoundError):
     """Raised when workbooks listed in a manifest are not in the folder."""
 
 
-def scan_manifest(spark: SparkSession, manifest: DataFrame, folder: str) -> DataFrame:
+def scan_manifest(spark: SparkSession, manifest: DataFrame, folder: str, blank_tail: bool = True) -> DataFrame:
     """Scan the workbooks a manifest lists, tagged with their period and manifest order.
 
-    ``manifest`` has ``file_name`` and ``period`` (and optionally ``src_ord``, else the order
-    of the names). Listed files missing from ``folder`` stop the scan with an error naming
-    them; files in the folder that the manifest does not list are ignored.
+    ``manifest`` has ``file_name`` and ``period``, optionally ``src_ord`` (anything that sorts, else the order of the names) and
+    further columns, which are carried along. Listed files missing from ``folder`` stop the scan with an error naming them
+    all, before any workbook is opened; files in the folder that the manifest does not list are not read. Without ``blank_tail``
+    rows below the last one with text are left out.
     """
     if "src_ord" not in manifest.columns:
         from stockroom.operators.relational import global_rank
 
         manifest = global_rank(manifest, [F.col("file_name")], "src_ord")
-    scan = scan_workbooks(spark, folder).withColumn("file_name", F.regexp_extract("file", r"([^/]+)$", 1))
-    found = scan.select("file_name").distinct()
-    missing = manifest.join(found, "file_name", "left_anti").select("file_name").collect()
+    found = spark.read.format("binaryFile").load(folder).withColumn("file_name", F.regexp_extract("path", r"([^/]+)$", 1))
+    missing = manifest.join(found.select("file_name"), "file_name", "left_anti").select("file_name").distinct().collect()
     if missing:
         raise MissingWorkbookError("workbooks not found: " + ", ".join(sorted(r["file_name"] for r in missing)))
-    return scan.join(manifest.select("file_name", "period", "src_ord"), "file_name").drop("file_name")
+    listed = found.join(manifest, "file_name", "left_semi").select("path", "content")
+    scan = listed.mapInPandas(lambda batches: _scan_batches(batches, blank_tail), SCAN_SCHEMA)
+    named = scan.withColumn("file_name", F.regexp_extract("file", r"([^/]+)$", 1))
+    return named.join(manifest, "file_name").drop("file_name")
 
 
 def check_scanned(scan: DataFrame) -> None:

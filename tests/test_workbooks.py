@@ -123,3 +123,36 @@ def test_manifest_scan_tags_periods_and_stops_on_missing_files(spark):
     with pytest.raises(MissingWorkbookError, match="c_apr26.xlsx"):
         scan_manifest(spark, listed, folder)
     assert scan_workbooks(spark, os.path.join(folder, "absent"), optional=True).count() == 0
+
+
+def cell(text: str) -> str:
+    return f'<c t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
+
+
+def test_folder_to_clean_table(spark, out_dir):
+    from stockroom.plans.workbooks import clean_workbook_folder
+
+    # Made-up sheets: missing-value texts, a code with leading zeros, blank rows inside and below the data.
+    head = f'<row r="1">{cell("Codice")}{cell("Descrizione")}{cell("Giacenza")}{cell("Codice")}</row>'
+    first = f'{head}<row r="2">{cell("007")}{cell("N/A")}{cell("3")}{cell("x")}</row><row r="4">{cell("NULL")}{cell(" ")}{cell("nan")}</row><row r="5">{cell("")}</row>'
+    second = f'{head}<row r="2">{cell("0-07")}{cell("")}{cell("9")}</row><row r="3">{cell("B")}{cell("NAN")}{cell("-4")}</row>'
+    folder = tempfile.mkdtemp(prefix="stockroom-wb-")
+    for name, rows in (("b first.xlsx", first), ("a second.xlsx", second)):
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(build(rows))
+    with open(os.path.join(folder, "unlisted.xlsx"), "wb") as fh:
+        fh.write(b"never opened")  # made-up bytes for the test
+    manifest = spark.createDataFrame(
+        [(1, "b first.xlsx", "Maggio ", 1), (2, "a second.xlsx", "Maggio ", 2)], "file_id long, file_name string, period string, src_ord int"
+    )
+    got = clean_workbook_folder(spark, manifest, folder, out_dir).collect()
+    assert {(r.file_id, r.row_no, r.code, r.description, r.uom, r.stock, r.mese_rif) for r in got} == {
+        (1, 1, "007", None, "KG", 3.0, "Maggio "), (1, 2, None, None, "KG", 0.0, "Maggio "), (1, 3, None, " ", "KG", 0.0, "Maggio "),
+        (2, 2, "B", "NAN", "KG", 0.0, "Maggio "),
+    }
+
+    with open(os.path.join(folder, "a second.xlsx"), "wb") as fh:
+        fh.write(b"PK cut off")  # a deliberately corrupted workbook, made up for the test
+    with pytest.raises(WorkbookError, match="a second.xlsx"):
+        clean_workbook_folder(spark, manifest, folder, out_dir)
+    assert spark.read.parquet(f"{out_dir}/clean_workbooks").count() == 4
