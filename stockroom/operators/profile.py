@@ -157,6 +157,35 @@ def value_frequencies(df: DataFrame, order: str, columns: Sequence[str] | None =
     )
 
 
+def digest_frequencies(
+    df: DataFrame, order: str, columns: Sequence[str] | None = None, whole: Sequence[str] = ("uom", "mese_rif"), width: int = config.EXAMPLE_WIDTH
+) -> DataFrame:
+    """``value_frequencies`` with values told apart by a 128-bit hash and cut to ``width`` characters, for columns of any text length.
+
+    What is shuffled per distinct value is its hash, its beginning and two numbers, however long the texts are. The columns in
+    ``whole``, whose full values the dictionary lists, keep them.
+    """
+    cols = _columns(df, columns)
+
+    def cell(i: int, c: str) -> Column:
+        value = value_text(df, c)
+        shown = value if c in whole else F.left(value, F.lit(width))
+        return F.struct(F.lit(i).alias("position"), F.xxhash64(value).alias("h1"), F.xxhash64(F.lit(i), value).alias("h2"), shown.alias("value"))
+
+    cells = F.explode(F.array(*[cell(i, c) for i, c in enumerate(cols, 1)]))
+    found = df.select(F.col(order).alias("_order"), cells.alias("_cell")).select("_order", "_cell.*").filter(F.col("value").isNotNull())
+    return (
+        found.groupBy("position", "h1", "h2", "value")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("_order").alias("first"))
+        .select("position", "value", "n", "first")
+    )
+
+
+def known_first(columns: Sequence[str], known: Sequence[str] = config.STANDARD_COLUMNS) -> list[str]:
+    """Column names with the known ones first, in their own order, and the others behind them as they come."""
+    return [c for c in known if c in columns] + [c for c in columns if c not in known]
+
+
 def profile_cardinality(freq: DataFrame) -> DataFrame:
     """Distinct non-null values per column position."""
     return freq.groupBy("position").agg(F.count(F.lit(1)).alias("cardinality"))

@@ -25,7 +25,7 @@ def _publish_dictionary(df: DataFrame, notes: DataFrame, columns: list[str], pat
     The value frequencies feed four parts of the dictionary; they are staged once as files so
     each part reads them instead of recomputing the unpivot and its aggregation.
     """
-    with staged(profile.value_frequencies(df, "line_id", columns), out_dir) as freq:
+    with staged(profile.digest_frequencies(df, "line_id", columns), out_dir) as freq:
         write_tables({"dictionary": profile.data_dictionary(df, "line_id", notes, columns, freq=freq)}, path)
 
 
@@ -41,6 +41,20 @@ def data_dictionary(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{path}/dictionary")
 
 
+def extended_data_dictionary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Profile the clean table together with its lines' source files, the standard columns first; write and return it.
+
+    Any further column of the profiled table gets a row, with its type taken from the schema.
+    """
+    notes = read_table(spark, tables_dir, "column_notes")
+    path = job_output_dir(spark, "extended_data_dictionary", tables_dir, out_dir)
+    clean = _clean(spark, tables_dir)
+    source = common.files(spark, tables_dir).select("file_id", "site", "file_name", "received_at")
+    with staged(clean.join(source, "file_id", "left").select(*clean.columns, *source.columns[1:]), out_dir) as rows:
+        _publish_dictionary(rows, notes, profile.known_first(rows.columns), path, out_dir)
+    return spark.read.parquet(f"{path}/dictionary")
+
+
 def raw_lines_dictionary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Profile all ten columns of the raw stock lines with the column notes; write and return it."""
     lines = common.lines(spark, tables_dir)

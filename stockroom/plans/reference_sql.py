@@ -429,7 +429,7 @@ def _profile_sql(source: str, columns: list[tuple[str, str]], top: str | None, d
     def text(c: str, t: str) -> str:
         if t == "float":
             return f"replace(CAST(CASE WHEN {c} = 0 THEN 0.0 ELSE {c} END AS VARCHAR), 'e', 'E')"
-        return f"CAST({c} AS VARCHAR)"
+        return f"CAST({_UTC(c) if t == 'datetime' else c} AS VARCHAR)"
 
     vals = " UNION ALL ".join(
         f"SELECT {i} AS position, line_id, {text(c, t)} AS value FROM src" for i, (c, t) in enumerate(columns, 1)
@@ -472,6 +472,13 @@ _CLEAN_TYPES = [("code", "string"), ("description", "string"), ("uom", "string")
 
 DATA_DICTIONARY = f"WITH {_CLEAN}, {_KCLEAN}, " + _profile_sql("SELECT * FROM kclean", _CLEAN_TYPES, "uom", "mese_rif")
 
+EXTENDED_DATA_DICTIONARY = f"WITH {_CLEAN}, {_KCLEAN}, " + _profile_sql(
+    "SELECT k.*, f.site, f.file_name, f.received_at FROM kclean k LEFT JOIN stock_files f USING (file_id)",
+    [*_CLEAN_TYPES, ("line_id", "integer"), ("file_id", "integer"), ("site", "string"), ("file_name", "string"), ("received_at", "datetime")],
+    "uom",
+    "mese_rif",
+)
+
 RAW_LINES_DICTIONARY = "WITH " + _profile_sql(
     "SELECT * FROM stock_lines",
     [("line_id", "integer"), ("file_id", "integer"), ("row_no", "integer"), ("code", "string"),
@@ -760,6 +767,7 @@ REFERENCE_SQL = {
     "abc_classes": ABC_CLASSES,
     "item_master": ITEM_MASTER,
     "preparation_changes": PREPARATION_CHANGES,
+    "extended_data_dictionary": EXTENDED_DATA_DICTIONARY,
     "latest_wins_clean_stock": LATEST_WINS_CLEAN_STOCK,
     "stream_clean_stock": STREAM_CLEAN_STOCK,
     "stream_qa_metrics": STREAM_QA_METRICS,

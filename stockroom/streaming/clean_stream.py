@@ -1,42 +1,33 @@
-"""Keep the clean stock table current while stock lines arrive.
-
-Batches only ever add rows: the first line of each key among their own. Readers take the first line over all
-batches, so a late line replaces a kept one without any file being rewritten or removed. A batch that was
-stopped half-way and runs again adds copies, which count once.
-"""
+"""Keep the clean stock table current while stock lines arrive."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from stockroom import config
-from stockroom.operators.cleaning import clean_stock, keep_first
-from stockroom.sources import read_dataset, table_stream
-from stockroom.sources.sinks import append_dataset, source_output_dir
-from stockroom.sources.tables import CLEAN_STOCK
+from stockroom.sources import table_stream
+from stockroom.sources.sinks import source_output_dir
+from stockroom.streaming.clean_table import add_batch, merge_batches, read_clean_table
 from stockroom.streaming.common import run_until_caught_up
 
 
-def add_lines(batch: DataFrame, table: str) -> None:
-    """Add one batch of raw stock lines to the clean table at ``table``, which the first batch creates."""
-    append_dataset(clean_stock(batch), table)
-
-
-def current_stock(spark: SparkSession, table: str, where: Column | None = None) -> DataFrame:
-    """The clean stock table as of the last batch; ``where`` may filter on the month label."""
-    return keep_first(read_dataset(spark, table, CLEAN_STOCK, where), config.KEY_COLUMNS, ["line_id"])
-
-
 def stream_clean_stock(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_batch: int | None = None
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_batch: int | None = None, merge_every: int = 1
 ) -> DataFrame:
     """Stream stock lines into the clean table until caught up; return the table.
 
-    Progress lives in a checkpoint folder next to the table, so a later call resumes after
-    the last finished batch.
+    Each batch is merged into the months it touches, so the written table has one row per key after every batch. With many small
+    batches, ``merge_every`` lets some of them wait and be merged together; what still waits at the end is merged then. Progress lives
+    in a checkpoint folder next to the table: a later call resumes after the last finished batch, and one that runs again is
+    recognised by its number.
     """
     root = source_output_dir(spark, "stream_clean_stock", tables_dir, out_dir)
-    table, checkpoint = f"{root}/clean_stock", f"{root}/_checkpoint"
+    table = f"{root}/clean_stock"
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if len(add_batch(batch, table, batch_id).waiting) >= merge_every:
+            merge_batches(spark, table)
+
     source = table_stream(spark, tables_dir, "stock_lines", max_files_per_batch)
-    run_until_caught_up(source, "stream_clean_stock", checkpoint, lambda batch, _: add_lines(batch, table))
-    return current_stock(spark, table)
+    run_until_caught_up(source, "stream_clean_stock", f"{root}/_checkpoint", apply)
+    merge_batches(spark, table)
+    return read_clean_table(spark, table)

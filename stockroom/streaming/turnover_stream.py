@@ -1,48 +1,57 @@
 """Maintain monthly turnover and DIO while stock lines arrive.
 
-A late line can replace the line that de-duplication kept, so monthly sums cannot simply be
-added up. Each batch is first added to the clean table, then the sums of only the months it
-touches are recomputed into a small per-label table; the KPIs are derived from that table.
+A late line can replace the line that de-duplication kept. Spark's state store holds, for each key, the kept line and its amounts.
+A line that takes its place subtracts the old amounts from the month and adds its own, so a batch looks up only the keys that it
+brings, and the order of batches does not matter. Each batch leaves the changes of at most one row per month.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stockroom import config
-from stockroom.functions import clean_label, guarded_ratio, period_ordinal
+from stockroom.functions import guarded_ratio
+from stockroom.operators.cleaning import blank_code_as_null, clean_values
+from stockroom.operators.kpi import line_measures
+from stockroom.sources import table_stream
 from stockroom.sources.sinks import source_output_dir
-from stockroom.sources import refresh_partitions, table_stream
-from stockroom.plans.cleaning import month_label_filter
-from stockroom.streaming.clean_stream import add_lines, current_stock
 from stockroom.streaming.common import run_until_caught_up
 
+CHANGES = "mese_rif string, mese_n int, consumo double, stock_avg double, lines long"
+KEPT = "line_id long, consumo double, stock_avg double"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def _label_sums(clean: DataFrame) -> DataFrame:
-    return clean.groupBy("mese_rif").agg(
-        F.sum("outgoing").alias("sum_consumo"),
-        F.sum((F.col("stock") + F.col("real")) / 2).alias("sum_stock_avg"),
-        F.count(F.lit(1)).alias("lines"),
-    )
+
+def corrections(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What the lines of one key change in their month's sums: nothing, one more line, or another line in place of the kept one."""
+    before = state.get if state.exists else None
+    kept = before
+    for part in rows:
+        first = part.loc[part["line_id"].idxmin()]
+        if kept is None or first["line_id"] < kept[0]:
+            kept = (int(first["line_id"]), float(first["consumo"]), float(first["stock_avg"]))
+            month = (first["mese_rif"], int(first["mese_n"]))
+    if kept == before:
+        return
+    state.update(kept)
+    old = before or (None, 0.0, 0.0)
+    change = (*month, kept[1] - old[1], kept[2] - old[2], int(before is None))
+    yield pd.DataFrame([change], columns=["mese_rif", "mese_n", "consumo", "stock_avg", "lines"])
 
 
-def monthly_from_sums(sums: DataFrame) -> DataFrame:
-    """Monthly turnover and DIO from per-label sums (labels normalized to reporting months)."""
-    month = clean_label(F.col("mese_rif"))
-    monthly = (
-        sums.withColumn("_m", month)
-        .filter(F.col("_m").isin(config.MONTHS))
-        .groupBy(F.col("_m").alias("mese_rif"))
-        .agg(
-            F.sum("sum_consumo").alias("consumo_tot"),
-            (F.sum("sum_stock_avg") / F.sum("lines")).alias("stock_med"),
-        )
+def monthly_from_changes(changes: DataFrame) -> DataFrame:
+    """Monthly turnover and DIO from all changes so far."""
+    sums = changes.groupBy("mese_rif", "mese_n").agg(
+        F.sum("consumo").alias("consumo_tot"), (F.sum("stock_avg") / F.sum("lines")).alias("stock_med")
     )
-    turnover_m = guarded_ratio(F.col("consumo_tot"), F.col("stock_med"), 0.0)
     return (
-        monthly.withColumn("mese_n", period_ordinal(F.col("mese_rif")))
-        .withColumn("turnover_m", turnover_m)
+        sums.withColumn("turnover_m", guarded_ratio(F.col("consumo_tot"), F.col("stock_med"), 0.0))
         .withColumn("turnover_annuo", F.col("turnover_m") * config.PERIODS_PER_YEAR)
         .withColumn("DIO", guarded_ratio(F.lit(float(config.DAYS_PER_YEAR)), F.col("turnover_annuo"), None))
         .select("mese_rif", "mese_n", "consumo_tot", "stock_med", "turnover_m", "turnover_annuo", "DIO")
@@ -52,18 +61,25 @@ def monthly_from_sums(sums: DataFrame) -> DataFrame:
 def stream_monthly_turnover(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream stock lines into monthly turnover and DIO until caught up; return the monthly table."""
+    """Stream stock lines into monthly turnover and DIO until caught up; return the monthly table.
+
+    Keys are kept as 128-bit hashes, in a state store on disk, so neither long descriptions nor many keys weigh on memory.
+    """
     root = source_output_dir(spark, "stream_monthly_turnover", tables_dir, out_dir)
-    table, sums = f"{root}/clean_stock", f"{root}/label_sums"
+    changes = f"{root}/changes"
+    lines = clean_values(table_stream(spark, tables_dir, "stock_lines", max_files_per_batch).drop("uom"))
+    key = F.md5(F.to_json(F.struct(*config.KEY_COLUMNS)))
+    measures = line_measures(blank_code_as_null(lines.withColumn("key", key)), keep=["key"]).drop("code")
+    found = measures.groupBy("key").applyInPandasWithState(corrections, CHANGES, KEPT, "append", GroupStateTimeout.NoTimeout)
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        add_lines(batch, table)
-        labels = [r["mese_rif"] for r in batch.select("mese_rif").distinct().collect()]
-        touched = current_stock(spark, table, month_label_filter(labels))
-        refresh_partitions(_label_sums(touched), sums)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        sums = batch.groupBy("mese_rif", "mese_n").agg(*[F.sum(c).alias(c) for c in ("consumo", "stock_avg", "lines")])
+        sums.coalesce(1).write.mode("overwrite").parquet(f"{changes}/batch={batch_id}")
 
-    source = table_stream(spark, tables_dir, "stock_lines", max_files_per_batch)
-    run_until_caught_up(source, "stream_monthly_turnover", f"{root}/_checkpoint", apply)
-    return monthly_from_sums(
-        spark.read.schema("sum_consumo double, sum_stock_avg double, lines bigint, mese_rif string").parquet(sums)
-    )
+    store = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        run_until_caught_up(found, "stream_monthly_turnover", f"{root}/_checkpoint", apply)
+    finally:
+        spark.conf.set(STATE_STORE, store)
+    return monthly_from_changes(spark.read.schema(CHANGES).parquet(changes))

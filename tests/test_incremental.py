@@ -1,5 +1,6 @@
 """Streams across stops and restarts, the month refresh, and sketch-based estimates."""
 
+import glob
 import os
 import random
 import tempfile
@@ -15,7 +16,7 @@ from stockroom.plans import cleaning as cleaning_jobs
 from stockroom.plans import common, dictionary, kpi
 from stockroom.plans import quality as quality_jobs
 from stockroom.sources.tables import CLEAN_STOCK
-from stockroom.streaming import clean_stream
+from stockroom.streaming import clean_table
 from stockroom.streaming.clean_stream import stream_clean_stock
 from stockroom.streaming.qa_stream import stream_qa_metrics
 from stockroom.streaming.turnover_stream import stream_monthly_turnover
@@ -67,30 +68,49 @@ def test_replayed_batch_changes_nothing(spark, out_dir):
     table = os.path.join(out_dir, "replay")
     first = lines.filter(F.col("file_id") % 2 == 0)
     second = lines.filter(F.col("file_id") % 2 == 1)
-    for batch in (first, second, second):
-        clean_stream.add_lines(batch, table)
-    assert same(clean_stream.current_stock(spark, table), common.clean(spark, tables_dir))
+    for number, batch in ((0, first), (1, second), (1, second)):
+        clean_table.add_batch(batch, table, number)
+        version = clean_table.merge_batches(spark, table)
+    assert same(clean_table.read_clean_table(spark, table), common.clean(spark, tables_dir))
+    # The replay and a merge without new batches publish nothing.
+    assert version.number == 4 and clean_table.merge_batches(spark, table) == version
 
 
-def test_clean_stream_recovers_from_a_batch_that_stopped_half_way(spark, out_dir, monkeypatch):
+def test_clean_stream_recovers_from_a_merge_that_stopped_half_way(spark, out_dir, monkeypatch):
     tables_dir = data_dir("sf0.001")
     folder, parts = arrival_folder(tables_dir)
     deliver(folder, parts[:2])
-    stream_clean_stock(spark, folder, out_dir)
+    before = stream_clean_stock(spark, folder, out_dir)
+    rows = before.count()
     deliver(folder, parts[2:])
-    add = clean_stream.add_lines
+    write = clean_table.write_dataset
 
-    def stop_half_way(batch, table):
-        add(batch.filter(F.col("line_id") % 2 == 0), table)
+    def stop_half_way(df, path):
+        write(df.filter(F.col("line_id") % 2 == 0), path)
         raise RuntimeError("stopped")
 
-    monkeypatch.setattr(clean_stream, "add_lines", stop_half_way)
+    monkeypatch.setattr(clean_table, "write_dataset", stop_half_way)
     with pytest.raises(StreamingQueryException):
         stream_clean_stock(spark, folder, out_dir)
-    monkeypatch.setattr(clean_stream, "add_lines", add)
+    # Readers still see the whole version before.
+    (table,) = glob.glob(f"{out_dir}/stream_clean_stock/source=*/clean_stock")
+    assert same(clean_table.read_clean_table(spark, table), before) and before.count() == rows
+    monkeypatch.setattr(clean_table, "write_dataset", write)
     assert same(stream_clean_stock(spark, folder, out_dir), common.clean(spark, tables_dir))
 
 
+def test_files_follow_the_size_of_a_month_not_its_batches(spark, out_dir):
+    lines = common.lines(spark, data_dir("sf0.001")).filter(F.col("mese_rif") == "GENNAIO")
+    table, counts = os.path.join(out_dir, "months"), []
+    for number in range(12):
+        clean_table.add_batch(lines.filter(F.col("line_id") % 12 == number), table, number)
+        if number in (0, 5, 11):
+            version = clean_table.merge_batches(spark, table)
+            counts.append(len(glob.glob(f"{table}/months/{dict(version.months)['GENNAIO']}/*/part-*.parquet")))
+    assert max(counts) <= 1 and len(version.months) == 1
+    assert clean_table.latest(spark, os.path.join(out_dir, "absent")).number == 0
+
+
 def test_qa_and_turnover_streams_match_batch(spark, out_dir):
     tables_dir = data_dir("odd")
     folder, parts = arrival_folder(tables_dir)

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from stockroom import config
-from stockroom.operators import cleaning, coverage, files, kpi, quality, sheets
+from stockroom.operators import cleaning, coverage, files, kpi, profile, quality, sheets
 
 LINES = "line_id long, file_id long, row_no int, code string, description string, uom string, stock string, real string, outgoing string, mese_rif string"
 
@@ -273,3 +273,14 @@ def test_every_unreadable_sheet_is_named_and_a_sheet_without_headers_is_read(spa
     assert all(f"f{i}.xlsx" in str(error.value) for i in range(25))
     bare = spark.createDataFrame([(1, "bare.xlsx", [])], files.schema)
     assert {(r.position, r.header) for r in sheets.resolve_headers(bare).collect()} == {(None, None)}
+
+
+def test_long_texts_are_profiled_by_hash_and_beginning(spark):
+    rows = [(i, "x" * 5000 + str(i % 3), "kg" * 20) for i in range(30)] + [(30, None, None), (31, "", "KG" * 20)]
+    df = spark.createDataFrame(rows, "line_id long, note string, uom string")
+    freq = profile.digest_frequencies(df, "line_id", profile.known_first(df.columns))
+    got = sorted((r.position, r.value, r.n, r.first) for r in freq.collect())
+    # The unit comes first and keeps its whole text; three long notes differ only behind what is shown of them.
+    assert got == sorted(
+        [(1, "KG" * 20, 1, 31), (1, "kg" * 20, 30, 0), *[(2, str(i), 1, i) for i in range(32)], (3, "", 1, 31), *[(3, "x" * 25, 10, i) for i in range(3)]]
+    )
