@@ -2,14 +2,17 @@
 
 A late line can replace the line that de-duplication kept. Spark's state store holds, for each key, the kept line and its amounts.
 A line that takes its place subtracts the old amounts from the month and adds its own, so a batch looks up only the keys that it
-brings, and the order of batches does not matter. Each batch leaves the changes of at most one row per month.
+brings and their neighbours in the store, and the order of batches does not matter. Each batch leaves one row of changes per month.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -22,32 +25,46 @@ from stockroom.sources import table_stream
 from stockroom.sources.sinks import source_output_dir
 from stockroom.streaming.common import run_until_caught_up
 
-CHANGES = "mese_rif string, mese_n int, consumo double, stock_avg double, lines long"
-KEPT = "line_id long, consumo double, stock_avg double"
+# The functions below run on executors; shipped by value, they do not need this package there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+CHANGES = "mese_n int, consumo double, stock_avg double, lines long"
+KEY = ["h1", "h2"]
+KEPT = np.dtype([("h1", "i8"), ("h2", "i8"), ("line_id", "i8"), ("mese_n", "i4"), ("consumo", "f8"), ("stock_avg", "f8")])
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def corrections(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What the lines of one key change in their month's sums: nothing, one more line, or another line in place of the kept one."""
-    before = state.get if state.exists else None
-    kept = before
-    for part in rows:
-        first = part.loc[part["line_id"].idxmin()]
-        if kept is None or first["line_id"] < kept[0]:
-            kept = (int(first["line_id"]), float(first["consumo"]), float(first["stock_avg"]))
-            month = (first["mese_rif"], int(first["mese_n"]))
-    if kept == before:
+def first_lines(rows: pd.DataFrame) -> pd.DataFrame:
+    """The line with the smallest id of every key."""
+    return rows.sort_values("line_id", kind="stable").drop_duplicates(KEY)
+
+
+def corrections(_bucket: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What new lines change in the sums of their months.
+
+    Keys share state by bucket, which saves a call per key. New keys add their amounts; lines that take the place of a kept one
+    add theirs and subtract its.
+    """
+    names = list(KEPT.names)
+    old = pd.DataFrame.from_records(np.frombuffer(state.get[0] if state.exists else b"", dtype=KEPT), columns=names)
+    kept = old.assign(known=True)
+    for part in parts:
+        kept = first_lines(pd.concat([kept, part[names].assign(known=False)], ignore_index=True))
+    added = kept[~kept["known"]]
+    if added.empty:
         return
-    state.update(kept)
-    old = before or (None, 0.0, 0.0)
-    change = (*month, kept[1] - old[1], kept[2] - old[2], int(before is None))
-    yield pd.DataFrame([change], columns=["mese_rif", "mese_n", "consumo", "stock_avg", "lines"])
+    state.update((kept[names].to_records(index=False, column_dtypes={n: KEPT[n] for n in names}).tobytes(),))
+    replaced = old.merge(added[KEY], on=KEY)
+    amounts = ["consumo", "stock_avg"]
+    changes = pd.concat([added.assign(lines=1), replaced.assign(lines=-1, **{c: -replaced[c] for c in amounts})])
+    yield changes.groupby("mese_n", as_index=False)[[*amounts, "lines"]].sum()
 
 
 def monthly_from_changes(changes: DataFrame) -> DataFrame:
     """Monthly turnover and DIO from all changes so far."""
-    sums = changes.groupBy("mese_rif", "mese_n").agg(
+    month = F.element_at(F.array(*[F.lit(m) for m in config.MONTHS]), F.col("mese_n")).alias("mese_rif")
+    sums = changes.groupBy(month, "mese_n").agg(
         F.sum("consumo").alias("consumo_tot"), (F.sum("stock_avg") / F.sum("lines")).alias("stock_med")
     )
     return (
@@ -59,21 +76,26 @@ def monthly_from_changes(changes: DataFrame) -> DataFrame:
 
 
 def stream_monthly_turnover(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_batch: int | None = None
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_batch: int | None = None, buckets: int = 4096
 ) -> DataFrame:
     """Stream stock lines into monthly turnover and DIO until caught up; return the monthly table.
 
-    Keys are kept as 128-bit hashes, in a state store on disk, so neither long descriptions nor many keys weigh on memory.
+    Keys are kept as 128-bit hashes, 48 bytes each, in a state store on disk. ``buckets`` should leave some thousand keys in each
+    and cannot change for a table that has state. Lines are reduced to the first of their key where they are read, so
+    a key that many lines share is no burden to its bucket.
     """
     root = source_output_dir(spark, "stream_monthly_turnover", tables_dir, out_dir)
     changes = f"{root}/changes"
     lines = clean_values(table_stream(spark, tables_dir, "stock_lines", max_files_per_batch).drop("uom"))
-    key = F.md5(F.to_json(F.struct(*config.KEY_COLUMNS)))
-    measures = line_measures(blank_code_as_null(lines.withColumn("key", key)), keep=["key"]).drop("code")
-    found = measures.groupBy("key").applyInPandasWithState(corrections, CHANGES, KEPT, "append", GroupStateTimeout.NoTimeout)
+    key = F.to_json(F.struct(*config.KEY_COLUMNS))
+    hashed = lines.withColumns({"h1": F.xxhash64(key), "h2": F.xxhash64(F.lit(1), key)})
+    measures = line_measures(blank_code_as_null(hashed), keep=KEY).select(*KEPT.names)
+    firsts = measures.mapInPandas(lambda batches: map(first_lines, batches), measures.schema)
+    bucketed = firsts.withColumn("bucket", F.pmod("h1", F.lit(buckets))).groupBy("bucket")
+    found = bucketed.applyInPandasWithState(corrections, CHANGES, "kept binary", "append", GroupStateTimeout.NoTimeout)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy("mese_rif", "mese_n").agg(*[F.sum(c).alias(c) for c in ("consumo", "stock_avg", "lines")])
+        sums = batch.groupBy("mese_n").agg(*[F.sum(c).alias(c) for c in ("consumo", "stock_avg", "lines")])
         sums.coalesce(1).write.mode("overwrite").parquet(f"{changes}/batch={batch_id}")
 
     store = spark.conf.get(STATE_STORE)
