@@ -33,11 +33,11 @@ def record_bytes(headers: dict[str, str], block: bytes) -> bytes:
     return VERSION + lines.encode("utf-8") + b"Content-Length: %d\r\n\r\n%b\r\n\r\n" % (len(block), block)
 
 
-def _open(path: str, mode: str):
+def _locate(path: str):
+    """The file system of a path, and the path in it."""
     from pyarrow import fs
 
-    files, name = fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path) if path.startswith("file:") else path)
-    return files, name if mode == "name" else getattr(files, mode)(name)
+    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path) if path.startswith("file:") else path)
 
 
 @dataclass
@@ -45,6 +45,7 @@ class Source:
     """Bytes of an archive from ``at`` on, read piece by piece so that a large file never lies in memory whole."""
 
     stream: BinaryIO
+    size: int | None = None
     at: int = 0
     held: bytes = b""
     ended: bool = False
@@ -99,14 +100,30 @@ def check_block(headers: dict[str, str], block: bytes) -> None:
         raise ValueError("block digest differs")
 
 
+class DamagedMember(ValueError):
+    """A gzip member that is cut off or fails a check; ``data`` is what could be uncompressed before that."""
+
+    def __init__(self, reason: str, data: bytes):
+        super().__init__(reason)
+        self.data = data
+
+
 def _member(source: Source) -> tuple[bytes, int]:
     """The uncompressed gzip member at the source's position and its compressed size."""
     inflate, parts, used = zlib.decompressobj(31), [], 0
     while not inflate.eof:
         if used == len(source.held) and not source.more():
-            raise ValueError("compressed member is cut off")
-        piece = source.held[used : used + READ_BYTES]
-        parts.append(inflate.decompress(piece))
+            raise DamagedMember("compressed member is cut off", b"".join(parts))
+        piece, before = source.held[used : used + READ_BYTES], inflate.copy()
+        try:
+            parts.append(inflate.decompress(piece))
+        except zlib.error as failure:
+            try:  # once more byte by byte, up to the damage
+                for at in range(len(piece)):
+                    parts.append(before.decompress(piece[at : at + 1]))
+            except zlib.error:
+                pass
+            raise DamagedMember(str(failure), b"".join(parts)) from failure
         used += len(piece) - len(inflate.unused_data)
         if not used and not parts[0]:
             raise ValueError("no compressed member")
@@ -138,29 +155,37 @@ def _records(source: Source) -> tuple[int, Iterable[Found]]:
                 raise
             return size, found
         return size, [first] if end == len(data) else chain([first], salvage(io.BytesIO(data[end:])))
-    while b"\r\n\r\n" not in source.held and len(source.held) < READ_BYTES and source.more():
+    while b"\r\n\r\n" not in source.held and not VERSION_LINE.search(source.held, 1) and source.more():
         pass
-    source.has(parse_record(source.held)[2] + 4)
+    end = parse_record(source.held)[2] + 4
+    if source.size is not None and source.at + end > source.size:
+        raise ValueError("record is longer than the rest of the file")
+    source.has(end)
     record, size = _whole(source.held)
     return size, [record]
 
 
-def salvage(stream: BinaryIO) -> Iterator[Found]:
+def salvage(stream: BinaryIO, size: int | None = None) -> Iterator[Found]:
     """All intact records of an archive, compressed or not, and the gaps between them.
 
-    Records and gaps inside one gzip member all have that member's offset and length. A member is uncompressed in memory, and
-    one that is cut off or fails its checksum is a gap as a whole.
+    Records and gaps inside one gzip member all have that member's offset and length. A member is uncompressed in memory. One that is
+    cut off or fails its checksum gives the intact records before the damage, with length 0, and is a gap otherwise. With the
+    ``size`` of the archive, a damaged length that points behind its end costs no reading.
 
     Where a check fails, the search goes on at the next gzip member or version line from which a whole record can
     be read. The bytes passed over become one gap that names the first failure.
     """
-    source = Source(stream)
+    source = Source(stream, size)
     gap: Found | None = None
     while source.has(1):
         source.has(len(VERSION))
         try:
-            size, records = _records(source)
+            taken, records = _records(source)
         except (ValueError, zlib.error) as failure:
+            for found in salvage(io.BytesIO(failure.data)) if isinstance(failure, DamagedMember) else ():
+                if not found.error:
+                    found.offset, found.length = source.at, 0
+                    yield found
             gap = gap or Found(source.at, 0, error=str(failure))
             while True:  # on to the next place where a record may begin
                 places = [source.held.find(MEMBER, 1)]
@@ -179,9 +204,9 @@ def salvage(stream: BinaryIO) -> Iterator[Found]:
             yield gap
             gap = None
         for found in records:
-            found.offset, found.length = source.at, size
+            found.offset, found.length = source.at, taken
             yield found
-        source.skip(size)
+        source.skip(taken)
     if gap:
         gap.length = source.at - gap.offset
         yield gap
@@ -197,11 +222,12 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     def parse(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = ["file", "offset", "length", "headers", "payload", "error"]
-        for file in (name for batch in batches for name in batch["path"]):
+        for file, length in (row for batch in batches for row in zip(batch["path"], batch["length"])):
             rows, size = [], 0
-            with _open(file, "open_input_stream")[1] as stream:
-                # The parser undoes the compression itself, member by member.
-                for found in salvage(stream):
+            files, name = _locate(file)
+            # The parser undoes the compression itself, member by member.
+            with files.open_input_stream(name, compression=None) as stream:
+                for found in salvage(stream, int(length)):
                     payload = found.block
                     if found.headers.get("content-type", "").startswith("application/http"):
                         payload = payload.partition(b"\r\n\r\n")[2]
@@ -212,7 +238,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                         rows, size = [], 0
             yield pd.DataFrame(rows, columns=columns)
 
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path", "length")
     return files.mapInPandas(
         parse, "file string, offset long, length long, headers map<string,string>, payload binary, error string"
     )
@@ -223,7 +249,8 @@ def plan_revisits(pages: DataFrame, min_bytes: int = 100) -> DataFrame:
 
     ``pages`` has ``page_id``, ``url`` and ``html``; a null html is an empty payload. Among equal payloads of at least
     ``min_bytes`` the page with the smallest id is stored and the others refer to it. Adds ``payload``,
-    ``digest`` (SHA-256) and ``refers_to``, null for stored pages; other columns are dropped.
+    ``digest`` (SHA-256) and ``refers_to``, null for stored pages; other columns are dropped. Pages without an id are always stored,
+    and so is every row that has the smallest id.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     known = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.sha2("payload", 256))
@@ -237,12 +264,13 @@ def write_archives(pages: DataFrame, path: str, file_bytes: int = 256_000_000) -
     """Write pages from ``plan_revisits`` as archives under ``path``, each record compressed by itself.
 
     Every task writes files of about ``file_bytes``. A file gets its final name once it is whole, and a task that runs again
-    replaces its own files, so a lost executor leaves no doubles. Returns the files with their number of records.
+    replaces its own files, so a lost executor leaves no doubles. Returns the files with their number of records. Repeated pages are
+    written each time; a page without an id has a record whose name ends without one.
     """
 
     def write(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         context = TaskContext.get()
-        files, folder = _open(path, "name")
+        files, folder = _locate(path)
         files.create_dir(folder, recursive=True)
         out, number, size, records, done = None, 0, 0, 0, []
 
@@ -262,7 +290,7 @@ def write_archives(pages: DataFrame, path: str, file_bytes: int = 256_000_000) -
                 block = HTTP if revisit else HTTP + page.payload
                 headers = {
                     "WARC-Type": "revisit" if revisit else "response",
-                    "WARC-Record-ID": f"<urn:page:{page.page_id}>",
+                    "WARC-Record-ID": f"<urn:page:{page.page_id or ''}>",
                     "WARC-Target-URI": re.sub(r"\s", "%20", page.url or ""),
                     "WARC-Date": "1970-01-01T00:00:00Z",
                     "Content-Type": "application/http; msgtype=response",
@@ -271,7 +299,7 @@ def write_archives(pages: DataFrame, path: str, file_bytes: int = 256_000_000) -
                     "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}",
                 }
                 if revisit:
-                    headers |= {"WARC-Profile": PROFILE, "WARC-Refers-To": f"<urn:page:{int(page.refers_to)}>"}
+                    headers |= {"WARC-Profile": PROFILE, "WARC-Refers-To": f"<urn:page:{page.refers_to}>"}
                 member = gzip.compress(record_bytes(headers, block), 6, mtime=0)
                 out.write(member)
                 size, records = size + len(member), records + 1
@@ -282,26 +310,28 @@ def write_archives(pages: DataFrame, path: str, file_bytes: int = 256_000_000) -
             close()
         yield pd.DataFrame(done, columns=["file", "records"])
 
-    return pages.select("page_id", "url", "payload", "digest", "refers_to").mapInPandas(write, "file string, records long")
+    # As numbers, ids would turn into floats wherever one is missing.
+    ids = {c: F.col(c).cast("string") for c in ("page_id", "refers_to")}
+    return pages.withColumns(ids).select("page_id", "url", "payload", "digest", "refers_to").mapInPandas(write, "file string, records long")
 
 
 def page_records(archives: DataFrame) -> DataFrame:
     """What archives from ``write_archives`` hold of each page; payloads that are stored are measured anew.
 
     Returns ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type`` and ``refers_to``. A revisit's size and digest
-    are those that its record states. Gaps have no row.
+    are those that its record states. Gaps have no row, and pages without an id have a null one.
     """
     stored = F.col("headers")["warc-type"] == "response"
 
     def number(name: str) -> Column:
-        return F.regexp_extract(F.col("headers")[name], r"(-?\d+)>$", 1)
+        return F.regexp_extract(F.col("headers")[name], r"(-?\d+)>$", 1).try_cast("long")
 
     return archives.filter(F.col("error").isNull()).select(
-        number("warc-record-id").cast("long").alias("page_id"),
+        number("warc-record-id").alias("page_id"),
         F.when(stored, F.length("payload")).otherwise(F.col("headers")["warc-payload-length"].cast("long")).cast("long").alias("payload_bytes"),
         F.when(stored, F.sha2("payload", 256))
         .otherwise(F.replace(F.col("headers")["warc-payload-digest"], F.lit("sha256:"), F.lit("")))
         .alias("payload_digest"),
         F.col("headers")["warc-type"].alias("record_type"),
-        F.when(~stored, number("warc-refers-to").cast("long")).alias("refers_to"),
+        F.when(~stored, number("warc-refers-to")).alias("refers_to"),
     )

@@ -2,6 +2,7 @@
 
 import gzip
 import io
+import os
 
 import numpy as np
 import pytest
@@ -46,13 +47,55 @@ def test_salvage_reads_every_record_of_a_shared_member():
         assert {(f.offset, f.length) for f in found[:-1]} == {(0, len(member))} and found[-1].offset == len(member)
 
 
+def test_a_damaged_member_gives_the_records_before_the_damage():
+    member = gzip.compress(b"".join(record(i, False) for i in range(6)), mtime=0)
+    # Deliberately corrupted for the test: a wrong checksum, and a lost end.
+    for damaged, least in ((member[:-8] + b"\0" * 8, 6), (member[: len(member) * 3 // 4], 1)):
+        found = list(warc.salvage(io.BytesIO(damaged + record(7))))
+        names = [f.headers["warc-record-id"] for f in found if not f.error]
+        assert names[:least] == [f"<urn:page:{i}>" for i in range(least)] and names[-1] == "<urn:page:7>"
+        assert [(f.offset, f.length) for f in found if f.error] == [(0, len(damaged))]
+
+
+def test_a_wrong_length_costs_no_memory():
+    class Stream(io.BytesIO):
+        reads = 0
+
+        def read(self, size=-1):
+            self.reads += 1
+            return super().read(size)
+
+    # Deliberately corrupted for the test: the first length points far behind the end of the archive.
+    bad = record(1, False).replace(b"Content-Length: ", b"Content-Length: 99999")
+    data = bad + record(2, False) + b"x" * (3 * warc.READ_BYTES)
+    stream = Stream(data)
+    found = warc.salvage(stream, len(data))
+    assert next(found).error == "record is longer than the rest of the file" and stream.reads == 1
+    assert next(found).headers["warc-record-id"] == "<urn:page:2>" and stream.reads == 1
+
+
+def test_missing_repeated_and_large_page_ids(spark, out_dir):
+    big = 2**53 + 1
+    rows = [(None, "u", "x" * 200), (big, "u", "x" * 200), (big + 2, "u", "x" * 200), (big, "u", "x" * 200), (None, "u", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    warc.write_archives(warc.plan_revisits(pages), f"{out_dir}/ids").collect()
+    got = warc.page_records(warc.read_archives(spark, f"{out_dir}/ids")).collect()
+    assert sorted(((r.page_id, r.record_type, r.refers_to) for r in got), key=str) == sorted(
+        [(None, "response", None)] * 2 + [(big, "response", None)] * 2 + [(big + 2, "revisit", big)], key=str
+    )
+    assert warc.plan_revisits(pages.limit(0)).count() == 0
+
+
 def test_archives_round_trip_with_revisits(spark, out_dir):
     pages = spark.createDataFrame(
         [(1, "http://a.example/ x", "é" * 100), (2, None, "é" * 100), (3, "u", None), (4, "u", "short"), (5, "u", "short")],
         "page_id long, url string, html string",
     )
     warc.write_archives(warc.plan_revisits(pages), f"{out_dir}/archives").collect()
-    got = {r.page_id: r for r in warc.page_records(warc.read_archives(spark, f"{out_dir}/archives")).collect()}
+    found = warc.read_archives(spark, f"{out_dir}/archives")
+    sizes = {r.file: r.size for r in found.groupBy("file").agg(F.sum("length").alias("size")).collect()}
+    assert all(os.path.getsize(file.removeprefix("file:")) == size for file, size in sizes.items())
+    got = {r.page_id: r for r in warc.page_records(found).collect()}
     assert {i: (r.payload_bytes, r.record_type, r.refers_to) for i, r in got.items()} == {
         1: (200, "response", None),
         2: (200, "revisit", 1),
