@@ -8,6 +8,7 @@ from bisect import bisect_right, insort
 from collections.abc import Iterable, Iterator
 from functools import cache
 from itertools import chain, islice
+from unicodedata import normalize
 
 import pandas as pd
 from pyspark import TaskContext
@@ -40,9 +41,12 @@ class TokenBytes(dict):
         self.limit = limit
 
     def _stem(self, word: bytes) -> bytes:
-        """The word without closing punctuation, if that follows a letter or digit: other marks would join it."""
+        """The word without closing punctuation, if that follows a letter or digit: other marks would join it.
+
+        What counts is the last character after the tokenizer's own normalisation: a capital dotted I, for one, ends in a mark.
+        """
         stem = word.rstrip(self.CLOSING)
-        if stem == word or stem[-1:].isalnum() or stem.decode("utf-8")[-1:].isalpha():
+        if stem == word or stem[-1:].isalnum() or normalize("NFC", stem.decode("utf-8")).lower()[-1:].isalpha():
             return stem
         return word
 
@@ -192,7 +196,8 @@ def pack_documents(
     def pack(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = token_bytes(tokenizer_file)
         packer, steps = Packer(tiers), Steps(step_tokens)
-        ids: dict[int, tuple[object, bytes, list[int]]] = {}
+        # By document: key, ids not placed yet, how many were placed before these, and how many there are in all.
+        waiting: dict[int, list] = {}
         first = (TaskContext.get().partitionId() if TaskContext.get() else 0) << 33
         end = END_OF_DOCUMENT.to_bytes(ID_BYTES, "little")
         rows: list[tuple] = []
@@ -204,12 +209,11 @@ def pack_documents(
                 size, offset = sum(tokens for _, _, tokens in window), 0
                 step = first + steps.place(size, window)
                 for document, start, tokens in window:
-                    key, encoded, left = ids[document]
-                    piece = encoded[start * ID_BYTES : (start + tokens) * ID_BYTES]
-                    rows.append((key, start, tokens, piece, len(encoded) // ID_BYTES, first + n_sequences, offset, size, step))
-                    left[0] -= tokens
-                    if not left[0]:
-                        del ids[document]
+                    key, encoded, placed, all_tokens = waiting[document]
+                    piece = encoded[(start - placed) * ID_BYTES : (start - placed + tokens) * ID_BYTES]
+                    rows.append((key, start, tokens, piece, all_tokens, first + n_sequences, offset, size, step))
+                    if start + tokens == all_tokens:
+                        del waiting[document]
                     offset += tokens
                     held += len(piece)
                 n_sequences += 1
@@ -229,8 +233,12 @@ def pack_documents(
                     encoded += end
                     tokens = len(encoded) // ID_BYTES
                     key = batch["id"].iloc[at]
-                    ids[n_docs] = (None if pd.isna(key) else key, encoded, [tokens])
+                    waiting[n_docs] = [None if pd.isna(key) else key, encoded, 0, tokens]
                     write(packer.add(n_docs, tokens))
+                    whole = tokens - tokens % packer.tiers[-1]
+                    if whole and n_docs in waiting:
+                        # Only the tail of a long document waits for others.
+                        waiting[n_docs][1:3] = encoded[whole * ID_BYTES :], whole
                     n_docs += 1
                     at += 1
                 if held > 8_000_000:

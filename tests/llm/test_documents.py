@@ -1,6 +1,7 @@
 """Document operators on small made-up texts, against plain Python versions and odd rows."""
 
 import os
+import random
 import zlib
 from itertools import combinations
 
@@ -105,6 +106,17 @@ def test_packed_pieces_hold_every_id_once_without_padding(spark):
     assert crc == zlib.crc32(next(r.ids for r in packing.pack_documents(docs(spark, texts[:1]), path).collect()))
 
 
+def test_words_have_the_ids_of_the_whole_text():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rng, words, whole = random.Random(8), packing.TokenBytes(path), Tokenizer.from_file(path)
+    letters = ["İ", "ß", "Σ", "é", "e\u0301", "क़", "ﬁ", "日", "\u0327", "'s", "1", "A", "b", "_", "-", "\xa0", " ", "\n", *".,;:!?#$%&*|"]
+    texts = ["BELGESİ. x", *("".join(rng.choices(letters, k=rng.randint(1, 12))) for _ in range(20_000))]
+    for text, ids in zip(texts, words.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+
+
 def test_piece_segmentation_is_the_best_of_all():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     coder = pieces.PieceCoder(path)
