@@ -10,19 +10,21 @@ from pyspark.sql import functions as F
 
 from stockroom.llm.common import SPACES, bind, read
 
-# Short lines with one of these phrases are page furniture, not prose.
-BOILERPLATE = (
-    "all rights reserved",
-    "privacy policy",
-    "cookie policy",
-    "terms of use",
-    "terms of service",
-    "enable javascript",
-    "lorem ipsum",
-    "click here",
-    "sign in",
-    "log in",
-    "subscribe to our newsletter",
+# Legal and technical notices, in English, German, French, Spanish and Italian; a short line that has one is no prose.
+NOTICES = (
+    "all rights reserved", "privacy policy", "cookie policy", "terms of use", "terms of service", "enable javascript", "lorem ipsum",
+    "alle rechte vorbehalten", "datenschutzerklärung", "cookie-richtlinie", "nutzungsbedingungen",
+    "tous droits réservés", "politique de confidentialité", "mentions légales",
+    "todos los derechos reservados", "política de privacidad", "política de cookies",
+    "tutti i diritti riservati", "informativa sulla privacy",
+)
+# Words of buttons and of share and cookie bars in the same languages; prose uses them too, so only lines of a few words fail by them.
+BUTTONS = (
+    "click here", "read more", "sign in", "sign up", "log in", "subscribe to our newsletter", "accept all cookies", "share on", "back to top",
+    "hier klicken", "weiterlesen", "anmelden", "alle cookies akzeptieren", "teilen auf", "nach oben",
+    "cliquez ici", "lire la suite", "se connecter", "accepter les cookies", "partager sur", "haut de page",
+    "haga clic aquí", "leer más", "iniciar sesión", "aceptar las cookies", "compartir en", "volver arriba",
+    "clicca qui", "leggi tutto", "accedi", "accetta i cookie", "condividi su", "torna su",
 )
 SYMBOLS = "#*$%&|<>"
 SEPARATORS = (" | ", " > ", " » ", " · ")
@@ -88,26 +90,43 @@ def _has_word(line: Column) -> Column:
     return line.rlike(r"[^\x20\x09-\x0D]")
 
 
-def _boilerplate(line: Column) -> Column:
-    return (F.length(line) <= 200) & F.lower(line).rlike("|".join(BOILERPLATE))
+def _one_of(phrases: Iterable[str]) -> str:
+    """A pattern for any of the phrases as whole words."""
+    return rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(phrases)})(?![\p{{L}}\p{{N}}])"
+
+
+def _boilerplate(line: Column, notice_chars: int, button_words: int) -> Column:
+    few_words = _count(line, " ") < button_words
+    short = F.length(line) <= notice_chars
+    return short & F.lower(line).rlike(_one_of(NOTICES)) | few_words & F.lower(line).rlike(_one_of(BUTTONS))
+
+
+def _leads_on(line: Column) -> Column:
+    """Ends like a teaser or a button that leads to another page: in a bracketed ellipsis or an arrow."""
+    return line.rlike(r"(?:[\[(](?:\.{3}|…)[\])]|[»›→]|>>)\s*$")
 
 
-def keep_line(line: Column) -> Column:
+def keep_line(line: Column, notice_chars: int = 200, button_words: int = 8) -> Column:
     """Whether a line passes the rules on punctuation, navigation and boilerplate; a blank line does.
 
-    * Punctuation: prose has few symbols. A line fails when it has more than one ``#*$%&|<>`` character or
-      doubled ``!`` for every five words.
-    * Navigation: a line fails when it is a list of short items, four or more and under six words each,
-      set apart by ``|``, ``>``, ``»`` or ``·``.
-    * Boilerplate: a line of at most 200 characters fails when it has one of the ``BOILERPLATE`` phrases.
+    * Punctuation: a line fails when it has four or more ``#*$%&|<>`` characters and more of these than words, when three or
+      more of its words, and more than every fifth, end in doubled ``!``, or when it ends in ``[...]`` or an arrow, as teasers and
+      buttons do. So headings, bullets, prices and titles stay.
+    * Navigation: a line fails when it is a list of short items, four or more and under six words each, set apart by
+      ``|``, ``>``, ``»`` or ``·``. Table rows, which begin and end with ``|``, stay.
+    * Boilerplate: a line of at most ``notice_chars`` characters fails when it has one of the ``NOTICES``, and one of at most
+      ``button_words`` words when it has one of the ``BUTTONS``, both as whole words.
     """
     n_words = _count(line, " ") + 1
-    marks = _count_any(line, [*SYMBOLS, "!!"])
-    items = _count_any(line, SEPARATORS)
-    return ~((marks * 5 > n_words) | ((items >= 3) & (items * 6 > n_words)) | _boilerplate(line))
+    symbols, shouts, items = _count_any(line, SYMBOLS), _count(line, "!!"), _count_any(line, SEPARATORS)
+    decorated = (symbols >= 4) & (symbols > n_words) | (shouts >= 3) & (shouts * 5 > n_words)
+    links = (items >= 3) & (items * 6 > n_words) & ~line.rlike(r"^\s*\|.*\|\s*$")
+    return ~(decorated | links | _leads_on(line) | _boilerplate(line, notice_chars, button_words))
 
 
-def apply_quality_rules(docs: DataFrame, max_loss: float = 0.5, text: str = "text") -> DataFrame:
+def apply_quality_rules(
+    docs: DataFrame, max_loss: float = 0.5, text: str = "text", notice_chars: int = 200, button_words: int = 8
+) -> DataFrame:
     """Clean every text by line and tell which documents to keep.
 
     Lines that fail ``keep_line`` are removed. A document is rejected when it has under 20 words, when
@@ -129,9 +148,10 @@ def apply_quality_rules(docs: DataFrame, max_loss: float = 0.5, text: str = "tex
             "n_dup_lines": bind(filled, lambda f: F.size(f) - F.size(F.array_distinct(f))).cast("long"),
         }
     )
-    # Most texts hold no mark that the first two rules count, so only the third has to look at their lines.
+    # Most texts hold no mark that the other rules count, so only these two have to look at their lines.
     marked = (F.col("n_symbols") > 0) | reduce(Column.__or__, [body.contains(m) for m in ("!!", *SEPARATORS[2:])])
-    kept_lines = F.when(marked, F.filter(lines, keep_line)).otherwise(F.filter(lines, lambda line: ~_boilerplate(line)))
+    plain = F.filter(lines, lambda line: ~(_leads_on(line) | _boilerplate(line, notice_chars, button_words)))
+    kept_lines = F.when(marked, F.filter(lines, lambda line: keep_line(line, notice_chars, button_words))).otherwise(plain)
     four_words = _joined(_joined(F.transform("__words", lambda word: F.xxhash64(word)), 1), 2)
     hashed = measured.withColumns(
         {

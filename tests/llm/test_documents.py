@@ -48,6 +48,46 @@ def test_quality_rules_count_clean_and_judge(spark):
     assert quality_rules.apply_quality_rules(docs(spark, texts).limit(0)).count() == 0
 
 
+def test_prose_and_markdown_stay_and_page_furniture_goes(spark):
+    stay = [
+        "We describe the design in detail below.", "The blog in question was closed.", "# Results", "* item one", "- [ ] buy milk", "$5", "20% off",
+        "It costs $5 & up, 20% less than before.", "| a | b | c | d |", "Wow!! That was close.", "Bitte vor dem Rundgang beim Empfang anmelden und warten.", "",
+        "a title of a few words", "日本語の文章です。",
+    ]
+    go = [
+        "Home | About | News | Contact | Help", "Start > Shop > Shoes > Boots > Winter", "© 2024 Example. All rights reserved.", "Sign in", "Share on Facebook",
+        "Alle Cookies akzeptieren", "Lire la suite", "BUY!! NOW!! CHEAP!!", "word*** other%%% third###", "The weather of tomorrow [...]", "Next page →", "Tutti i diritti riservati",
+    ]
+    lines = docs(spark, stay + go).select("doc_id", quality_rules.keep_line(F.col("text")).alias("stays"))
+    got = {r.doc_id: r.stays for r in lines.collect()}
+    assert [(stay + go)[i] for i in got if got[i] != (i < len(stay))] == []
+
+
+def test_base_counts_equal_plain_python(spark):
+    rng = random.Random(9)
+    texts = [None, "", " \n\t"]
+    for _ in range(150):
+        words = [rng.choice(["a", "b", "c", "dé", "#*", "$5|", "x\xa0y", "<&>"]) + str(rng.randint(0, rng.choice([1, 9, 99]))) for _ in range(rng.randint(1, 90))]
+        texts.append("".join(w + rng.choice([" ", " ", "  ", "\n", "\t", "\r\n"]) for w in words))
+    texts.append("very long text " * 40_000)
+
+    def plain(text):
+        words = [w.decode() for w in (text or "").encode().split()]
+        places = {}
+        for i in range(len(words) - 7):
+            places.setdefault(tuple(words[i : i + 8]), []).append(i)
+        repeated = {j for at in places.values() if len(at) > 1 for i in at for j in range(i, i + 8)}
+        filled = [line for line in (text or "").split("\n") if line.encode().split()]
+        failed = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
+        symbols = sum((text or "").count(c) for c in "#*$%&|<>")
+        return len(words), sum(map(len, words)), symbols, len(filled) - len(set(filled)), len(repeated), failed
+
+    got = quality_rules.apply_quality_rules(docs(spark, texts)).collect()
+    for r in got:
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed) == plain(texts[r.doc_id]), texts[r.doc_id][:80]
+        assert not (r.base_failed and r.kept)
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.integers(0, 2**63, 40)
