@@ -219,29 +219,43 @@ def near_duplicates(
 ) -> DataFrame:
     """Group documents whose SimHash fingerprints differ in at most ``distance`` bits, directly or through others.
 
-    Returns a row per document: its id, ``fingerprint`` (signed 64-bit) and ``component_id``, the smallest id of its
-    group, itself included. Documents without words have fingerprint 0 and are linked like any other. Equal
-    fingerprints are reduced to one before the search, so thousands of copies cost no more than one. Documents with a
-    null id have a null component unless their fingerprint equals that of a document with an id. Repeated rows give
-    repeated results, and an empty table an empty one.
+    Returns a row per document: its id, ``fingerprint`` (signed 64-bit), ``component_id``, the smallest id of its group, itself
+    included, ``text_key``, a hash of its text, and ``first``, which is true for one id and text of every group. Documents without words
+    have fingerprint 0 and are linked like any other. Equal fingerprints are reduced to one before the search, so thousands of copies
+    cost no more than one. Null ids come last, so a component is null only where no document of the group has an id. Repeated rows
+    give repeated results, and an empty table an empty one.
     """
     values = F.pandas_udf(
         lambda texts: pd.Series([fingerprint(t, shingle) for t in texts], dtype=np.uint64).astype(np.int64), "long"
     )
-    marked = stage(docs.select(F.col(doc_id).alias("__id"), values(F.col(text)).alias("fp")))
-    prints = stage(marked.groupBy("fp").agg(F.min("__id").alias("node")))
-    roots = connected_components(near_links(prints.filter(F.col("node").isNotNull()), distance))
-    joined = prints.join(roots, "node", "left").select("fp", F.coalesce("root", "node").alias("component_id"))
-    return marked.join(stage(joined), "fp").select(F.col("__id").alias(doc_id), F.col("fp").alias("fingerprint"), "component_id")
+    marked = stage(docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_key"), values(F.col(text)).alias("fp")))
+    row = F.struct(F.col("id").isNull().alias("unknown"), "id", "text_key")
+    prints = stage(marked.groupBy("fp").agg(F.min(row).alias("least")))
+    # Fingerprints name themselves in the search, so it needs no ids and no distinct ones.
+    roots = connected_components(near_links(prints.select("fp", F.col("fp").alias("node")), distance))
+    grouped = prints.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    leasts = grouped.groupBy("root").agg(F.min("least").alias("least"))
+    found = marked.join(stage(grouped.select("fp", "root").join(leasts, "root").select("fp", "least")), "fp")
+    return found.select(
+        F.col("id").alias(doc_id),
+        F.col("fp").alias("fingerprint"),
+        F.col("least.id").alias("component_id"),
+        "text_key",
+        row.eqNullSafe(F.col("least")).alias("first"),
+    )
 
 
 def keep_one_of_each(docs: DataFrame, groups: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that are the first of their group; of rows that repeat an id, one. Rows without id all stay."""
-    dropped = groups.filter(F.col(doc_id) != F.col("component_id")).select(doc_id).distinct()
-    first = docs.join(dropped, doc_id, "left_anti").withColumn(
-        "__copy", F.row_number().over(Window.partitionBy(doc_id).orderBy(F.xxhash64(text)))
-    )
-    return first.filter((F.col("__copy") == 1) | F.col(doc_id).isNull()).select(*docs.columns)
+    """One document of each group that ``near_duplicates`` found: that of the smallest id, or any where none has an id.
+
+    Documents are told apart by id and text, so different texts under one id are judged each on their own.
+    """
+    keys = {"__id": F.col(doc_id), "__text": F.xxhash64(text)}
+    chosen = groups.filter("first").select(F.col(doc_id).alias("__one"), F.col("text_key").alias("__key")).distinct()
+    same = F.col("__id").eqNullSafe(F.col("__one")) & (F.col("__text") == F.col("__key"))
+    kept = docs.withColumns(keys).join(chosen, same, "left_semi")
+    copy = F.row_number().over(Window.partitionBy("__id", "__text").orderBy(F.lit(0)))
+    return kept.withColumn("__copy", copy).filter("__copy = 1").select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
