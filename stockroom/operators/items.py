@@ -1,11 +1,13 @@
-"""Items across the whole table: classes by share of consumption, and master records."""
+"""Items across the whole table: classes by share of consumption, master records, groups of codes and unusual quantities."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockroom import config
 from stockroom.functions import clean_code, clean_unit, single_spaced
+from stockroom.operators.graphs import smallest_reachable
 from stockroom.operators.relational import running_totals
 
 # Shares of a unit's consumption that classes A and B cover, in percent.
@@ -13,6 +15,11 @@ CLASS_LIMITS = {"A": 80, "B": 95}
 # Sums of consumption are exact to six decimals; larger amounts than this count as this much in them.
 EXACT = "decimal(38,6)"
 LARGEST = 1e20
+# A quantity stands out when it is this many times the median of its item, or less than that part of it.
+OUTLIER_FACTOR = 8
+# Smaller quantities are missing numbers or residues of calculation; an item needs this many others for a median.
+LEAST_QUANTITY = 0.001
+LEAST_VALUES = 4
 
 
 def abc_classes(measures: DataFrame) -> DataFrame:
@@ -81,3 +88,39 @@ def item_master(lines: DataFrame, files: DataFrame) -> DataFrame:
         F.min("first").alias("first_received"),
         F.max("last").alias("last_received"),
     )
+
+
+def material_groups(lines: DataFrame) -> DataFrame:
+    """Codes that share descriptions, directly or through other codes, with the smallest code of each group as its leading one.
+
+    Every code of a description is linked to the description's smallest code only, so a description that very many
+    codes share gives one link per code and not one per pair.
+    """
+    spelled = lines.select(clean_code(F.col("code")).alias("code"), F.nullif(single_spaced(F.col("description")), F.lit("")).alias("description"))
+    pairs = spelled.filter(F.col("code") != "").distinct()
+    first = pairs.filter(F.col("description").isNotNull()).groupBy("description").agg(F.min("code").alias("first"))
+    links = pairs.join(first, "description").select(F.col("code").alias("a"), F.col("first").alias("b"))
+    roots = smallest_reachable(links).withColumnRenamed("node", "code")
+    grouped = pairs.select("code").distinct().join(roots, "code", "left").select("code", F.coalesce("root", "code").alias("group_code"))
+    sizes = grouped.groupBy("group_code").agg(F.count(F.lit(1)).alias("codes"))
+    return grouped.join(sizes, "group_code").select("code", "group_code", "codes")
+
+
+def quantity_outliers(clean: DataFrame) -> DataFrame:
+    """Quantities more than ``OUTLIER_FACTOR`` times above or below the median of their item and column.
+
+    An item is a code, description and unit. The clean table has one line per item and month label, so an item's
+    values are few and one window gives all three medians without a join. Of an even number of values the lower middle one counts.
+    """
+    item = Window.partitionBy("code", "description", "uom")
+    known = clean.filter(F.col("code") != "").withColumns({f"_{q}": F.when(F.col(q) >= LEAST_QUANTITY, F.col(q)) for q in config.QUANTITIES})
+
+    def median(q: str) -> Column:
+        middle = F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY _{q}) OVER (PARTITION BY code, description, uom)")
+        return F.when(F.count(f"_{q}").over(item) >= LEAST_VALUES, middle)
+
+    judged = known.withColumns({f"_{q}_median": median(q) for q in config.QUANTITIES})
+    values = [F.struct(F.lit(q).alias("column_name"), F.col(f"_{q}").alias("value"), F.col(f"_{q}_median").alias("median")) for q in config.QUANTITIES]
+    rows = judged.select("line_id", "code", "uom", F.explode(F.array(*values)).alias("v"))
+    rows = rows.select("line_id", "v.column_name", "code", "uom", "v.value", "v.median")
+    return rows.filter((F.col("value") > F.col("median") * OUTLIER_FACTOR) | (F.col("value") < F.col("median") / OUTLIER_FACTOR))

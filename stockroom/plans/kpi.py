@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.operators import kpi
+from stockroom.operators import history, kpi
 from stockroom.operators.files import with_site
 from stockroom.plans import common
 from stockroom.sources import job_output_dir, write_tables
@@ -129,3 +129,8 @@ def unit_mix_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     clean = common.clean_for_kpis(spark, tables_dir, [*KPI_COLUMNS, "uom"]).filter(F.col("code").isNotNull())
     return kpi.unit_mix(kpi.line_measures(clean, keep=["uom"]))
+
+
+def turnover_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's turnover after every day on which lines of it arrived."""
+    return history.turnover_history(common.lines(spark, tables_dir), common.files(spark, tables_dir))

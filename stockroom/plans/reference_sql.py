@@ -702,6 +702,31 @@ WHERE b.here IS NULL OR a.here IS NULL OR a.stock IS DISTINCT FROM b.stock OR a.
    OR a.outgoing IS DISTINCT FROM b.outgoing
 """
 
+_MEDIAN_OF = """
+SELECT line_id, '{q}' AS column_name, code, uom, {q} AS value,
+       quantile_disc({q}, 0.5) OVER item AS median, count(*) OVER item AS n
+FROM clean WHERE code <> '' AND {q} >= 0.001 WINDOW item AS (PARTITION BY code, description, uom)"""
+QUANTITY_OUTLIERS = f"""
+WITH {_CLEAN}, judged AS ({" UNION ALL ".join(_MEDIAN_OF.format(q=q) for q in config.QUANTITIES)})
+SELECT line_id, column_name, code, uom, value, median FROM judged WHERE n >= 4 AND (value > 8 * median OR value < median / 8)
+"""
+
+TURNOVER_HISTORY = f"""
+WITH arrived AS (
+  SELECT l.line_id, {code('code')} AS code, description, l.mese_rif, {label('mese_rif')} AS mese, {qty('stock')} AS stock,
+         {qty('real')} AS real, {qty('outgoing')} AS outgoing, CAST({_UTC('f.received_at')} AS DATE) AS day
+  FROM stock_lines l JOIN stock_files f USING (file_id) WHERE {label('mese_rif')} IN ({MONTHS_LIST})),
+days AS (SELECT DISTINCT mese, day FROM arrived),
+states AS (
+  SELECT d.day AS as_of, a.*, min(a.day) OVER k AS key_since, row_number() OVER (k ORDER BY line_id, a.day) AS rn
+  FROM days d JOIN arrived a ON a.mese = d.mese AND a.day <= d.day
+  WINDOW k AS (PARTITION BY d.day, a.code, a.description, a.mese_rif))
+SELECT mese AS mese_rif, as_of AS day, count(*) AS lines, sum(outgoing) AS consumo_tot, avg((stock + real) / 2) AS stock_med,
+       CASE WHEN avg((stock + real) / 2) > 0 THEN sum(outgoing) / avg((stock + real) / 2) ELSE 0.0 END AS turnover_m,
+       count(*) FILTER (key_since = as_of) AS added, count(*) FILTER (day = as_of AND key_since < as_of) AS replaced
+FROM states WHERE rn = 1 GROUP BY mese, as_of
+"""
+
 REFERENCE_SQL = {
     "clean_stock_table": CLEAN_STOCK_TABLE,
     "quality_report": QUALITY_REPORT,
@@ -766,6 +791,8 @@ REFERENCE_SQL = {
     "stock_roll_forward": STOCK_ROLL_FORWARD,
     "abc_classes": ABC_CLASSES,
     "item_master": ITEM_MASTER,
+    "quantity_outliers": QUANTITY_OUTLIERS,
+    "turnover_history": TURNOVER_HISTORY,
     "preparation_changes": PREPARATION_CHANGES,
     "extended_data_dictionary": EXTENDED_DATA_DICTIONARY,
     "latest_wins_clean_stock": LATEST_WINS_CLEAN_STOCK,
