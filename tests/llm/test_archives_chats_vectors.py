@@ -150,6 +150,30 @@ def test_neighbours_equal_brute_force_with_ties_and_unusable_vectors(spark):
         assert [i for _, i, _ in sorted(found)] == np.lexsort((np.arange(300), -cosines))[:5].tolist()
 
 
+def test_neighbours_of_repeated_missing_and_extreme_rows(spark):
+    # Made-up vectors: ids 1 and 2 occur several times, id 4 lies beyond the range of squares.
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.1]), (2, [1.0, 0.1]), (2, [-1.0, 0.0]), (3, [1.0, 1.0])]
+    rows += [(4, [1e200, 0.0]), (5, [1e-200, -3e-200]), (None, [1.0, 0.0]), (6, [float("inf"), 1.0]), (7, [1.0, None])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").withColumn("score", F.lit("clash"))
+    index = vector_search.build_index(table)
+    got = vector_search.nearest(index, index.filter("id IN (1, 4)"), k=3).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r["rank"], r.id) for r in got] == [(1, 1, 4), (1, 2, 2), (1, 3, 3), (4, 1, 1), (4, 2, 2), (4, 3, 3)]
+    assert [r.score for r in got] == pytest.approx([1, 1.01**-0.5, 0.5**0.5, 1, 1.01**-0.5, 0.5**0.5])
+    assert vector_search.nearest(index.limit(0), index).count() == 0
+
+
+def test_error_bounds_hold_and_leave_few_candidates():
+    rng = np.random.default_rng(3)
+    vectors = rng.standard_normal((4000, 64))
+    codes, alignment = vector_search.encode(vectors)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines, error = vector_search.estimate(unit[:50], vector_search.corners(codes, 64), alignment, 4.0)
+    missed = np.abs(cosines - unit[:50] @ unit.T) > error
+    assert missed.mean() < 2e-4
+    least = np.partition(cosines - error, -6, axis=1)[:, -6:-5]
+    assert (cosines + error >= least).mean() < 0.5
+
+
 def test_network_gradient_matches_differences():
     rng = np.random.default_rng(0)
     weights = {k: v.astype(np.float64) for k, v in recurrent.initial_weights(3, 4, 0).items()}
