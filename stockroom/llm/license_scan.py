@@ -33,6 +33,11 @@ NOTICES = {
     " copyright notice",
     "BSD text": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
     " the following conditions are met",
+    # The third clause, and the end of the second where the disclaimer follows at once.
+    "BSD-3-Clause": "may be used to endorse or promote products derived from this software without specific prior written permission",
+    "BSD-2-Clause": "provided with the distribution. THIS SOFTWARE IS PROVIDED",
+    "EPL-2.0": "under the terms of the Eclipse Public License 2.0",
+    "EPL-2.0 short": "under the terms of the Eclipse Public License v. 2.0",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "CC0-1.0": "Licensed under CC0 1.0",
     "CC0-1.0 title": "Creative Commons CC0 1.0 Universal",
@@ -44,6 +49,34 @@ NOTICES = {
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
     "CC-BY-4.0": "licensed under a Creative Commons Attribution 4.0 International License",
 }
+# Whole licence texts, without the disclaimers that many licences share.
+TEXTS = {
+    "Zlib": """
+This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any
+damages arising from the use of this software.
+Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and
+redistribute it freely, subject to the following restrictions:
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the original software. If you use this
+software in a product, an acknowledgment in the product documentation would be appreciated but is not required.
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software.
+3. This notice may not be removed or altered from any source distribution.""",
+    "BSL-1.0": """
+Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying
+documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute, and transmit the Software, and to
+prepare derivative works of the Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the
+following:
+The copyright notices in the Software and this entire statement, including the above license grant, this restriction and the following
+disclaimer, must be included in all copies of the Software, in whole or in part, and all derivative works of the Software, unless such
+copies or derivative works are solely in the form of machine-executable object code generated by a source language processor.""",
+    "Unlicense": """
+This is free and unencumbered software released into the public domain.
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled
+binary, for any purpose, commercial or non-commercial, and by any means.
+In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all copyright interest in the
+software to the public domain. We make this dedication for the benefit of the public at large and to the detriment of our heirs and
+successors. We intend this dedication to be an overt act of relinquishment in perpetuity of all present and future rights to this
+software under copyright law.""",
+}
 SHINGLE = 5
 CONTAINMENT = 0.8
 CERTAINTY = 0.9999
@@ -94,7 +127,7 @@ def _windows_around(hashes: Column, width: int, anchors: set[int]) -> Column:
     )
 
 
-def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES | TEXTS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Find which licence notices each document holds.
 
     Texts are cut into overlapping windows whose length fits the notices. Windows and notices that agree in one of

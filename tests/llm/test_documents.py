@@ -203,6 +203,24 @@ def test_each_licence_is_told_from_its_siblings(spark):
     assert [found.get(i) for i in range(len(texts))] == expected
 
 
+def test_whole_licence_texts_are_found_with_small_changes(spark):
+    fill = " ".join(f"w{i}" for i in range(900))
+    names = list(license_scan.TEXTS)
+    # Made-up documents: each text far inside other words, with one word changed, and the first third of it alone.
+    whole = [f"{fill} {license_scan.TEXTS[n].replace('software', 'library', 1).upper()} {fill}" for n in names]
+    parts = [text[: len(text) // 3] for text in license_scan.TEXTS.values()]
+    conditions = f"{license_scan.NOTICES['BSD text']}: 1. ... 2. ... other materials provided with the distribution."
+    third = " 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products" \
+        " derived from this software without specific prior written permission."
+    disclaimer = " THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS"
+    texts = [*whole, *parts, conditions + disclaimer, conditions + third + disclaimer]
+    found = {}
+    for r in license_scan.scan_licenses(docs(spark, texts)).collect():
+        found.setdefault(r.doc_id, set()).add(r.license)
+    clauses = [{"BSD text", "BSD-2-Clause"}, {"BSD text", "BSD-3-Clause"}]
+    assert [found.get(i, set()) for i in range(len(texts))] == [*({n} for n in names), *(set() for _ in names), *clauses]
+
+
 def test_documents_are_encoded_whole(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     table = docs(spark, ["one two", None, "", "one two"])
