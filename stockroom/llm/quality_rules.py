@@ -63,7 +63,8 @@ def _repeated_starts(hashes: Column) -> Column:
     placed = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
 
     def positions(s: Column) -> Column:
-        before = F.concat(F.array(F.lit(None).cast("struct<h:bigint,i:int>")), F.slice(s, 1, F.size(s) - 1))
+        # As long as ``s``, which is empty for texts of five to seven words: they have runs of four words but none of eight.
+        before = F.slice(F.concat(F.array(F.lit(None).cast("struct<h:bigint,i:int>")), s), 1, F.size(s))
         neighbours = F.arrays_zip(s.alias("here"), before.alias("before"), F.slice(s, 2, F.size(s)).alias("after"))
         twice = F.filter(
             neighbours,

@@ -88,6 +88,13 @@ def test_base_counts_equal_plain_python(spark):
         assert not (r.base_failed and r.kept)
 
 
+def test_short_texts_of_one_repeated_word(spark):
+    texts = [" ".join(["ha"] * n) for n in range(1, 11)]
+    got = {r.doc_id: r for r in quality_rules.apply_quality_rules(docs(spark, texts)).collect()}
+    assert [(got[i].n_words, got[i].n_repeat_words) for i in range(10)] == [(n, n if n > 8 else 0) for n in range(1, 11)]
+    assert all(r.base_failed and not r.kept for r in got.values())
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.integers(0, 2**63, 40)
