@@ -36,6 +36,7 @@ from pyspark.sql.types import (
 
 from stockroom import config
 from stockroom.functions import join_values, percent
+from stockroom.operators.relational import dealt
 
 DICTIONARY_COLUMNS = [
     "position",
@@ -163,7 +164,8 @@ def digest_frequencies(
     """``value_frequencies`` with values told apart by a 128-bit hash and cut to ``width`` characters, for columns of any text length.
 
     What is shuffled per distinct value is its hash, its beginning and two numbers, however long the texts are. The columns in
-    ``whole``, whose full values the dictionary lists, keep them.
+    ``whole``, whose full values the dictionary lists, keep them. Rows are dealt out by ``order`` first: most of their values are
+    nearly unique, so the distinct values that a task holds follow its number of rows.
     """
     cols = _columns(df, columns)
 
@@ -173,7 +175,8 @@ def digest_frequencies(
         return F.struct(F.lit(i).alias("position"), F.xxhash64(value).alias("h1"), F.xxhash64(F.lit(i), value).alias("h2"), shown.alias("value"))
 
     cells = F.explode(F.array(*[cell(i, c) for i, c in enumerate(cols, 1)]))
-    found = df.select(F.col(order).alias("_order"), cells.alias("_cell")).select("_order", "_cell.*").filter(F.col("value").isNotNull())
+    rows = dealt(df.select(*dict.fromkeys([order, *cols])), order)
+    found = rows.select(F.col(order).alias("_order"), cells.alias("_cell")).select("_order", "_cell.*").filter(F.col("value").isNotNull())
     return (
         found.groupBy("position", "h1", "h2", "value")
         .agg(F.count(F.lit(1)).alias("n"), F.min("_order").alias("first"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,20 @@ from pyspark.sql import functions as F
 from stockroom.sources.sinks import scratch_dir
 
 
+# Rows of a part; grouping them by nearly unique values takes a task about 100 MB.
+PART_ROWS = 250_000
+
+
+def dealt(df: DataFrame, key: str, rows: int = PART_ROWS) -> DataFrame:
+    """Deal the rows by ``key`` into parts of about ``rows`` rows, so that a task's memory does not follow the size of input files.
+
+    Rows of one key share a part, and groupings whose keys include ``key`` need no further shuffle. The rows are counted first, so
+    ``df`` should be cheap to read. ``key`` should tell most rows apart.
+    """
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, ceil(df.count() / rows))
+    return df.repartition(parts, key)
+
+
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Number all rows 1, 2, 3, ... in ``order`` without moving them to one task.
 
