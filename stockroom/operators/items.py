@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockroom import config
 from stockroom.functions import clean_code, clean_unit, single_spaced
 from stockroom.operators.graphs import smallest_reachable
-from stockroom.operators.relational import running_totals
+from stockroom.operators.relational import dealt, running_totals
 
 # Shares of a unit's consumption that classes A and B cover, in percent.
 CLASS_LIMITS = {"A": 80, "B": 95}
@@ -56,24 +56,23 @@ def _variants(kind: str) -> Column:
 def item_master(lines: DataFrame, files: DataFrame) -> DataFrame:
     """One record per clean code: its commonest description and unit, their variants, and where and when it occurs.
 
-    Lines are counted per item, file and spelling first, exact repeats once. These counts are split into a row per
-    column and value, added up per value, and reduced per code; all steps merge partial results where the rows are, so a
+    Lines are dealt out by id, which brings exact repeats together to count once. They are split into a row per
+    column and value, added up per value, and reduced per code; these steps merge partial results where the rows are, so a
     code that holds a large part of the lines is no burden to one task.
     """
-    known = lines.select(
+    known = dealt(lines.select("line_id", "file_id", "code", "description", "uom"), "line_id").select(
         "line_id",
         "file_id",
         clean_code(F.col("code")).alias("code"),
         F.nullif(single_spaced(F.col("description")), F.lit("")).alias("description"),
         clean_unit(F.col("uom")).alias("uom"),
     ).filter(F.col("code") != "")
-    spelled = known.groupBy("code", "description", "uom", "file_id").agg(F.count_distinct("line_id").alias("lines"))
-    placed = spelled.join(files.select("file_id", "site", "received_at"), "file_id", "left")
+    placed = known.distinct().join(files.select("file_id", "site", "received_at"), "file_id", "left")
     values = F.explode(F.array(*[F.struct(F.lit(c).alias("kind"), F.col(c).alias("value")) for c in ("description", "uom", "site")]))
     counts = (
-        placed.select("code", "lines", "received_at", values.alias("v"))
+        placed.select("code", "line_id", "received_at", values.alias("v"))
         .groupBy("code", "v.kind", "v.value")
-        .agg(F.sum("lines").alias("lines"), F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+        .agg(F.count("line_id").alias("lines"), F.min("received_at").alias("first"), F.max("received_at").alias("last"))
     )
     # Every line has a unit, so units carry the number of lines.
     totals = counts.withColumn("all_lines", F.when(F.col("kind") == "uom", F.col("lines")))

@@ -2,9 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from stockroom.operators import profile
+from stockroom.operators import items, profile
 from stockroom.operators.relational import dealt
-from stockroom.sources.tables import STOCK_LINES
+from stockroom.sources.tables import STOCK_FILES, STOCK_LINES
 
 
 def line(line_id, month="GENNAIO"):
@@ -24,3 +24,9 @@ def test_rows_of_one_large_file_are_dealt_out(spark):
 def test_dictionary_values_are_grouped_in_dealt_parts(spark):
     lines = spark.createDataFrame([line(1), line(1), line(2)], STOCK_LINES)
     assert is_dealt(profile.digest_frequencies(lines, "line_id", ["line_id", "uom"]))
+
+
+def test_item_lines_are_grouped_in_dealt_parts(spark):
+    lines, files = spark.createDataFrame([line(1), line(1), line(2)], STOCK_LINES), spark.createDataFrame([], STOCK_FILES)
+    master = items.item_master(lines, files)
+    assert is_dealt(master) and {r.code: r.lines for r in master.collect()} == {"C1": 1, "C2": 1}
