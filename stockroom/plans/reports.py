@@ -69,6 +69,19 @@ def chart_series(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return spark.read.parquet(path)
 
 
+def number_arrivals(clean: DataFrame) -> DataFrame:
+    """Replace ``arrival`` by one number in the same order: the place of the row's file, then its row number.
+
+    Smallest numbers per value are found by hashing; smallest structs would take a sort of all values.
+    """
+    received, file_id = F.col("arrival.received_at"), F.col("arrival.file_id")
+    files = clean.select(received.alias("_at"), file_id.alias("_file")).distinct()  # one row per file
+    places = files.withColumn("_place", F.row_number().over(Window.orderBy("_at", "_file")).cast("long"))
+    number = F.col("_place") * 2**33 + F.coalesce("arrival.row_no", F.lit(-(2**32)))
+    numbered = clean.join(places, received.eqNullSafe(F.col("_at")) & file_id.eqNullSafe(F.col("_file")))
+    return numbered.withColumn("arrival", number).select(*clean.columns)
+
+
 def full_report_run(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, sources: str = "all"
 ) -> DataFrame:
@@ -113,8 +126,10 @@ def full_report_run(
     )
     kclean = blank_code_as_null(clean)
     measure_order = "line_id" if order == "line_id" else None
-    write_tables(kpi_tables(kpi.line_measures(kclean, order=measure_order)), f"{root}/kpi")
-    with staged(profile.value_frequencies(kclean, order, config.STANDARD_COLUMNS), out_dir) as freq:
+    with staged(kpi.line_measures(kclean, order=measure_order), out_dir) as measures:
+        write_tables(kpi_tables(measures), f"{root}/kpi")
+    profiled = number_arrivals(kclean) if order == "arrival" else kclean
+    with staged(profile.digest_frequencies(profiled, order, config.STANDARD_COLUMNS), out_dir) as freq:
         dictionary = profile.data_dictionary(kclean, order, notes, config.STANDARD_COLUMNS, freq=freq)
         write_tables({"dictionary": dictionary}, f"{root}/dictionary")
     stats = sheets.file_stats(common.sheet_files(spark, tables_dir), common.sheet_rows(spark, tables_dir))

@@ -1,9 +1,12 @@
 """What one task holds follows the number of rows, not the size of input files or the number of batches."""
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from stockroom.operators import items, profile
 from stockroom.operators.relational import dealt
+from stockroom.plans.reports import number_arrivals
 from stockroom.sources.tables import STOCK_FILES, STOCK_LINES
 
 
@@ -30,3 +33,12 @@ def test_item_lines_are_grouped_in_dealt_parts(spark):
     lines, files = spark.createDataFrame([line(1), line(1), line(2)], STOCK_LINES), spark.createDataFrame([], STOCK_FILES)
     master = items.item_master(lines, files)
     assert is_dealt(master) and {r.code: r.lines for r in master.collect()} == {"C1": 1, "C2": 1}
+
+
+def test_numbers_of_arrivals_keep_their_order(spark):
+    days = [None, datetime(2026, 1, 1), datetime(2026, 1, 2)]
+    arrivals = [(d, f, r) for d in days for f in (None, -3, 8) for r in (None, -(2**31), 0, 2**31 - 1)]
+    rows = spark.createDataFrame([(i, a) for i, a in enumerate(arrivals)], "i int, arrival struct<received_at:timestamp,file_id:long,row_no:int>")
+    numbered = number_arrivals(rows)
+    assert numbered.columns == ["i", "arrival"] and numbered.select("arrival").distinct().count() == len(arrivals)
+    assert [r.i for r in numbered.orderBy("arrival").collect()] == [r.i for r in rows.orderBy("arrival").collect()]
