@@ -103,6 +103,11 @@ def read_months(spark: SparkSession, table: str, months: Iterable[tuple[str | No
     return reduce(DataFrame.unionAll, parts, spark.createDataFrame([], CLEAN_STOCK))
 
 
+def _labels(rows: DataFrame) -> set[str | None]:
+    """The month labels of the rows, which are the table's partitions: a handful of spellings."""
+    return {row["mese_rif"] or None for row in rows.select("mese_rif").distinct().collect()}
+
+
 def merge_batches(spark: SparkSession, table: str) -> Version:
     """Fold the waiting batches into the months they touch and publish the result; without any, nothing is written.
 
@@ -113,12 +118,13 @@ def merge_batches(spark: SparkSession, table: str) -> Version:
     if not version.waiting:
         return version
     waiting = spark.read.schema(CLEAN_STOCK).parquet(*[batch_folder(table, i) for i in version.waiting])
-    # The labels are the table's partitions: a handful of spellings of the months.
-    touched = {row["mese_rif"] or None for row in waiting.select("mese_rif").distinct().collect()}
+    # Batches may be very many small files, so they are read for their labels only where there are months to fold them into.
+    touched = _labels(waiting) if version.months else set()
     before = read_months(spark, table, [(label, folder) for label, folder in version.months if label in touched])
     merged = keep_first(before.unionAll(waiting.select(*before.columns)), config.KEY_COLUMNS, ["line_id"])
     folder = uuid.uuid4().hex
     write_dataset(merged, f"{table}/months/{folder}")
+    touched = touched or _labels(read_dataset(spark, f"{table}/months/{folder}", CLEAN_STOCK))
     months = dict(version.months) | dict.fromkeys(touched, folder)
     return _publish(spark, table, replace(version, months=tuple(months.items()), waiting=()))
 

@@ -8,6 +8,7 @@ from stockroom.operators import items, profile
 from stockroom.operators.relational import dealt
 from stockroom.plans.reports import number_arrivals
 from stockroom.sources.tables import STOCK_FILES, STOCK_LINES
+from stockroom.streaming import clean_table
 
 
 def line(line_id, month="GENNAIO"):
@@ -42,3 +43,14 @@ def test_numbers_of_arrivals_keep_their_order(spark):
     numbered = number_arrivals(rows)
     assert numbered.columns == ["i", "arrival"] and numbered.select("arrival").distinct().count() == len(arrivals)
     assert [r.i for r in numbered.orderBy("arrival").collect()] == [r.i for r in rows.orderBy("arrival").collect()]
+
+
+def test_first_merge_finds_its_months_without_reading_the_batches_again(spark, out_dir, monkeypatch):
+    read, labels = [], clean_table._labels
+    monkeypatch.setattr(clean_table, "_labels", lambda rows: read.extend(rows.inputFiles()) or labels(rows))
+    for batch, month in enumerate(["GENNAIO", "", None]):
+        clean_table.add_batch(spark.createDataFrame([line(batch, month)], STOCK_LINES), out_dir, batch)
+    version = clean_table.merge_batches(spark, out_dir)
+    assert read and all("/months/" in name for name in read)
+    assert {label for label, _ in version.months} == {"GENNAIO", None}
+    assert clean_table.read_clean_table(spark, out_dir).count() == 3
